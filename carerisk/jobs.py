@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carerisk.plans import analyses, load
+from carerisk.plans import analyses, load, reports
 from carerisk.sources.tables import HOSPITAL_INFO, READMISSION_RECORDS, read_table
 
 
@@ -87,3 +87,96 @@ def state_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
 def risk_tiers(spark: SparkSession, root: str) -> DataFrame:
     dim, _, detail = star(spark, root)
     return analyses.risk_tiers(dim, detail)
+
+
+# --- further reports over the star schema -------------------------------------
+
+def duplicate_facility_names(spark: SparkSession, root: str) -> DataFrame:
+    dim, _, _ = star(spark, root)
+    return reports.duplicate_facility_names(dim)
+
+
+def state_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    dim, _, detail = star(spark, root)
+    return reports.state_mismatch_report(dim, detail)
+
+
+def measure_group_coverage(spark: SparkSession, root: str) -> DataFrame:
+    dim, summary, _ = star(spark, root)
+    return reports.measure_group_coverage(dim, summary)
+
+
+def summary_detail_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return reports.summary_detail_agreement(*star(spark, root))
+
+
+def condition_ratio_histogram(spark: SparkSession, root: str) -> DataFrame:
+    _, _, detail = star(spark, root)
+    return reports.condition_ratio_histogram(detail)
+
+
+def watch_list_risk_tiers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.watch_list_risk_tiers(*star(spark, root))
+
+
+def readmission_volume_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    _, _, detail = star(spark, root)
+    return reports.readmission_volume_by_condition(detail)
+
+
+def national_kpis(spark: SparkSession, root: str) -> DataFrame:
+    dim, _, detail = star(spark, root)
+    return reports.national_kpis(dim, detail)
+
+
+def state_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return reports.state_scorecard(*star(spark, root))
+
+
+def facility_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.facility_profile(*star(spark, root))
+
+
+def condition_by_state_matrix(spark: SparkSession, root: str) -> DataFrame:
+    _, _, detail = star(spark, root)
+    return reports.condition_by_state_matrix(detail)
+
+
+def period_ratio_change(spark: SparkSession, root: str) -> DataFrame:
+    _, _, detail = star(spark, root)
+    return reports.period_ratio_change(detail)
+
+
+def ratio_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    _, _, detail = star(spark, root)
+    return reports.ratio_consistency_check(detail)
+
+
+def weighted_ratio_by_state(spark: SparkSession, root: str) -> DataFrame:
+    dim, _, detail = star(spark, root)
+    return reports.weighted_ratio_by_state(dim, detail)
+
+
+def rating_ratio_correlation(spark: SparkSession, root: str) -> DataFrame:
+    dim, _, detail = star(spark, root)
+    return reports.rating_ratio_correlation(dim, detail)
+
+
+def facility_rank_in_state(spark: SparkSession, root: str) -> DataFrame:
+    dim, _, detail = star(spark, root)
+    return reports.facility_rank_in_state(dim, detail)
+
+
+def approx_distinct_facilities_by_state(spark: SparkSession, root: str) -> DataFrame:
+    _, _, detail = star(spark, root)
+    return reports.approx_distinct_facilities_by_state(detail)
+
+
+def approx_ratio_quantiles_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    _, _, detail = star(spark, root)
+    return reports.approx_ratio_quantiles_by_condition(detail)
+
+
+def ratio_median_by_state(spark: SparkSession, root: str) -> DataFrame:
+    _, _, detail = star(spark, root)
+    return reports.ratio_median_by_state(detail)

@@ -1,4 +1,4 @@
-"""The star load and the nine analyses agree with their DuckDB statements."""
+"""The star load, the nine analyses and the star reports agree with their DuckDB statements."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ CHECKED = [
     "worse_by_state", "performance_by_ownership", "performance_by_rating", "watch_list",
     "missing_readmission_data", "highest_risk_facilities", "risk_by_condition",
     "state_risk_exposure", "risk_tiers",
+    "duplicate_facility_names", "state_mismatch_report", "measure_group_coverage",
+    "summary_detail_agreement", "condition_ratio_histogram", "watch_list_risk_tiers",
+    "readmission_volume_by_condition", "national_kpis", "state_scorecard", "facility_profile",
+    "condition_by_state_matrix", "period_ratio_change", "ratio_consistency_check",
+    "weighted_ratio_by_state", "facility_rank_in_state", "ratio_median_by_state",
 ]
 
 
@@ -36,3 +41,9 @@ def test_dim_matches_reference_sql(spark, mid_dir):
 def test_dim_has_one_load_time(spark, small_dir):
     df = jobs.load_dim_hospital(spark, small_dir)
     assert df.select("loaded_at").distinct().count() == 1
+
+
+def test_reference_order_of_risk_tiers(spark, small_dir):
+    rows = jobs.risk_tiers(spark, small_dir).collect()
+    keys = [(-r.conditions_over_expected, r.facility_id) for r in rows]
+    assert keys == sorted(keys)
