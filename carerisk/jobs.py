@@ -10,10 +10,13 @@ reads whole tables and its work grows with them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carerisk.plans import analyses, load, reports
-from carerisk.sources.tables import HOSPITAL_INFO, READMISSION_RECORDS, read_table
+from carerisk.plans import analyses, dashboard, load, reports
+from carerisk.session import shared_dir
+from carerisk.sources.tables import DASHBOARD_SELECTIONS, HOSPITAL_INFO, READMISSION_RECORDS, read_table
 
 
 def raw_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -180,3 +183,83 @@ def approx_ratio_quantiles_by_condition(spark: SparkSession, root: str) -> DataF
 def ratio_median_by_state(spark: SparkSession, root: str) -> DataFrame:
     _, _, detail = star(spark, root)
     return reports.ratio_median_by_state(detail)
+
+
+# --- modeling dataset and dashboard -------------------------------------------
+
+def modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row-per-facility modeling dataset (lazy plan)."""
+    dim, _, detail = star(spark, root)
+    return dashboard.build_modeling_dataset(dim, detail)
+
+
+def build_modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return modeling_dataset(spark, root)
+
+
+def export_modeling_dataset(spark: SparkSession, root: str, path: str) -> str:
+    """Write the modeling dataset as headered CSV under ``path``; returns the path."""
+    dashboard.write_modeling_csv(modeling_dataset(spark, root), path)
+    return path
+
+
+def read_modeling_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the modeling dataset to the shared folder and read it back typed."""
+    path = shared_dir(spark, "exports", f"modeling_dataset_{uuid.uuid4().hex}")
+    export_modeling_dataset(spark, root, path)
+    return dashboard.read_modeling_csv(spark, path)
+
+
+def selections(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, DASHBOARD_SELECTIONS)
+
+
+# The selection a dashboard opens with when a report is asked for without one.
+DEFAULT_STATES = ("TX", "CA")
+DEFAULT_OWNERSHIPS: tuple[str, ...] = ()
+DEFAULT_TIERS = ("High", "Medium")
+
+
+def facet_options(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.facet_options(modeling_dataset(spark, root))
+
+
+def apply_facets(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.apply_facets(modeling_dataset(spark, root), DEFAULT_STATES, DEFAULT_OWNERSHIPS,
+                                  DEFAULT_TIERS)
+
+
+def selection_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.selection_kpis(modeling_dataset(spark, root), selections(spark, root))
+
+
+def selection_kpi_labels(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.kpi_labels(selection_kpis(spark, root))
+
+
+def state_high_risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.state_high_risk_summary(modeling_dataset(spark, root))
+
+
+def facility_table(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.facility_table(apply_facets(spark, root))
+
+
+def facility_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.facility_lookup(modeling_dataset(spark, root), selections(spark, root))
+
+
+def complete_modeling_rows(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.complete_modeling_rows(modeling_dataset(spark, root))
+
+
+def risk_tier_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.risk_tier_rollup(modeling_dataset(spark, root))
+
+
+def ownership_tier_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.ownership_tier_crosstab(modeling_dataset(spark, root))
+
+
+def rating_tier_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.rating_tier_crosstab(modeling_dataset(spark, root))

@@ -1,0 +1,3 @@
+-- Modeling rows of the dashboard's opening selection: Texas and California, High and Medium tiers.
+SELECT * FROM modeling_dataset
+WHERE state IN ('TX', 'CA') AND risk_tier IN ('High', 'Medium')

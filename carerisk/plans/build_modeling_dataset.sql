@@ -1,0 +1,2 @@
+-- The modeling dataset.
+SELECT * FROM modeling_dataset

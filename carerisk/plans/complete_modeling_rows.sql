@@ -1,0 +1,7 @@
+-- Modeling rows with all six features and the label.
+SELECT facility_id, hospital_ownership, hospital_type, emergency_services, hospital_overall_rating,
+       total_discharges, conditions_reported, risk_tier
+FROM modeling_dataset
+WHERE hospital_ownership IS NOT NULL AND hospital_type IS NOT NULL AND emergency_services IS NOT NULL
+  AND hospital_overall_rating IS NOT NULL AND total_discharges IS NOT NULL
+  AND conditions_reported IS NOT NULL AND risk_tier IS NOT NULL

@@ -1,0 +1,5 @@
+-- Sorted choices of the state and ownership filters.
+SELECT DISTINCT 'state' AS facet, state AS value FROM modeling_dataset WHERE state IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'hospital_ownership', hospital_ownership FROM modeling_dataset WHERE hospital_ownership IS NOT NULL
+ORDER BY facet, value

@@ -1,0 +1,15 @@
+-- For each selection naming a facility, its lowest-id match within the selection.
+WITH m AS (
+    SELECT s.selection_id, d.*,
+           row_number() OVER (PARTITION BY s.selection_id ORDER BY d.facility_id) AS rn
+    FROM dashboard_selections s
+    JOIN modeling_dataset d
+      ON d.facility_name = s.facility_name
+     AND (len(s.states) = 0 OR list_contains(s.states, d.state))
+     AND (len(s.ownerships) = 0 OR list_contains(s.ownerships, d.hospital_ownership))
+     AND (len(s.tiers) = 0 OR list_contains(s.tiers, d.risk_tier))
+    WHERE s.facility_name IS NOT NULL
+)
+SELECT selection_id, facility_id, facility_name, state, hospital_ownership, hospital_type,
+       hospital_overall_rating, conditions_reported, conditions_over_expected
+FROM m WHERE rn = 1

@@ -1,0 +1,6 @@
+-- The facility table of the opening selection.
+SELECT facility_name, state, hospital_ownership, hospital_type, hospital_overall_rating,
+       conditions_reported, conditions_over_expected, risk_tier
+FROM modeling_dataset
+WHERE state IN ('TX', 'CA') AND risk_tier IN ('High', 'Medium')
+ORDER BY conditions_over_expected DESC NULLS LAST, facility_id

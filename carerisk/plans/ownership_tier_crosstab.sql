@@ -1,0 +1,7 @@
+-- Ownership type against risk tier.
+SELECT hospital_ownership,
+       count(*) FILTER (WHERE risk_tier = 'High') AS high,
+       count(*) FILTER (WHERE risk_tier = 'Medium') AS medium,
+       count(*) FILTER (WHERE risk_tier = 'Low') AS low,
+       count(*) AS total
+FROM modeling_dataset GROUP BY hospital_ownership

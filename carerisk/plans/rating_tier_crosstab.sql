@@ -1,0 +1,8 @@
+-- Star rating against risk tier with the high-risk share.
+SELECT hospital_overall_rating,
+       count(*) FILTER (WHERE risk_tier = 'High') AS high,
+       count(*) FILTER (WHERE risk_tier = 'Medium') AS medium,
+       count(*) FILTER (WHERE risk_tier = 'Low') AS low,
+       count(*) AS total,
+       CAST(100 * count(*) FILTER (WHERE risk_tier = 'High') AS DOUBLE) / CAST(count(*) AS DOUBLE) AS pct_high
+FROM modeling_dataset GROUP BY hospital_overall_rating

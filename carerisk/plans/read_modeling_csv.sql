@@ -1,0 +1,2 @@
+-- The modeling dataset, as it must come back from its CSV export.
+SELECT * FROM modeling_dataset

@@ -3,7 +3,8 @@
 Each ``<name>.sql`` file beside the job code is a plain SQL statement over
 the raw tables or over the star tables ``dim_hospital``,
 ``fact_measure_summary`` and ``fact_readmission_detail``; the star tables are
-supplied by ``star_schema.sql``, a restatement of the load.  Tests run these
+supplied by ``star_schema.sql``, a restatement of the load, and the modeling
+dataset by ``modeling_dataset_cte.sql``.  Tests run these
 statements in DuckDB over the same Parquet tables and compare the results
 with the Spark jobs.
 """
@@ -24,7 +25,7 @@ def available() -> list[str]:
     names = []
     for entry in resources.files(_PACKAGE).iterdir():
         name = entry.name
-        if name.endswith(".sql") and name != "star_schema.sql":
+        if name.endswith(".sql") and name not in ("star_schema.sql", "modeling_dataset_cte.sql"):
             names.append(name[: -len(".sql")])
     return sorted(names)
 
@@ -33,4 +34,5 @@ def reference_sql(name: str) -> str:
     """The full DuckDB statement for job ``name`` over the raw tables."""
     body = _read(f"{name}.sql").strip().rstrip(";")
     star = _read("star_schema.sql").strip()
-    return f"WITH\n{star}\nSELECT * FROM (\n{body}\n) AS result"
+    model = _read("modeling_dataset_cte.sql").strip()
+    return f"WITH\n{star},\n{model}\nSELECT * FROM (\n{body}\n) AS result"

@@ -1,0 +1,14 @@
+-- Tier counts by state and ownership, state subtotals and the grand total.
+SELECT 'state_ownership' AS level, state, hospital_ownership, count(*) AS facilities,
+       count(*) FILTER (WHERE risk_tier = 'High') AS high_risk,
+       count(*) FILTER (WHERE risk_tier = 'Medium') AS medium_risk,
+       count(*) FILTER (WHERE risk_tier = 'Low') AS low_risk
+FROM modeling_dataset GROUP BY state, hospital_ownership
+UNION ALL
+SELECT 'state', state, NULL, count(*), count(*) FILTER (WHERE risk_tier = 'High'),
+       count(*) FILTER (WHERE risk_tier = 'Medium'), count(*) FILTER (WHERE risk_tier = 'Low')
+FROM modeling_dataset GROUP BY state
+UNION ALL
+SELECT 'all', NULL, NULL, count(*), count(*) FILTER (WHERE risk_tier = 'High'),
+       count(*) FILTER (WHERE risk_tier = 'Medium'), count(*) FILTER (WHERE risk_tier = 'Low')
+FROM modeling_dataset

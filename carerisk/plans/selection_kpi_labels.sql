@@ -1,0 +1,21 @@
+-- Display labels of every saved selection's headline figures.
+WITH m AS (
+    SELECT s.selection_id, d.facility_id, d.state, d.risk_tier
+    FROM dashboard_selections s
+    JOIN modeling_dataset d
+      ON (len(s.states) = 0 OR list_contains(s.states, d.state))
+     AND (len(s.ownerships) = 0 OR list_contains(s.ownerships, d.hospital_ownership))
+     AND (len(s.tiers) = 0 OR list_contains(s.tiers, d.risk_tier))
+), g AS (
+    SELECT selection_id, count(*) AS shown, count(*) FILTER (WHERE risk_tier = 'High') AS high,
+           count(DISTINCT state) AS states
+    FROM m GROUP BY selection_id
+)
+SELECT s.selection_id,
+       format('{:,}', coalesce(g.shown, 0)) AS shown_label,
+       format('{:,}', coalesce(g.high, 0)) AS high_label,
+       CASE WHEN coalesce(g.shown, 0) > 0
+            THEN printf('%.1f', CAST(100 * g.high AS DOUBLE) / CAST(g.shown AS DOUBLE)) || '%'
+            ELSE '—' END AS pct_label,
+       CAST(coalesce(g.states, 0) AS VARCHAR) AS states_label
+FROM dashboard_selections s LEFT JOIN g ON g.selection_id = s.selection_id

@@ -1,0 +1,9 @@
+-- Per state over the unfiltered modeling dataset: facilities and share at high risk.
+SELECT state, count(facility_id) AS total_hospitals,
+       count(*) FILTER (WHERE risk_tier = 'High') AS high_risk_hospitals,
+       CAST(100 * count(*) FILTER (WHERE risk_tier = 'High') AS DOUBLE) / CAST(count(facility_id) AS DOUBLE)
+           AS pct_high_risk
+FROM modeling_dataset
+WHERE state IS NOT NULL
+GROUP BY state
+ORDER BY state

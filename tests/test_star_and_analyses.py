@@ -18,6 +18,9 @@ CHECKED = [
     "readmission_volume_by_condition", "national_kpis", "state_scorecard", "facility_profile",
     "condition_by_state_matrix", "period_ratio_change", "ratio_consistency_check",
     "weighted_ratio_by_state", "facility_rank_in_state", "ratio_median_by_state",
+    "build_modeling_dataset", "read_modeling_csv", "facet_options", "apply_facets", "selection_kpis",
+    "selection_kpi_labels", "state_high_risk_summary", "facility_table", "facility_lookup",
+    "complete_modeling_rows", "risk_tier_rollup", "ownership_tier_crosstab", "rating_tier_crosstab",
 ]
 
 
