@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carerisk.plans import analyses, dashboard, load, reports
+from carerisk.plans import analyses, dashboard, load, quality, reports
 from carerisk.session import shared_dir
 from carerisk.sources.tables import DASHBOARD_SELECTIONS, HOSPITAL_INFO, READMISSION_RECORDS, read_table
 
@@ -263,3 +263,42 @@ def ownership_tier_crosstab(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_tier_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.rating_tier_crosstab(modeling_dataset(spark, root))
+
+
+# --- raw data quality -----------------------------------------------------------
+
+def raw_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.raw_duplicate_report(*raw_tables(spark, root))
+
+
+def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.raw_column_profile(*raw_tables(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_report(*raw_tables(spark, root))
+
+
+def snapshot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.snapshot_coverage(*raw_tables(spark, root))
+
+
+def facility_presence_spans(spark: SparkSession, root: str) -> DataFrame:
+    return quality.facility_presence_spans(*raw_tables(spark, root))
+
+
+def type_length_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.type_length_violations(*raw_tables(spark, root))
+
+
+def null_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_key_violations(*raw_tables(spark, root))
+
+
+def duplicate_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_key_violations(*raw_tables(spark, root))
+
+
+def orphan_detail_rows(spark: SparkSession, root: str) -> DataFrame:
+    info, readm = raw_tables(spark, root)
+    return quality.orphan_detail_rows(readm, info, load.load_dim_hospital(info))

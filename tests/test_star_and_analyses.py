@@ -21,6 +21,9 @@ CHECKED = [
     "build_modeling_dataset", "read_modeling_csv", "facet_options", "apply_facets", "selection_kpis",
     "selection_kpi_labels", "state_high_risk_summary", "facility_table", "facility_lookup",
     "complete_modeling_rows", "risk_tier_rollup", "ownership_tier_crosstab", "rating_tier_crosstab",
+    "raw_duplicate_report", "raw_column_profile", "late_arrival_report", "snapshot_coverage",
+    "facility_presence_spans", "type_length_violations", "null_key_violations", "duplicate_key_violations",
+    "orphan_detail_rows",
 ]
 
 
