@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carerisk.plans import analyses, dashboard, load, quality, reports
+from carerisk.plans import analyses, dashboard, history, load, quality, reports
 from carerisk.session import shared_dir
 from carerisk.sources.tables import DASHBOARD_SELECTIONS, HOSPITAL_INFO, READMISSION_RECORDS, read_table
 
@@ -302,3 +302,13 @@ def duplicate_key_violations(spark: SparkSession, root: str) -> DataFrame:
 def orphan_detail_rows(spark: SparkSession, root: str) -> DataFrame:
     info, readm = raw_tables(spark, root)
     return quality.orphan_detail_rows(readm, info, load.load_dim_hospital(info))
+
+
+# --- facility history -------------------------------------------------------------
+
+def dim_hospital_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.dim_hospital_history(read_table(spark, root, HOSPITAL_INFO))
+
+
+def snapshot_rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.snapshot_rating_changes(read_table(spark, root, HOSPITAL_INFO))

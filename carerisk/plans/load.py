@@ -126,11 +126,23 @@ def assess_hospitals(hospital_info: DataFrame) -> DataFrame:
     return chosen.withColumn("reject_reason", _dim_reason(chosen))
 
 
-def typed_dim(accepted: DataFrame, loaded_at: _dt.datetime | None) -> DataFrame:
-    """Typed dimension columns from accepted, cleaned facility rows."""
+def assess_hospital_snapshots(hospital_info: DataFrame) -> DataFrame:
+    """Every snapshot's distinct cleaned facility rows with ``reject_reason``.
+
+    As :func:`assess_hospitals`, but each (facility, snapshot) is judged on
+    its own instead of only the latest snapshot.
+    """
+    distinct = clean_hospital_info(hospital_info).drop("received_at").distinct()
+    counts = distinct.groupBy("facility_id", "snapshot_stamp").agg(F.count(F.lit(1)).alias("key_rows"))
+    chosen = null_safe_join(distinct, counts, ["facility_id", "snapshot_stamp"])
+    return chosen.withColumn("reject_reason", _dim_reason(chosen))
+
+
+def typed_dim(accepted: DataFrame, loaded_at: _dt.datetime | None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed dimension columns from accepted, cleaned facility rows (plus ``keep`` columns)."""
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
     return accepted.select(
-        "facility_id", "facility_name", "address", "citytown", "countyparish",
+        *keep, "facility_id", "facility_name", "address", "citytown", "countyparish",
         F.upper("state").alias("state"), "zip_code", "telephone_number", "hospital_type",
         "hospital_ownership",
         parse_yes_no(F.col("emergency_services")).alias("emergency_services"),
