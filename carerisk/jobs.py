@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carerisk.plans import analyses, dashboard, history, load, quality, reports
 from carerisk.session import shared_dir
-from carerisk.sources.tables import DASHBOARD_SELECTIONS, HOSPITAL_INFO, READMISSION_RECORDS, read_table
+from carerisk.sources import api_pages, snapshots
+from carerisk.sources.tables import (
+    API_PAGES, DASHBOARD_SELECTIONS, DATASET_REGISTRY, HOSPITAL_INFO, READMISSION_RECORDS, read_table,
+)
 
 
 def raw_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -312,3 +315,24 @@ def dim_hospital_history(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_rating_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshot_rating_changes(read_table(spark, root, HOSPITAL_INFO))
+
+
+# --- captured API pages -------------------------------------------------------------
+
+def unwrap_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    return api_pages.unwrap_api_pages(read_table(spark, root, API_PAGES))
+
+
+def page_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return api_pages.page_fetch_outcomes(read_table(spark, root, API_PAGES))
+
+
+def flatten_records(spark: SparkSession, root: str) -> DataFrame:
+    return api_pages.flatten_records(unwrap_api_pages(spark, root))
+
+
+def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Save JSON and CSV snapshots of every complete dataset run under the shared folder."""
+    out = shared_dir(spark, "snapshots")
+    return snapshots.ingest_snapshots(spark, read_table(spark, root, DATASET_REGISTRY),
+                                      read_table(spark, root, API_PAGES), out)
