@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carerisk.plans import analyses, dashboard, history, load, quality, reports
+from carerisk.plans import analyses, dashboard, history, load, model, quality, reports
 from carerisk.session import shared_dir
 from carerisk.sources import api_pages, snapshots
 from carerisk.sources.tables import (
@@ -336,3 +336,76 @@ def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = shared_dir(spark, "snapshots")
     return snapshots.ingest_snapshots(spark, read_table(spark, root, DATASET_REGISTRY),
                                       read_table(spark, root, API_PAGES), out)
+
+
+# --- risk-tier model -----------------------------------------------------------------
+
+def _complete_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Complete modeling rows, checkpointed: the model stages reuse them many times."""
+    shared_dir(spark)
+    return dashboard.complete_modeling_rows(modeling_dataset(spark, root)).checkpoint()
+
+
+def stratified_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    return model.stratified_holdout_split(complete_modeling_rows(spark, root))
+
+
+def one_hot_features(spark: SparkSession, root: str) -> DataFrame:
+    rows = _complete_rows(spark, root)
+    return model.one_hot_features(rows, rows)
+
+
+def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
+    return model.balanced_class_weights(stratified_holdout_split(spark, root))
+
+
+def _fitted(spark: SparkSession, root: str):
+    rows = _complete_rows(spark, root)
+    split = model.stratified_holdout_split(rows).checkpoint()
+    weights = model.balanced_class_weights(split)
+    fitted = model.fit_risk_tier_model(model.training_rows(rows, split), weights)
+    return rows, split, fitted
+
+
+def fit_risk_tier_model(spark: SparkSession, root: str) -> DataFrame:
+    _, _, fitted = _fitted(spark, root)
+    fitted.save(shared_dir(spark, "models", f"risk_tier_{uuid.uuid4().hex}"))
+    return model.coefficients(spark, fitted)
+
+
+def predict_risk_tier(spark: SparkSession, root: str) -> DataFrame:
+    rows, split, fitted = _fitted(spark, root)
+    return model.predict_risk_tier(fitted, rows, split)
+
+
+def risk_tier_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    rows, _, fitted = _fitted(spark, root)
+    return model.risk_tier_probabilities(fitted, rows)
+
+
+def holdout_classification_report(spark: SparkSession, root: str) -> DataFrame:
+    rows, split, fitted = _fitted(spark, root)
+    test = model.test_rows(rows, split)
+    return model.classification_report(model.score(fitted, test))
+
+
+def train_and_evaluate_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Split, encode, weight, fit, evaluate and save the classifier; return the holdout report.
+
+    The model and report are stored under the shared folder, named by a
+    content hash of the modeling rows, so a rerun on the same data reuses
+    the saved model instead of training again.
+    """
+    rows = _complete_rows(spark, root)
+    version = model.dataset_version(rows)
+    model_path = shared_dir(spark, "models", f"risk_tier_{version}")
+    report_path = shared_dir(spark, "reports", f"holdout_{version}")
+    split = model.stratified_holdout_split(rows).checkpoint()
+    if snapshots.is_complete(spark, f"{model_path}/metadata"):
+        fitted = model.TierModel.load(model_path)
+    else:
+        fitted = model.fit_risk_tier_model(model.training_rows(rows, split), model.balanced_class_weights(split))
+        fitted.save(model_path)
+    report = model.classification_report(model.score(fitted, model.test_rows(rows, split)))
+    report.write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)

@@ -1,0 +1,22 @@
+-- Balanced class weights of the training side of the split.
+WITH c AS (
+    SELECT facility_id, risk_tier FROM modeling_dataset
+    WHERE hospital_ownership IS NOT NULL AND hospital_type IS NOT NULL AND emergency_services IS NOT NULL
+      AND hospital_overall_rating IS NOT NULL AND total_discharges IS NOT NULL
+      AND conditions_reported IS NOT NULL AND risk_tier IS NOT NULL
+),
+k AS (SELECT risk_tier, count(*) AS nc FROM c GROUP BY risk_tier),
+t AS (SELECT sum(nc) AS n, (sum(nc) + 3) // 4 AS t FROM k),
+q AS (SELECT k.risk_tier, k.nc, t.t, t.n, (t.t * k.nc) // t.n AS base FROM k, t),
+r AS (SELECT risk_tier, base, t - sum(base) OVER () AS leftover,
+             row_number() OVER (ORDER BY t * nc - base * n DESC, risk_tier) AS rn
+      FROM q),
+quota AS (SELECT risk_tier, base + CASE WHEN rn <= leftover THEN 1 ELSE 0 END AS test_rows FROM r),
+ranked AS (SELECT facility_id, risk_tier,
+                  row_number() OVER (PARTITION BY risk_tier ORDER BY md5('42:' || facility_id), facility_id) AS rk
+           FROM c),
+split_rows AS (SELECT facility_id, risk_tier, rk <= test_rows AS is_test FROM ranked JOIN quota USING (risk_tier)),
+tr AS (SELECT risk_tier, count(*) AS train_rows FROM split_rows WHERE NOT is_test GROUP BY risk_tier)
+SELECT risk_tier, train_rows,
+       CAST(sum(train_rows) OVER () AS DOUBLE) / CAST(count(*) OVER () * train_rows AS DOUBLE) AS weight
+FROM tr

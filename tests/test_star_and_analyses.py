@@ -23,7 +23,8 @@ CHECKED = [
     "complete_modeling_rows", "risk_tier_rollup", "ownership_tier_crosstab", "rating_tier_crosstab",
     "raw_duplicate_report", "raw_column_profile", "late_arrival_report", "snapshot_coverage",
     "facility_presence_spans", "type_length_violations", "null_key_violations", "duplicate_key_violations",
-    "orphan_detail_rows", "dim_hospital_history", "snapshot_rating_changes",
+    "orphan_detail_rows", "dim_hospital_history", "snapshot_rating_changes", "stratified_holdout_split",
+    "balanced_class_weights",
 ]
 
 
