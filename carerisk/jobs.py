@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carerisk.plans import analyses, dashboard, history, load, model, quality, reports
+from carerisk.plans import analyses, dashboard, history, load, model, quality, refresh, reports
 from carerisk.session import shared_dir
 from carerisk.sources import api_pages, snapshots
 from carerisk.sources.tables import (
@@ -409,3 +409,24 @@ def train_and_evaluate_risk_model(spark: SparkSession, root: str) -> DataFrame:
     report = model.classification_report(model.score(fitted, model.test_rows(rows, split)))
     report.write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)
+
+
+# --- entry jobs that write tables -----------------------------------------------------
+
+def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star tables into the shared folder; one manifest row per table."""
+    info, readm = raw_tables(spark, root)
+    return refresh.load_star_schema(spark, info, readm, shared_dir(spark, "warehouse", "star"))
+
+
+def refresh_all_analyses(spark: SparkSession, root: str) -> DataFrame:
+    """Load, run the nine analyses and write each under the shared folder; return the manifest."""
+    info, readm = raw_tables(spark, root)
+    return refresh.refresh_all_analyses(spark, info, readm, shared_dir(spark, "warehouse"))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every dashboard view for the saved selections; return one row per view."""
+    info, readm = raw_tables(spark, root)
+    return refresh.dashboard_refresh(spark, info, readm, selections(spark, root),
+                                     shared_dir(spark, "dashboard"))

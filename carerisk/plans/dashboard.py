@@ -179,6 +179,17 @@ def selection_kpis(model: DataFrame, selections: DataFrame) -> DataFrame:
         F.coalesce(F.col("states_covered"), F.lit(0)).cast("long").alias("states_covered"))
 
 
+def selection_rows(model: DataFrame, selections: DataFrame) -> DataFrame:
+    """Every saved selection's modeling rows, tagged with ``selection_id``.
+
+    Each modeling row is repeated once per facet pattern (8 in all) and the
+    selections are joined on their exploded list entries, so the work is
+    proportional to the output, with no pairing of unrelated rows.
+    """
+    matched = _match_selections(selections, _with_match_keys(model))
+    return matched.select("selection_id", *MODEL_COLUMNS)
+
+
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """Display labels of selection KPIs: thousands separators, one-decimal share or a dash."""
     pct = F.concat(F.format_number(F.col("pct_high_risk"), 1), F.lit("%"))
