@@ -10,12 +10,14 @@ reads whole tables and its work grows with them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carerisk.plans import analyses, dashboard, history, load, model, quality, refresh, reports
 from carerisk.session import shared_dir
+from carerisk.streaming import arrivals, pages, upsert
 from carerisk.sources import api_pages, snapshots
 from carerisk.sources.tables import (
     API_PAGES, DASHBOARD_SELECTIONS, DATASET_REGISTRY, HOSPITAL_INFO, READMISSION_RECORDS, read_table,
@@ -430,3 +432,63 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     info, readm = raw_tables(spark, root)
     return refresh.dashboard_refresh(spark, info, readm, selections(spark, root),
                                      shared_dir(spark, "dashboard"))
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+def _stream_work(spark: SparkSession, name: str, root: str) -> str:
+    """The stream's work folder (checkpoints, state, outputs) for one input folder.
+
+    Named by the input folder, so a rerun over the same folder resumes from
+    its checkpoints instead of starting over.
+    """
+    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return shared_dir(spark, "streams", f"{name}_{tag}")
+
+
+def stream_dim_hospital_upsert(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work(spark, "dim_hospital", root)
+    state = f"{work}/state/hospital_info"
+    upsert.stream_hospital_state(spark, root, state, work)
+    return upsert.dim_from_state(upsert.read_state(spark, state))
+
+
+def stream_readmission_upsert(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work(spark, "readmission_detail", root)
+    upsert.stream_hospital_state(
+        spark, root, f"{work}/state/hospital_info", work,
+        on_batch=lambda b, t: upsert.refresh_fact_buckets(spark, work, t, b, "hospital"))
+    upsert.stream_readmission_state(
+        spark, root, f"{work}/state/readmission_records", work,
+        on_batch=lambda b, t: upsert.refresh_fact_buckets(spark, work, t, b, "readmission"))
+    return upsert.read_fact(spark, work)
+
+
+def stream_risk_tiers(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work(spark, "risk_tiers", root)
+    upsert.stream_hospital_state(
+        spark, root, f"{work}/state/hospital_info", work,
+        on_batch=lambda b, t: upsert.refresh_tier_buckets(spark, work, t, b, "hospital"))
+    upsert.stream_readmission_state(
+        spark, root, f"{work}/state/readmission_records", work,
+        on_batch=lambda b, t: upsert.refresh_tier_buckets(spark, work, t, b, "readmission"))
+    return upsert.read_tiers(spark, work)
+
+
+def stream_state_exposure(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work(spark, "state_exposure", root)
+    upsert.stream_hospital_state(
+        spark, root, f"{work}/state/hospital_info", work,
+        on_batch=lambda b, t: upsert.refresh_exposure(spark, work, t, b, "hospital"))
+    upsert.stream_readmission_state(
+        spark, root, f"{work}/state/readmission_records", work,
+        on_batch=lambda b, t: upsert.refresh_exposure(spark, work, t, b, "readmission"))
+    return spark.read.parquet(f"{work}/state_exposure")
+
+
+def stream_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.stream_hourly_arrivals(spark, root, _stream_work(spark, "hourly_arrivals", root))
+
+
+def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return pages.stream_page_ingest(spark, root, _stream_work(spark, "page_ingest", root))

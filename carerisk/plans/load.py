@@ -120,10 +120,14 @@ def _dim_reason(chosen: DataFrame) -> Column:
     )
 
 
+def assess_chosen_hospitals(chosen: DataFrame) -> DataFrame:
+    """Chosen facility rows (with ``key_rows``) with ``reject_reason``."""
+    return chosen.withColumn("reject_reason", _dim_reason(chosen))
+
+
 def assess_hospitals(hospital_info: DataFrame) -> DataFrame:
     """Chosen facility rows with ``reject_reason`` (NULL for an accepted facility)."""
-    chosen = chosen_hospital_rows(hospital_info)
-    return chosen.withColumn("reject_reason", _dim_reason(chosen))
+    return assess_chosen_hospitals(chosen_hospital_rows(hospital_info))
 
 
 def assess_hospital_snapshots(hospital_info: DataFrame) -> DataFrame:
@@ -233,7 +237,11 @@ def assess_readmissions(readmission_records: DataFrame, dim: DataFrame) -> DataF
     column, facilities missing from ``dim``, and every row of a key
     (facility, measure, start date) that has two differing rows.
     """
-    chosen = chosen_readmission_rows(readmission_records)
+    return assess_chosen_readmissions(chosen_readmission_rows(readmission_records), dim)
+
+
+def assess_chosen_readmissions(chosen: DataFrame, dim: DataFrame) -> DataFrame:
+    """Chosen readmission rows with ``reject_reason``, checked against ``dim``."""
     key = ["facility_id", "measure_name", "start_date"]
     key_counts = chosen.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_per_key"))
     chosen = null_safe_join(chosen, key_counts, key, "left")

@@ -13,20 +13,26 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGE = "carerisk.plans"
+_PACKAGES = ("carerisk.plans", "carerisk.streaming")
+_SHARED = ("star_schema.sql", "modeling_dataset_cte.sql")
 
 
 def _read(file_name: str) -> str:
-    return resources.files(_PACKAGE).joinpath(file_name).read_text(encoding="utf-8")
+    for package in _PACKAGES:
+        entry = resources.files(package).joinpath(file_name)
+        if entry.is_file():
+            return entry.read_text(encoding="utf-8")
+    raise FileNotFoundError(file_name)
 
 
 def available() -> list[str]:
     """Names of the jobs that have a reference statement."""
     names = []
-    for entry in resources.files(_PACKAGE).iterdir():
-        name = entry.name
-        if name.endswith(".sql") and name not in ("star_schema.sql", "modeling_dataset_cte.sql"):
-            names.append(name[: -len(".sql")])
+    for package in _PACKAGES:
+        for entry in resources.files(package).iterdir():
+            name = entry.name
+            if name.endswith(".sql") and name not in _SHARED:
+                names.append(name[: -len(".sql")])
     return sorted(names)
 
 
