@@ -14,13 +14,15 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carerisk.plans import analyses, dashboard, history, load, model, quality, refresh, reports
 from carerisk.session import shared_dir
 from carerisk.streaming import arrivals, pages, upsert
-from carerisk.sources import api_pages, snapshots
+from carerisk.sources import api_pages, paged_rest, snapshots
 from carerisk.sources.tables import (
     API_PAGES, DASHBOARD_SELECTIONS, DATASET_REGISTRY, HOSPITAL_INFO, READMISSION_RECORDS, read_table,
+    table_path,
 )
 
 
@@ -492,3 +494,35 @@ def stream_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     return pages.stream_page_ingest(spark, root, _stream_work(spark, "page_ingest", root))
+
+
+def paged_rest_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Scan every configured dataset through the paged reader, replaying its latest captured run.
+
+    A dataset whose pages cannot be fetched after every retry is left out;
+    the others are still read.
+    """
+    registry = read_table(spark, root, DATASET_REGISTRY)
+    captured = read_table(spark, root, API_PAGES)
+    latest = captured.groupBy("dataset_id").agg(F.max("run_stamp").alias("run_stamp"))
+    configured = (registry.filter(~F.col("dataset_id").startswith(snapshots.PLACEHOLDER_PREFIX))
+                  .join(latest, "dataset_id").select("dataset_name", "dataset_id", "page_size", "run_stamp")
+                  .collect())
+    shared_dir(spark)
+    parts = []
+    for ds in configured:
+        df = paged_rest.read_paged(spark, ds.dataset_id, transport="replay",
+                                   replay_path=table_path(root, API_PAGES), run_stamp=ds.run_stamp,
+                                   page_size=ds.page_size, partitions=2, backoff=0, pause=0)
+        try:
+            df = df.checkpoint()
+        except Exception:  # the dataset failed after every retry; the others continue
+            continue
+        parts.append(df.select(F.lit(ds.dataset_name).alias("dataset_name"), "*"))
+    if not parts:
+        return paged_rest.read_paged(spark, "", transport="replay").limit(0).select(
+            F.lit(None).cast("string").alias("dataset_name"), "*")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
