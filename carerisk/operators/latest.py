@@ -29,13 +29,14 @@ def latest_snapshot_rows(rows: DataFrame, key: str, stamp: str = "snapshot_stamp
     """Distinct rows of each key's latest ``stamp``, with the key's distinct-row count.
 
     ``rows`` must already exclude columns that should not make rows distinct
-    (such as the arrival time).  A NULL key is treated as one key.
+    (such as the arrival time).  A NULL key is treated as one key.  The
+    latest stamp is found on the two narrow columns first, so the wide
+    de-duplication only sees the rows of each key's latest snapshot.
     """
-    distinct = rows.distinct()
-    per_stamp = distinct.groupBy(key, stamp).agg(F.count(F.lit(1)).alias(count_col))
-    latest = per_stamp.groupBy(key).agg(
-        F.max(stamp).alias(stamp), F.max_by(count_col, stamp).alias(count_col))
-    return null_safe_join(distinct, latest, [key, stamp])
+    latest = rows.groupBy(key).agg(F.max(stamp).alias(stamp))
+    current = null_safe_join(rows, latest, [key, stamp]).distinct()
+    counts = current.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
+    return null_safe_join(current, counts, [key])
 
 
 def latest_stamp_per_key(rows: DataFrame, key: str, stamp: str = "snapshot_stamp") -> DataFrame:
