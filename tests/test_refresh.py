@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carerisk import jobs
 from carerisk.plans import analyses, refresh
 from carerisk.sources.tables import read_table
+from tests.helpers import as_multiset
 
 
 def test_load_star_schema_writes_what_the_loads_define(spark, small_dir, tmp_path):
@@ -23,11 +24,11 @@ def test_load_star_schema_writes_what_the_loads_define(spark, small_dir, tmp_pat
     assert manifest["fact_readmission_detail"].rows_written == detail.count()
     assert dim.select("loaded_at").distinct().collect()[0][0] == when
     expected = jobs.load_readmission_detail(spark, small_dir)
-    assert sorted(map(tuple, detail.collect())) == sorted(map(tuple, expected.collect()))
+    assert as_multiset(list(map(tuple, detail.collect()))) == as_multiset(list(map(tuple, expected.collect())))
     # a second run replaces the tables with the same content
     refresh.load_star_schema(spark, info, readm, root, when)
     dim2, _, detail2 = refresh.read_star(spark, root)
-    assert sorted(map(tuple, detail2.collect())) == sorted(map(tuple, detail.collect()))
+    assert as_multiset(list(map(tuple, detail2.collect()))) == as_multiset(list(map(tuple, detail.collect())))
     assert dim2.count() == dim.count()
 
 
