@@ -78,3 +78,54 @@ def parse_yes_no(c: Column) -> Column:
 def stamp_to_timestamp(c: Column | str) -> Column:
     """A ``yyyyMMdd_HHmmss`` run stamp as a timestamp (session time zone, UTC)."""
     return F.try_to_timestamp(col_(c), F.lit(SNAPSHOT_STAMP_FORMAT))
+
+
+# --------------------------------------------------------------------------
+# The same expressions as SQL text.  Wide projections (dozens of columns)
+# are built from these and passed to ``selectExpr`` / ``F.expr`` in one call,
+# which keeps plan construction cheap on the driver.
+# --------------------------------------------------------------------------
+
+WHITESPACE_SQL = "concat(' ', char(9), char(10), char(13), char(12), char(11))"
+WHOLE_NUMBER_SQL = "'^[+-]?[0-9]+$'"
+DECIMAL_NUMBER_SQL = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
+RAW_DATE_SQL = "'^[0-9]{2}/[0-9]{2}/[0-9]{4}$'"
+
+
+def q(name: str) -> str:
+    """A quoted column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_str(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def strip_sql(value: str) -> str:
+    return f"btrim({value}, {WHITESPACE_SQL})"
+
+
+def clean_sql(value: str, markers: tuple[str, ...] = NULL_MARKERS) -> str:
+    """SQL for :func:`clean_text` of the SQL expression ``value``."""
+    listed = ", ".join(sql_str(m.upper()) for m in markers)
+    return (f"CASE WHEN upper({strip_sql(value)}) IN ({listed}) THEN CAST(NULL AS STRING) "
+            f"ELSE {strip_sql(value)} END")
+
+
+def parse_whole_sql(value: str, lo: int, hi: int, type_name: str) -> str:
+    wide = f"try_cast({value} AS DECIMAL(38,0))"
+    return (f"CASE WHEN {value} RLIKE {WHOLE_NUMBER_SQL} AND {wide} BETWEEN {lo} AND {hi} "
+            f"THEN CAST({wide} AS {type_name}) END")
+
+
+def parse_decimal_sql(value: str, precision: int = 6, scale: int = 4) -> str:
+    return f"CASE WHEN {value} RLIKE {DECIMAL_NUMBER_SQL} THEN try_cast({value} AS DECIMAL({precision},{scale})) END"
+
+
+def parse_raw_date_sql(value: str) -> str:
+    return f"CASE WHEN {value} RLIKE {RAW_DATE_SQL} THEN try_to_date({value}, {sql_str(RAW_DATE_FORMAT)}) END"
+
+
+def parse_yes_no_sql(value: str) -> str:
+    return f"CASE upper({value}) WHEN 'YES' THEN true WHEN 'NO' THEN false END"

@@ -14,8 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carerisk.functions.cleaning import (
-    INT_MAX, INT_MIN, SMALLINT_MAX, SMALLINT_MIN, is_decimal_number, is_whole_number,
-    parse_raw_date,
+    DECIMAL_NUMBER_SQL, INT_MAX, INT_MIN, SMALLINT_MAX, SMALLINT_MIN, WHOLE_NUMBER_SQL, parse_raw_date_sql, q,
 )
 from carerisk.sources.tables import GROUP_COUNT_FIELDS, MEASURE_GROUPS
 
@@ -71,46 +70,43 @@ READMISSION_RULES = (
 )
 
 
-def _within(c: Column, lo: int, hi: int) -> Column:
-    return c.try_cast("decimal(38,0)").between(lo, hi)
-
-
-def rule_violation(rule: ColumnRule, c: Column) -> Column:
-    """The violation reason of cleaned value ``c`` under ``rule``, or NULL."""
-    checks: list[tuple[Column, str]] = []
+def rule_violation_sql(rule: ColumnRule, value: str) -> str:
+    """SQL for the violation reason of the cleaned SQL value ``value`` under ``rule``, or NULL."""
+    checks: list[tuple[str, str]] = []
+    wide = f"try_cast({value} AS DECIMAL(38,0))"
     if rule.max_length is not None:
-        checks.append((F.length(c) > rule.max_length, "too_long"))
+        checks.append((f"length({value}) > {rule.max_length}", "too_long"))
     if rule.kind == "state":
-        checks.append((~c.rlike(r"^[A-Za-z]{2}$"), "unparsable"))
+        checks.append((f"NOT ({value} RLIKE '^[A-Za-z]{{2}}$')", "unparsable"))
     elif rule.kind == "yes_no":
-        checks.append((~F.upper(c).isin("YES", "NO"), "unparsable"))
-    elif rule.kind == "rating":
-        checks += [(~is_whole_number(c), "unparsable"), (~_within(c, 1, 5), "out_of_range")]
-    elif rule.kind == "smallint":
-        checks += [(~is_whole_number(c), "unparsable"),
-                   (~_within(c, SMALLINT_MIN, SMALLINT_MAX), "out_of_range")]
-    elif rule.kind == "int":
-        checks += [(~is_whole_number(c), "unparsable"), (~_within(c, INT_MIN, INT_MAX), "out_of_range")]
+        checks.append((f"upper({value}) NOT IN ('YES', 'NO')", "unparsable"))
+    elif rule.kind in ("rating", "smallint", "int"):
+        lo, hi = {"rating": (1, 5), "smallint": (SMALLINT_MIN, SMALLINT_MAX), "int": (INT_MIN, INT_MAX)}[rule.kind]
+        checks += [(f"NOT ({value} RLIKE {WHOLE_NUMBER_SQL})", "unparsable"),
+                   (f"NOT coalesce({wide} BETWEEN {lo} AND {hi}, false)", "out_of_range")]
     elif rule.kind == "decimal":
-        checks += [(~is_decimal_number(c), "unparsable"),
-                   (c.try_cast("decimal(6,4)").isNull(), "out_of_range")]
+        checks += [(f"NOT ({value} RLIKE {DECIMAL_NUMBER_SQL})", "unparsable"),
+                   (f"try_cast({value} AS DECIMAL(6,4)) IS NULL", "out_of_range")]
     elif rule.kind == "date":
-        checks.append((parse_raw_date(c).isNull(), "unparsable"))
-    expr = F.when(c.isNull(), F.lit(None).cast("string"))
-    for cond, reason in checks:
-        expr = expr.when(cond, F.lit(reason))
-    return expr.otherwise(F.lit(None).cast("string"))
+        checks.append((f"{parse_raw_date_sql(value)} IS NULL", "unparsable"))
+    if not checks:
+        return "CAST(NULL AS STRING)"
+    whens = " ".join(f"WHEN {cond} THEN '{reason}'" for cond, reason in checks)
+    return f"CASE WHEN {value} IS NULL THEN CAST(NULL AS STRING) {whens} ELSE CAST(NULL AS STRING) END"
 
 
-def violations(rules: tuple[ColumnRule, ...], value_of) -> Column:
-    """Array of ``(column_name, value, reason)`` for every violated rule of a row.
+def violations_sql(rules: tuple[ColumnRule, ...], value_of) -> str:
+    """SQL for the array of ``(column_name, value, reason)`` of every violated rule of a row.
 
-    ``value_of(name)`` gives the cleaned column that is checked; the value
-    reported is that same column.
+    ``value_of(name)`` gives the SQL of the cleaned value that is checked and reported.
     """
-    items = [
-        F.struct(F.lit(r.name).alias("column_name"), value_of(r.name).alias("value"),
-                 rule_violation(r, value_of(r.name)).alias("reason"))
-        for r in rules
-    ]
-    return F.filter(F.array(*items), lambda s: s["reason"].isNotNull())
+    items = ", ".join(
+        f"named_struct('column_name', '{r.name}', 'value', {value_of(r.name)}, "
+        f"'reason', {rule_violation_sql(r, value_of(r.name))})"
+        for r in rules)
+    return f"filter(array({items}), v -> v.reason IS NOT NULL)"
+
+
+def violations(rules: tuple[ColumnRule, ...], value_of=q) -> Column:
+    """:func:`violations_sql` as a column."""
+    return F.expr(violations_sql(rules, value_of))

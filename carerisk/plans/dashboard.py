@@ -126,18 +126,19 @@ def _selection_keys(selections: DataFrame) -> DataFrame:
 
 
 def _with_match_keys(groups: DataFrame) -> DataFrame:
-    """Each group row repeated once per facet pattern (specific value or any)."""
-    variants = []
+    """Each row repeated once per facet pattern (each facet: its own value, or any).
+
+    Built as one ``inline`` of an array of the 2^3 patterns, so the rows are
+    produced in a single pass.
+    """
+    patterns = []
     for flags in itertools.product((False, True), repeat=len(FACETS)):
-        cols = []
+        fields = []
         for (column, _), is_any in zip(FACETS, flags):
-            cols.append(F.lit(is_any).alias(f"{column}_any"))
-            cols.append((F.lit(None).cast("string") if is_any else F.col(column)).alias(f"{column}_key"))
-        variants.append(groups.select("*", *cols))
-    out = variants[0]
-    for v in variants[1:]:
-        out = out.unionByName(v)
-    return out
+            fields.append(f"'{column}_any', {str(is_any).lower()}")
+            fields.append(f"'{column}_key', " + ("CAST(NULL AS STRING)" if is_any else f"`{column}`"))
+        patterns.append("named_struct(" + ", ".join(fields) + ")")
+    return groups.selectExpr("*", f"inline(array({', '.join(patterns)}))")
 
 
 def _match_selections(selections: DataFrame, groups: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carerisk.functions.cleaning import (
-    READMISSION_NULL_MARKERS, clean_text, parse_decimal, parse_raw_date, parse_whole,
-    parse_yes_no,
+    NULL_MARKERS, READMISSION_NULL_MARKERS, clean_sql, parse_decimal_sql, parse_raw_date_sql, parse_whole_sql,
+    parse_yes_no_sql, q,
 )
-from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES, violations
+from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES, violations_sql
 from carerisk.operators.latest import latest_snapshot_rows, null_safe_join
 from carerisk.sources.tables import GROUP_COUNT_FIELDS, GROUP_FIELDS, MEASURE_GROUPS
 
@@ -46,8 +46,6 @@ DETAIL_COLUMNS = (
 )
 QUARANTINE_COLUMNS = ("table_name", "facility_id", "snapshot_stamp", "reason", "record")
 
-def _null_reason() -> Column:
-    return F.lit(None).cast("string")
 
 
 def load_time() -> _dt.datetime:
@@ -65,7 +63,8 @@ def clean_hospital_info(raw: DataFrame) -> DataFrame:
     ``snapshot_stamp`` and ``received_at`` are kept as they are.
     """
     keep = ("snapshot_stamp", "received_at")
-    return raw.select(*[F.col(c) if c in keep else clean_text(c).alias(c) for c in raw.columns])
+    return raw.selectExpr(*[q(c) if c in keep else f"{clean_sql(q(c), NULL_MARKERS)} AS {q(c)}"
+                            for c in raw.columns])
 
 
 def clean_readmission_records(raw: DataFrame) -> DataFrame:
@@ -75,12 +74,12 @@ def clean_readmission_records(raw: DataFrame) -> DataFrame:
     out = []
     for c in raw.columns:
         if c in keep:
-            out.append(F.col(c))
+            out.append(q(c))
         elif c in ("measure_name", "state"):
-            out.append(F.upper(clean_text(c, READMISSION_NULL_MARKERS)).alias(c))
+            out.append(f"upper({clean_sql(q(c), READMISSION_NULL_MARKERS)}) AS {q(c)}")
         else:
-            out.append(clean_text(c, READMISSION_NULL_MARKERS).alias(c))
-    return raw.select(*out)
+            out.append(f"{clean_sql(q(c), READMISSION_NULL_MARKERS)} AS {q(c)}")
+    return raw.selectExpr(*out)
 
 
 def chosen_hospital_rows(hospital_info: DataFrame) -> DataFrame:
@@ -100,29 +99,28 @@ def chosen_readmission_rows(readmission_records: DataFrame) -> DataFrame:
 
 
 def _record_json(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
-    return F.to_json(F.struct(*[c for c in df.columns if c not in exclude]))
+    return F.expr("to_json(struct(" + ", ".join(q(c) for c in df.columns if c not in exclude) + "))")
 
 
 # --------------------------------------------------------------------------
 # dim_hospital
 # --------------------------------------------------------------------------
 
-def _dim_reason(chosen: DataFrame) -> Column:
-    bad_values = violations(HOSPITAL_RULES, F.col)
-    return (
-        F.when(F.col("facility_id").isNull(), F.lit("missing facility_id"))
-        .when(F.length("facility_id") > 10, F.lit("facility_id too_long"))
-        .when(F.col("key_rows") > 1, F.lit("conflicting rows in snapshot"))
-        .when(F.col("facility_name").isNull(), F.lit("missing facility_name"))
-        .when(F.size(bad_values) > 0,
-              F.concat_ws("; ", F.transform(bad_values, lambda v: F.concat_ws(" ", v["column_name"], v["reason"]))))
-        .otherwise(_null_reason())
-    )
+_REASONS_OF = "concat_ws('; ', transform(_violations, v -> concat_ws(' ', v.column_name, v.reason)))"
+
+
+def _dim_reason_sql() -> str:
+    return ("CASE WHEN facility_id IS NULL THEN 'missing facility_id' "
+            "WHEN length(facility_id) > 10 THEN 'facility_id too_long' "
+            "WHEN key_rows > 1 THEN 'conflicting rows in snapshot' "
+            "WHEN facility_name IS NULL THEN 'missing facility_name' "
+            f"WHEN size(_violations) > 0 THEN {_REASONS_OF} END")
 
 
 def assess_chosen_hospitals(chosen: DataFrame) -> DataFrame:
     """Chosen facility rows (with ``key_rows``) with ``reject_reason``."""
-    return chosen.withColumn("reject_reason", _dim_reason(chosen))
+    checked = chosen.withColumn("_violations", F.expr(violations_sql(HOSPITAL_RULES, q)))
+    return checked.withColumn("reject_reason", F.expr(_dim_reason_sql())).drop("_violations")
 
 
 def assess_hospitals(hospital_info: DataFrame) -> DataFrame:
@@ -139,20 +137,20 @@ def assess_hospital_snapshots(hospital_info: DataFrame) -> DataFrame:
     distinct = clean_hospital_info(hospital_info).drop("received_at").distinct()
     counts = distinct.groupBy("facility_id", "snapshot_stamp").agg(F.count(F.lit(1)).alias("key_rows"))
     chosen = null_safe_join(distinct, counts, ["facility_id", "snapshot_stamp"])
-    return chosen.withColumn("reject_reason", _dim_reason(chosen))
+    return assess_chosen_hospitals(chosen)
 
 
 def typed_dim(accepted: DataFrame, loaded_at: _dt.datetime | None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed dimension columns from accepted, cleaned facility rows (plus ``keep`` columns)."""
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
-    return accepted.select(
-        *keep, "facility_id", "facility_name", "address", "citytown", "countyparish",
-        F.upper("state").alias("state"), "zip_code", "telephone_number", "hospital_type",
-        "hospital_ownership",
-        parse_yes_no(F.col("emergency_services")).alias("emergency_services"),
-        parse_whole(F.col("hospital_overall_rating"), 1, 5, "smallint").alias("hospital_overall_rating"),
+    stamp = f"CAST(TIMESTAMP_NTZ '{loaded_at.isoformat(sep=' ')}' AS TIMESTAMP_NTZ)" if loaded_at \
+        else "localtimestamp()"
+    return accepted.selectExpr(
+        *[q(k) for k in keep], "facility_id", "facility_name", "address", "citytown", "countyparish",
+        "upper(state) AS state", "zip_code", "telephone_number", "hospital_type", "hospital_ownership",
+        f"{parse_yes_no_sql('emergency_services')} AS emergency_services",
+        f"{parse_whole_sql('hospital_overall_rating', 1, 5, 'SMALLINT')} AS hospital_overall_rating",
         "hospital_overall_rating_footnote", "meets_criteria_for_birthing_friendly_designation",
-        stamp.alias("loaded_at"),
+        f"{stamp} AS loaded_at",
     )
 
 
@@ -177,12 +175,11 @@ def dim_quarantine(assessed: DataFrame) -> DataFrame:
 
 def _group_rows(accepted: DataFrame) -> DataFrame:
     """One row per accepted facility and measure group, values still text."""
-    groups = F.array(*[
-        F.struct(F.lit(g).alias("measure_group"),
-                 *[F.col(f"{g}_{f}").alias(f) for f in GROUP_FIELDS])
-        for g in MEASURE_GROUPS
-    ])
-    return accepted.select("facility_id", "snapshot_stamp", F.inline(groups))
+    structs = ", ".join(
+        "named_struct('measure_group', '" + g + "', " +
+        ", ".join(f"'{f}', {q(g + '_' + f)}" for f in GROUP_FIELDS) + ")"
+        for g in MEASURE_GROUPS)
+    return accepted.selectExpr("facility_id", "snapshot_stamp", f"inline(array({structs}))")
 
 
 def assess_measure_groups(assessed_hospitals: DataFrame) -> DataFrame:
@@ -193,21 +190,19 @@ def assess_measure_groups(assessed_hospitals: DataFrame) -> DataFrame:
     """
     accepted = assessed_hospitals.filter(F.col("reject_reason").isNull())
     rows = _group_rows(accepted)
-    reported = F.lit(False)
-    for f in ("facility_measure_count", "count_better", "count_no_different", "count_worse",
-              "group_footnote"):
-        reported = reported | F.col(f).isNotNull()
-    rows = rows.filter(reported)
-    bad = [F.when(F.col(f).isNotNull() & parse_whole(F.col(f), 0, 32767, "smallint").isNull(),
-                  F.lit(f"{f} not a count")) for f in GROUP_COUNT_FIELDS]
-    return rows.withColumn("reject_reason", F.concat_ws("; ", *bad)).withColumn(
-        "reject_reason", F.when(F.col("reject_reason") != "", F.col("reject_reason")))
+    reported = " OR ".join(f"{f} IS NOT NULL" for f in
+                           ("facility_measure_count", "count_better", "count_no_different", "count_worse",
+                            "group_footnote"))
+    bad = ", ".join(f"CASE WHEN {f} IS NOT NULL AND {parse_whole_sql(f, 0, 32767, 'SMALLINT')} IS NULL "
+                    f"THEN '{f} not a count' END" for f in GROUP_COUNT_FIELDS)
+    reason = f"nullif(concat_ws('; ', {bad}), '')"
+    return rows.filter(F.expr(reported)).withColumn("reject_reason", F.expr(reason))
 
 
 def typed_summary(accepted_groups: DataFrame) -> DataFrame:
-    return accepted_groups.select(
+    return accepted_groups.selectExpr(
         "facility_id", "measure_group",
-        *[parse_whole(F.col(f), 0, 32767, "smallint").alias(f) for f in GROUP_COUNT_FIELDS],
+        *[f"{parse_whole_sql(f, 0, 32767, 'SMALLINT')} AS {f}" for f in GROUP_COUNT_FIELDS],
         "group_footnote",
     )
 
@@ -247,29 +242,24 @@ def assess_chosen_readmissions(chosen: DataFrame, dim: DataFrame) -> DataFrame:
     chosen = null_safe_join(chosen, key_counts, key, "left")
     known = dim.select("facility_id").distinct().withColumn("in_dim", F.lit(True))
     chosen = chosen.join(known, "facility_id", "left")
-    bad_values = violations(READMISSION_RULES, F.col)
-    reason = (
-        F.when(F.col("measure_name").isNull(), F.lit("missing measure_name"))
-        .when(F.col("start_date").isNull(), F.lit("missing start_date"))
-        .when(F.size(bad_values) > 0,
-              F.concat_ws("; ", F.transform(bad_values, lambda v: F.concat_ws(" ", v["column_name"], v["reason"]))))
-        .when(F.col("in_dim").isNull(), F.lit("facility not in dim_hospital"))
-        .when(F.col("rows_per_key") > 1, F.lit("conflicting rows for key"))
-        .otherwise(_null_reason())
-    )
-    return chosen.withColumn("reject_reason", reason).drop("in_dim")
+    checked = chosen.withColumn("_violations", F.expr(violations_sql(READMISSION_RULES, q)))
+    reason = ("CASE WHEN measure_name IS NULL THEN 'missing measure_name' "
+              "WHEN start_date IS NULL THEN 'missing start_date' "
+              f"WHEN size(_violations) > 0 THEN {_REASONS_OF} "
+              "WHEN in_dim IS NULL THEN 'facility not in dim_hospital' "
+              "WHEN rows_per_key > 1 THEN 'conflicting rows for key' END")
+    return checked.withColumn("reject_reason", F.expr(reason)).drop("in_dim", "_violations")
 
 
 def typed_detail(accepted: DataFrame) -> DataFrame:
-    return accepted.select(
+    return accepted.selectExpr(
         "facility_id", "measure_name", "state",
-        parse_decimal(F.col("excess_readmission_ratio"), 6, 4).alias("excess_readmission_ratio"),
-        parse_decimal(F.col("predicted_readmission_rate"), 6, 4).alias("predicted_readmission_rate"),
-        parse_decimal(F.col("expected_readmission_rate"), 6, 4).alias("expected_readmission_rate"),
-        parse_whole(F.col("number_of_discharges"), -2147483648, 2147483647, "int").alias("number_of_discharges"),
-        parse_whole(F.col("number_of_readmissions"), -2147483648, 2147483647, "int").alias("number_of_readmissions"),
-        parse_raw_date(F.col("start_date")).alias("start_date"),
-        parse_raw_date(F.col("end_date")).alias("end_date"),
+        *[f"{parse_decimal_sql(c)} AS {c}" for c in
+          ("excess_readmission_ratio", "predicted_readmission_rate", "expected_readmission_rate")],
+        *[f"{parse_whole_sql(c, -2147483648, 2147483647, 'INT')} AS {c}" for c in
+          ("number_of_discharges", "number_of_readmissions")],
+        f"{parse_raw_date_sql('start_date')} AS start_date",
+        f"{parse_raw_date_sql('end_date')} AS end_date",
         "footnote",
     )
 
@@ -320,6 +310,12 @@ def build_star(hospital_info: DataFrame, readmission_records: DataFrame,
 def star_from_raw(hospital_info: DataFrame, readmission_records: DataFrame,
                   loaded_at: _dt.datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(dim_hospital, fact_measure_summary, fact_readmission_detail)`` plans."""
-    star = build_star(hospital_info, readmission_records, loaded_at)
-    return star.dim_hospital, star.fact_measure_summary, star.fact_readmission_detail
+    loaded_at = loaded_at or load_time()
+    hospitals = assess_hospitals(hospital_info)
+    dim = typed_dim(hospitals.filter(F.col("reject_reason").isNull()), loaded_at)
+    groups = assess_measure_groups(hospitals)
+    summary = typed_summary(groups.filter(F.col("reject_reason").isNull()))
+    readm = assess_readmissions(readmission_records, dim)
+    detail = typed_detail(readm.filter(F.col("reject_reason").isNull()))
+    return dim, summary, detail
 

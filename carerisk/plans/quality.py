@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carerisk.functions.cleaning import (
-    NULL_MARKERS, READMISSION_NULL_MARKERS, clean_text, stamp_to_timestamp, strip,
+    NULL_MARKERS, READMISSION_NULL_MARKERS, clean_sql, clean_text, q, stamp_to_timestamp, strip,
 )
-from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES, SUMMARY_RULES, violations
+from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES, SUMMARY_RULES, violations_sql
 from carerisk.operators.latest import latest_snapshot_rows, null_safe_join
 from carerisk.plans.load import clean_hospital_info, clean_readmission_records
 
@@ -135,6 +135,13 @@ def _clean_column(df: DataFrame, name: str, markers: tuple[str, ...]) -> Column:
     return value
 
 
+def _clean_value_sql(name: str, markers: tuple[str, ...]) -> str:
+    value = clean_sql(q(name), markers)
+    if markers == READMISSION_NULL_MARKERS and name in ("measure_name", "state"):
+        value = f"upper({value})"
+    return value
+
+
 def type_length_violations(hospital_info: DataFrame, readmission_records: DataFrame) -> DataFrame:
     """Every chosen raw value that is too long, unparsable or out of range for its typed column.
 
@@ -147,7 +154,7 @@ def type_length_violations(hospital_info: DataFrame, readmission_records: DataFr
         chosen = _chosen_raw(raw, _clean_column(raw, "facility_id", markers))
         checked = chosen.select(
             "_key", "snapshot_stamp",
-            F.explode(violations(rules, lambda name, c=chosen, m=markers: _clean_column(c, name, m))).alias("v"),
+            F.explode(F.expr(violations_sql(rules, lambda name, m=markers: _clean_value_sql(name, m)))).alias("v"),
             *[F.col(r.name).alias(f"_raw_{r.name}") for r in rules])
         raw_value = F.coalesce(*[F.when(F.col("v.column_name") == r.name, F.col(f"_raw_{r.name}"))
                                  for r in rules])
