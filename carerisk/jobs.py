@@ -11,13 +11,14 @@ reads whole tables and its work grows with them.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerisk.plans import analyses, dashboard, history, load, model, quality, refresh, reports
-from carerisk.session import shared_dir
+from carerisk.session import local_path, shared_dir
 from carerisk.streaming import arrivals, pages, upsert
 from carerisk.sources import api_pages, paged_rest, snapshots
 from carerisk.sources.tables import (
@@ -31,10 +32,42 @@ def raw_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, HOSPITAL_INFO), read_table(spark, root, READMISSION_RECORDS)
 
 
+_PLANS: dict = {}
+
+
+def _files_version(root: str, names: tuple[str, ...]) -> tuple | None:
+    """Modification times of local table files, or None when they cannot be read cheaply."""
+    stamps = []
+    for name in names:
+        path = local_path(table_path(root, name))
+        if path is None or not os.path.exists(path):
+            return None
+        stamps.append(os.stat(path).st_mtime_ns)
+    return tuple(stamps)
+
+
+def _planned(spark: SparkSession, root: str, what: str, names: tuple[str, ...], build):
+    """Reuse a built (lazy, unexecuted) plan while the input files are unchanged.
+
+    Only the driver-side construction of the DataFrame is shared between
+    jobs; every job still executes its whole plan over the input tables.
+    """
+    version = _files_version(root, names)
+    if version is None:
+        return build()
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), what, version)
+    if key not in _PLANS:
+        _PLANS[key] = build()
+    return _PLANS[key]
+
+
 def star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(dim_hospital, fact_measure_summary, fact_readmission_detail)`` from raw tables."""
-    info, readm = raw_tables(spark, root)
-    return load.star_from_raw(info, readm)
+    def build():
+        info, readm = raw_tables(spark, root)
+        return load.star_from_raw(info, readm)
+
+    return _planned(spark, root, "star", (HOSPITAL_INFO, READMISSION_RECORDS), build)
 
 
 # --- loads ------------------------------------------------------------------
@@ -196,8 +229,11 @@ def ratio_median_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The one-row-per-facility modeling dataset (lazy plan)."""
-    dim, _, detail = star(spark, root)
-    return dashboard.build_modeling_dataset(dim, detail)
+    def build():
+        dim, _, detail = star(spark, root)
+        return dashboard.build_modeling_dataset(dim, detail)
+
+    return _planned(spark, root, "modeling", (HOSPITAL_INFO, READMISSION_RECORDS), build)
 
 
 def build_modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
