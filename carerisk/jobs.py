@@ -562,3 +562,9 @@ def paged_rest_scan(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Why raw rows are not loaded: rejected rows and facilities per star table and reason."""
+    info, readm = raw_tables(spark, root)
+    return quality.quarantine_summary(load.build_star(info, readm).quarantine)

@@ -212,3 +212,9 @@ def orphan_detail_rows(readmission_records: DataFrame, hospital_info: DataFrame,
     return (orphans.join(listed, "facility_id", "left")
             .select("facility_id", "snapshot_stamp", "rows",
                     F.coalesce("in_hospital_info", F.lit(False)).alias("in_hospital_info")))
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Rows rejected by the star load per table and reason."""
+    return quarantine.groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("facility_id").alias("facilities"))

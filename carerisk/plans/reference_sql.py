@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("carerisk.plans", "carerisk.streaming")
+_PACKAGES = ("carerisk.plans", "carerisk.streaming", "carerisk.sources")
 _SHARED = ("star_schema.sql", "modeling_dataset_cte.sql")
 
 

@@ -24,7 +24,7 @@ CHECKED = [
     "raw_duplicate_report", "raw_column_profile", "late_arrival_report", "snapshot_coverage",
     "facility_presence_spans", "type_length_violations", "null_key_violations", "duplicate_key_violations",
     "orphan_detail_rows", "dim_hospital_history", "snapshot_rating_changes", "stratified_holdout_split",
-    "balanced_class_weights",
+    "balanced_class_weights", "page_fetch_outcomes", "unwrap_api_pages", "flatten_records",
 ]
 
 
