@@ -25,16 +25,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
 
 
 def latest_snapshot_rows(rows: DataFrame, key: str, stamp: str = "snapshot_stamp",
-                         count_col: str = "key_rows") -> DataFrame:
+                         count_col: str | None = "key_rows") -> DataFrame:
     """Distinct rows of each key's latest ``stamp``, with the key's distinct-row count.
 
     ``rows`` must already exclude columns that should not make rows distinct
     (such as the arrival time).  A NULL key is treated as one key.  The
     latest stamp is found on the two narrow columns first, so the wide
     de-duplication only sees the rows of each key's latest snapshot.
+    Pass ``count_col=None`` when the per-key count is not needed.
     """
     latest = rows.groupBy(key).agg(F.max(stamp).alias(stamp))
     current = null_safe_join(rows, latest, [key, stamp]).distinct()
+    if count_col is None:
+        return current
     counts = current.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     return null_safe_join(current, counts, [key])
 

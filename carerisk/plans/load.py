@@ -95,7 +95,7 @@ def chosen_hospital_rows(hospital_info: DataFrame) -> DataFrame:
 def chosen_readmission_rows(readmission_records: DataFrame) -> DataFrame:
     """Each facility's distinct cleaned readmission rows of its latest snapshot."""
     cleaned = clean_readmission_records(readmission_records).drop("received_at")
-    return latest_snapshot_rows(cleaned, "facility_id")
+    return latest_snapshot_rows(cleaned, "facility_id", count_col=None)
 
 
 def _record_json(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
@@ -275,7 +275,7 @@ def detail_quarantine(assessed: DataFrame) -> DataFrame:
     return rejected.select(
         F.lit("fact_readmission_detail").alias("table_name"), "facility_id", "snapshot_stamp",
         F.col("reject_reason").alias("reason"),
-        _record_json(rejected, ("key_rows", "rows_per_key", "reject_reason")).alias("record"))
+        _record_json(rejected, ("rows_per_key", "reject_reason")).alias("record"))
 
 
 # --------------------------------------------------------------------------

@@ -169,7 +169,8 @@ def _chosen_clean(hospital_info: DataFrame | None = None,
                   readmission_records: DataFrame | None = None) -> DataFrame:
     if hospital_info is not None:
         return latest_snapshot_rows(clean_hospital_info(hospital_info).drop("received_at"), "facility_id")
-    return latest_snapshot_rows(clean_readmission_records(readmission_records).drop("received_at"), "facility_id")
+    return latest_snapshot_rows(clean_readmission_records(readmission_records).drop("received_at"), "facility_id",
+                                count_col=None)
 
 
 def null_key_violations(hospital_info: DataFrame, readmission_records: DataFrame) -> DataFrame:

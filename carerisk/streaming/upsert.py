@@ -76,7 +76,7 @@ def merge_snapshot_rows(spark: SparkSession, cleaned_batch: DataFrame, state_pat
     rows = batch
     if state is not None:
         rows = state.filter(F.col(BUCKET).isin(touched)).unionByName(batch)
-    merged = latest_snapshot_rows(rows, "facility_id").drop("key_rows")
+    merged = latest_snapshot_rows(rows, "facility_id", count_col=None)
     _overwrite_buckets(spark, merged, state_path, f"{scratch_root}/merge_{batch_id}_{uuid.uuid4().hex}")
     return touched
 
@@ -90,13 +90,13 @@ def dim_from_state(hospital_state: DataFrame) -> DataFrame:
 
 def detail_from_state(readmission_state: DataFrame, dim: DataFrame) -> DataFrame:
     """The readmission fact from the readmission snapshot state and a dimension."""
-    chosen = latest_snapshot_rows(readmission_state.drop(BUCKET), "facility_id")
+    chosen = latest_snapshot_rows(readmission_state.drop(BUCKET), "facility_id", count_col=None)
     assessed = load.assess_chosen_readmissions(chosen, dim)
     return load.typed_detail(assessed.filter(F.col("reject_reason").isNull()))
 
 
 def detail_quarantine_from_state(readmission_state: DataFrame, dim: DataFrame) -> DataFrame:
-    chosen = latest_snapshot_rows(readmission_state.drop(BUCKET), "facility_id")
+    chosen = latest_snapshot_rows(readmission_state.drop(BUCKET), "facility_id", count_col=None)
     return load.detail_quarantine(load.assess_chosen_readmissions(chosen, dim))
 
 
