@@ -20,8 +20,6 @@ NULL_MARKERS = ("", "Not Available", "N/A")
 # The readmission records also suppress small counts with this marker.
 READMISSION_NULL_MARKERS = NULL_MARKERS + ("Too Few to Report",)
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 RAW_DATE_FORMAT = "MM/dd/yyyy"
 SNAPSHOT_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
@@ -45,34 +43,16 @@ def clean_text(c: Column | str, markers: tuple[str, ...] = NULL_MARKERS) -> Colu
     return F.when(F.upper(s).isin(*upper_markers), F.lit(None).cast("string")).otherwise(s)
 
 
-def is_whole_number(c: Column) -> Column:
-    return c.rlike(WHOLE_NUMBER)
 
 
-def is_decimal_number(c: Column) -> Column:
-    return c.rlike(DECIMAL_NUMBER)
 
 
-def parse_whole(c: Column, lo: int, hi: int, type_name: str) -> Column:
-    """Whole number in [lo, hi] cast to ``type_name``; NULL when it is not one."""
-    wide = F.when(is_whole_number(c), c.try_cast("decimal(38,0)"))
-    return F.when(wide.between(lo, hi), wide.cast(type_name))
 
 
-def parse_decimal(c: Column, precision: int, scale: int) -> Column:
-    """Plain decimal text as ``decimal(precision, scale)``; NULL when it does not fit."""
-    return F.when(is_decimal_number(c), c.try_cast(f"decimal({precision},{scale})"))
 
 
-def parse_raw_date(c: Column) -> Column:
-    """A ``MM/dd/yyyy`` date; NULL when the text is not one."""
-    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, RAW_DATE_FORMAT))
 
 
-def parse_yes_no(c: Column) -> Column:
-    """``Yes``/``No`` in any case as a boolean; NULL otherwise."""
-    u = F.upper(c)
-    return F.when(u == "YES", F.lit(True)).when(u == "NO", F.lit(False))
 
 
 def stamp_to_timestamp(c: Column | str) -> Column:

@@ -18,9 +18,6 @@ from carerisk.functions.cleaning import (
 )
 from carerisk.sources.tables import GROUP_COUNT_FIELDS, MEASURE_GROUPS
 
-VIOLATION_TYPE = "array<struct<column_name:string,value:string,reason:string>>"
-
-
 @dataclass(frozen=True)
 class ColumnRule:
     """How one raw column must look to fit its typed star column."""

@@ -387,7 +387,7 @@ def _complete_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    return model.stratified_holdout_split(complete_modeling_rows(spark, root))
+    return model.stratified_holdout_split(_complete_rows(spark, root))
 
 
 def one_hot_features(spark: SparkSession, root: str) -> DataFrame:
@@ -396,7 +396,7 @@ def one_hot_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
-    return model.balanced_class_weights(stratified_holdout_split(spark, root))
+    return model.balanced_class_weights(stratified_holdout_split(spark, root).checkpoint())
 
 
 def _fitted(spark: SparkSession, root: str):

@@ -40,8 +40,3 @@ def latest_snapshot_rows(rows: DataFrame, key: str, stamp: str = "snapshot_stamp
         return current
     counts = current.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     return null_safe_join(current, counts, [key])
-
-
-def latest_stamp_per_key(rows: DataFrame, key: str, stamp: str = "snapshot_stamp") -> DataFrame:
-    """One row per key with its latest stamp."""
-    return rows.groupBy(key).agg(F.max(stamp).alias(stamp))

@@ -22,7 +22,6 @@ MODEL_COLUMNS = (
     "emergency_services", "hospital_overall_rating", "total_discharges", "conditions_reported",
     "conditions_over_expected", "risk_tier",
 )
-TIERS = ("High", "Medium", "Low")
 EM_DASH = "—"  # shown instead of a share when a selection has no rows
 CSV_NULL_MARKERS = ("NA", "N/A", "NULL", "None", "nan")  # cells read back as NULL
 

@@ -32,21 +32,6 @@ from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES, violatio
 from carerisk.operators.latest import latest_snapshot_rows, null_safe_join
 from carerisk.sources.tables import GROUP_COUNT_FIELDS, GROUP_FIELDS, MEASURE_GROUPS
 
-DIM_COLUMNS = (
-    "facility_id", "facility_name", "address", "citytown", "countyparish", "state", "zip_code",
-    "telephone_number", "hospital_type", "hospital_ownership", "emergency_services",
-    "hospital_overall_rating", "hospital_overall_rating_footnote",
-    "meets_criteria_for_birthing_friendly_designation", "loaded_at",
-)
-SUMMARY_COLUMNS = ("facility_id", "measure_group") + GROUP_FIELDS
-DETAIL_COLUMNS = (
-    "facility_id", "measure_name", "state", "excess_readmission_ratio",
-    "predicted_readmission_rate", "expected_readmission_rate", "number_of_discharges",
-    "number_of_readmissions", "start_date", "end_date", "footnote",
-)
-QUARANTINE_COLUMNS = ("table_name", "facility_id", "snapshot_stamp", "reason", "record")
-
-
 
 def load_time() -> _dt.datetime:
     """The wall-clock load time (UTC, no zone) stamped on a load."""

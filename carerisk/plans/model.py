@@ -18,7 +18,6 @@ the model sees part of its own target through that feature.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -36,8 +35,6 @@ CATEGORY_PREFIX = {"hospital_ownership": "ownership", "hospital_type": "type", "
 NUMERIC = ("hospital_overall_rating", "total_discharges", "conditions_reported")
 SEED = 42
 TEST_SHARE = Fraction(1, 4)
-HASH_BUCKETS = 256  # split-ranking work is spread over (class, hash prefix) groups
-REPORT_AVERAGES = ("accuracy", "macro avg", "weighted avg")
 
 
 # --------------------------------------------------------------------------
@@ -282,8 +279,3 @@ def dataset_version(complete: DataFrame) -> str:
         F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s"),
         F.sum(F.xxhash64(F.col("h"), F.lit(SEED)).cast("decimal(38,0)")).alias("s2")).first()
     return f"{digest['n']}-{abs(int(digest['s'] or 0)):x}-{abs(int(digest['s2'] or 0)):x}"
-
-
-def expected_test_rows(n: int, share: Fraction = TEST_SHARE) -> int:
-    """``ceil(share * n)``."""
-    return math.ceil(share * n)

@@ -119,27 +119,44 @@ def readmission_volume_by_condition(detail: DataFrame) -> DataFrame:
 
 
 def national_kpis(dim: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row: facilities, tiered facilities by tier, high-risk share, rated rows over expected."""
-    facilities = dim.agg(F.count(F.lit(1))).scalar()
-    rated = detail.agg(F.count("excess_readmission_ratio")).scalar()
-    over = detail.agg(F.count_if(F.col("excess_readmission_ratio") > OVER_EXPECTED)).scalar()
-    tiers = risk_tiers_unordered(dim, detail)
-    agg = tiers.agg(
-        F.count(F.lit(1)).alias("tiered"),
-        F.count_if(F.col("risk_tier") == "High").alias("high"),
-        F.count_if(F.col("risk_tier") == "Medium").alias("medium"),
-        F.count_if(F.col("risk_tier") == "Low").alias("low"))
-    return agg.select(
-        facilities.alias("facilities"), "tiered", "high", "medium", "low",
-        percent(F.col("high"), F.col("tiered")).alias("pct_high"),
-        rated.alias("rated_rows"), over.alias("over_expected_rows"))
+    """One row: facilities, tiered facilities by tier, high-risk share, rated rows over expected.
+
+    One pass: per-facility counts from the fact, joined to the dimension,
+    then a single global aggregate.
+    """
+    per_facility = detail.groupBy("facility_id").agg(
+        F.count_if(F.col("excess_readmission_ratio") > OVER_EXPECTED).alias("_over"),
+        F.count("excess_readmission_ratio").alias("_rated"))
+    rows = dim.select("facility_id").join(per_facility, "facility_id", "left")
+    tier_of = tier(F.col("_over"))
+    has_rows = F.col("_rated").isNotNull()
+    agg = rows.agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.count_if(has_rows).alias("tiered"),
+        F.count_if(has_rows & (tier_of == "High")).alias("high"),
+        F.count_if(has_rows & (tier_of == "Medium")).alias("medium"),
+        F.count_if(has_rows & (tier_of == "Low")).alias("low"),
+        F.coalesce(F.sum("_rated"), F.lit(0)).cast("long").alias("rated_rows"),
+        F.coalesce(F.sum("_over"), F.lit(0)).cast("long").alias("over_expected_rows"))
+    return agg.select("facilities", "tiered", "high", "medium", "low",
+                      percent(F.col("high"), F.col("tiered")).alias("pct_high"), "rated_rows", "over_expected_rows")
 
 
 def _facility_flags(dim: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per dim facility with its worse-summary flag and tier (NULL when untiered)."""
+    """One row per dim facility with its readmission summary, condition counts and tier.
+
+    Condition counts, discharges and the exact-mean parts of the ratio come
+    from one aggregation of the fact; the tier is NULL for a facility without
+    fact rows.
+    """
     worse = (_readmission_rows(summary).select(
         "facility_id", F.col("count_worse").alias("readmission_count_worse")))
-    counts = facility_condition_counts(detail)
+    ratio_sum, ratio_n = mean_parts(F.col("excess_readmission_ratio"), 4)
+    counts = detail.groupBy("facility_id").agg(
+        F.count_if(F.col("excess_readmission_ratio") > OVER_EXPECTED).alias("conditions_over_expected"),
+        F.count("measure_name").alias("conditions_reported"),
+        F.sum("number_of_discharges").cast("long").alias("total_discharges"),
+        ratio_sum.alias("_rs"), ratio_n.alias("_rn"))
     return (dim.select("facility_id", "facility_name", "state", "hospital_overall_rating")
             .join(worse, "facility_id", "left")
             .join(counts, "facility_id", "left")
@@ -162,9 +179,7 @@ def state_scorecard(dim: DataFrame, summary: DataFrame, detail: DataFrame) -> Da
 
 def facility_profile(dim: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
     """One row per facility: attributes, readmission summary and condition-level results."""
-    total, n = mean_parts(F.col("excess_readmission_ratio"), 4)
-    stats = detail.groupBy("facility_id").agg(total.alias("_rs"), n.alias("_rn"))
-    flags = _facility_flags(dim, summary, detail).join(stats, "facility_id", "left")
+    flags = _facility_flags(dim, summary, detail)
     return flags.select(
         "facility_id", "facility_name", "state", "hospital_overall_rating", "readmission_count_worse",
         F.coalesce("conditions_reported", F.lit(0).cast("long")).alias("conditions_reported"),
