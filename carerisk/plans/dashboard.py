@@ -90,11 +90,11 @@ def read_modeling_csv(spark, path: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def facet_options(model: DataFrame) -> DataFrame:
-    """Sorted distinct non-NULL choices of the state and ownership filters."""
-    states = model.select(F.lit("state").alias("facet"), F.col("state").alias("value"))
-    owners = model.select(F.lit("hospital_ownership").alias("facet"), F.col("hospital_ownership").alias("value"))
-    return (states.unionByName(owners).filter(F.col("value").isNotNull()).distinct()
-            .orderBy("facet", "value"))
+    """Sorted distinct non-NULL choices of the state and ownership filters (one pass)."""
+    pairs = model.selectExpr(
+        "inline(array(named_struct('facet', 'state', 'value', state), "
+        "named_struct('facet', 'hospital_ownership', 'value', hospital_ownership)))")
+    return pairs.filter(F.col("value").isNotNull()).distinct().orderBy("facet", "value")
 
 
 def apply_facets(model: DataFrame, states=(), ownerships=(), tiers=()) -> DataFrame:
@@ -221,24 +221,26 @@ def facility_table(filtered: DataFrame) -> DataFrame:
 def facility_lookup(model: DataFrame, selections: DataFrame) -> DataFrame:
     """For each selection naming a facility, the first matching facility within the selection.
 
-    Modeling rows are reduced to the lowest facility id per (name, state,
+    Modeling rows are reduced to the lowest-id row per (name, state,
     ownership, tier) before the selections are joined on the name, so a name
-    shared by many facilities adds at most one candidate per facet group.
+    shared by many facilities adds at most one candidate per facet group, and
+    the modeling rows are read once.
     """
+    shown = ["facility_id", "facility_name", "state", "hospital_ownership", "hospital_type",
+             "hospital_overall_rating", "conditions_reported", "conditions_over_expected"]
     named = selections.filter(F.col("facility_name").isNotNull())
-    groups = model.filter(F.col("facility_name").isNotNull()).groupBy(
-        "facility_name", *[c for c, _ in FACETS]).agg(F.min("facility_id").alias("facility_id"))
-    keyed = _with_match_keys(groups).withColumnRenamed("facility_name", "_name")
+    first_rows = model.filter(F.col("facility_name").isNotNull()).groupBy(
+        "facility_name", *[c for c, _ in FACETS]).agg(
+        F.min_by(F.struct(*shown), F.col("facility_id")).alias("_row"))
+    keyed = _with_match_keys(first_rows).withColumnRenamed("facility_name", "_name")
     keys = _selection_keys(named).join(named.select("selection_id", "facility_name"), "selection_id")
     cond = keys["facility_name"] == keyed["_name"]
     for column, _ in FACETS:
         cond = cond & (keys[f"{column}_any"] == keyed[f"{column}_any"]) & keys[f"{column}_key"].eqNullSafe(
             keyed[f"{column}_key"])
-    first = keys.join(keyed, cond).groupBy(keys["selection_id"]).agg(
-        F.min(keyed["facility_id"]).alias("facility_id"))
-    return first.join(model, "facility_id").select(
-        "selection_id", "facility_id", "facility_name", "state", "hospital_ownership", "hospital_type",
-        "hospital_overall_rating", "conditions_reported", "conditions_over_expected")
+    matched = keys.join(keyed, cond).select(keys["selection_id"], keyed["_row"])
+    first = matched.groupBy("selection_id").agg(F.min_by("_row", F.col("_row.facility_id")).alias("_row"))
+    return first.select("selection_id", *[F.col(f"_row.{c}").alias(c) for c in shown])
 
 
 def complete_modeling_rows(model: DataFrame) -> DataFrame:
