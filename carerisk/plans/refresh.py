@@ -21,6 +21,23 @@ from carerisk.sources.snapshots import is_complete
 STAR_TABLES = ("dim_hospital", "fact_measure_summary", "fact_readmission_detail")
 QUARANTINE = "quarantine"
 
+# Typed columns of the star tables and of the quarantine.
+STAR_SCHEMAS = {
+    "dim_hospital": (
+        "facility_id string, facility_name string, address string, citytown string, countyparish string, "
+        "state string, zip_code string, telephone_number string, hospital_type string, hospital_ownership string, "
+        "emergency_services boolean, hospital_overall_rating smallint, hospital_overall_rating_footnote string, "
+        "meets_criteria_for_birthing_friendly_designation string, loaded_at timestamp_ntz"),
+    "fact_measure_summary": (
+        "facility_id string, measure_group string, facility_measure_count smallint, group_measure_count smallint, "
+        "count_better smallint, count_no_different smallint, count_worse smallint, group_footnote string"),
+    "fact_readmission_detail": (
+        "facility_id string, measure_name string, state string, excess_readmission_ratio decimal(6,4), "
+        "predicted_readmission_rate decimal(6,4), expected_readmission_rate decimal(6,4), "
+        "number_of_discharges int, number_of_readmissions int, start_date date, end_date date, footnote string"),
+    QUARANTINE: "table_name string, facility_id string, snapshot_stamp string, reason string, record string",
+}
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,6 +82,18 @@ def read_star(spark: SparkSession, star_root: str) -> tuple[DataFrame, DataFrame
     return tuple(spark.read.parquet(f"{folder}/{name}") for name in STAR_TABLES)
 
 
+def create_tables(spark: SparkSession, star_root: str) -> str:
+    """Create the star tables, empty and typed, when no load exists yet; return the current folder."""
+    current = current_star_version(spark, star_root)
+    if current is not None:
+        return current
+    version = "empty"
+    for name, schema in STAR_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{star_root.rstrip('/')}/{version}/{name}")
+    _write_text_file(spark, f"{star_root.rstrip('/')}/_CURRENT", version)
+    return f"{star_root.rstrip('/')}/{version}"
+
+
 def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_records: DataFrame,
                      star_root: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Build, validate and write the three star tables and the quarantine; return a manifest.
@@ -73,6 +102,7 @@ def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_
     fact's reference check, which cuts the lineage of the second half of
     the load.
     """
+    create_tables(spark, star_root)
     loaded_at = loaded_at or load.load_time()
     version = f"load_{loaded_at.strftime('%Y%m%dT%H%M%S%f')}_{uuid.uuid4().hex[:8]}"
     folder = f"{star_root.rstrip('/')}/{version}"

@@ -32,6 +32,15 @@ def test_load_star_schema_writes_what_the_loads_define(spark, small_dir, tmp_pat
     assert dim2.count() == dim.count()
 
 
+def test_create_tables_makes_empty_typed_tables(spark, tmp_path):
+    root = str(tmp_path / "star")
+    refresh.create_tables(spark, root)
+    dim, summary, detail = refresh.read_star(spark, root)
+    assert dim.count() == summary.count() == detail.count() == 0
+    assert dict(detail.dtypes)["excess_readmission_ratio"] == "decimal(6,4)"
+    assert dict(dim.dtypes)["loaded_at"] == "timestamp_ntz"
+
+
 def test_refresh_writes_each_analysis_in_report_order(spark, small_dir, tmp_path):
     info = read_table(spark, small_dir, "hospital_info")
     readm = read_table(spark, small_dir, "readmission_records")
