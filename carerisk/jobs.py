@@ -568,3 +568,8 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Why raw rows are not loaded: rejected rows and facilities per star table and reason."""
     info, readm = raw_tables(spark, root)
     return quality.quarantine_summary(load.build_star(info, readm).quarantine)
+
+
+def selection_facility_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved selection's facility rows, tagged with the selection id."""
+    return dashboard.selection_rows(modeling_dataset(spark, root), selections(spark, root))

@@ -1,0 +1,7 @@
+-- Every saved selection's modeling rows, tagged with the selection id.
+SELECT s.selection_id, d.*
+FROM dashboard_selections s
+JOIN modeling_dataset d
+  ON (len(s.states) = 0 OR list_contains(s.states, d.state))
+ AND (len(s.ownerships) = 0 OR list_contains(s.ownerships, d.hospital_ownership))
+ AND (len(s.tiers) = 0 OR list_contains(s.tiers, d.risk_tier))
