@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carerisk.plans import analyses, dashboard, history, load, model, quality, refresh, reports
 from carerisk.session import local_path, shared_dir
 from carerisk.streaming import arrivals, pages, upsert
-from carerisk.sources import api_pages, paged_rest, snapshots
+from carerisk.sources import api_pages, files, paged_rest, snapshots
 from carerisk.sources.tables import (
     API_PAGES, DASHBOARD_SELECTIONS, DATASET_REGISTRY, HOSPITAL_INFO, READMISSION_RECORDS, read_table,
     table_path,
@@ -237,7 +237,10 @@ def modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return modeling_dataset(spark, root)
+    """Export the modeling dataset as headered CSV for the dashboard and return the exported rows."""
+    path = shared_dir(spark, "exports", f"modeling_dataset_{_input_tag(root)}")
+    export_modeling_dataset(spark, root, path)
+    return dashboard.read_modeling_csv(spark, path)
 
 
 def export_modeling_dataset(spark: SparkSession, root: str, path: str) -> str:
@@ -350,7 +353,9 @@ def orphan_detail_rows(spark: SparkSession, root: str) -> DataFrame:
 # --- facility history -------------------------------------------------------------
 
 def dim_hospital_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.dim_hospital_history(read_table(spark, root, HOSPITAL_INFO))
+    """The facility history table kept under the shared folder, merged with any newer snapshots."""
+    return history.refresh_history(spark, read_table(spark, root, HOSPITAL_INFO),
+                                   _stream_work(spark, "dim_hospital_history", root))
 
 
 def snapshot_rating_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -441,7 +446,7 @@ def train_and_evaluate_risk_model(spark: SparkSession, root: str) -> DataFrame:
     model_path = shared_dir(spark, "models", f"risk_tier_{version}")
     report_path = shared_dir(spark, "reports", f"holdout_{version}")
     split = model.stratified_holdout_split(rows).checkpoint()
-    if snapshots.is_complete(spark, f"{model_path}/metadata"):
+    if files.is_complete(spark, f"{model_path}/metadata"):
         fitted = model.TierModel.load(model_path)
     else:
         fitted = model.fit_risk_tier_model(model.training_rows(rows, split), model.balanced_class_weights(split))
@@ -474,14 +479,17 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------------------
 
+def _input_tag(root: str) -> str:
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def _stream_work(spark: SparkSession, name: str, root: str) -> str:
-    """The stream's work folder (checkpoints, state, outputs) for one input folder.
+    """A job's work folder (checkpoints, state, outputs) for one input folder.
 
     Named by the input folder, so a rerun over the same folder resumes from
     its checkpoints instead of starting over.
     """
-    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return shared_dir(spark, "streams", f"{name}_{tag}")
+    return shared_dir(spark, "streams", f"{name}_{_input_tag(root)}")
 
 
 def stream_dim_hospital_upsert(spark: SparkSession, root: str) -> DataFrame:

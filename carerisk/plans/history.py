@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carerisk.plans.load import assess_hospital_snapshots, typed_dim
+from carerisk.sources import files
 
 TRACKED = ("facility_name", "state", "hospital_type", "hospital_ownership", "emergency_services",
            "hospital_overall_rating")
@@ -82,3 +83,29 @@ def snapshot_rating_changes(hospital_info: DataFrame) -> DataFrame:
                  .otherwise(F.lit("unknown")))
     return changed.select("facility_id", "from_snapshot", "to_snapshot", "old_rating", "new_rating",
                           direction.alias("direction"))
+
+
+def refresh_history(spark, hospital_info: DataFrame, history_root: str) -> DataFrame:
+    """Keep a written history table current: merge snapshots newer than the last merged one.
+
+    The table lives in ``history_root/versions/<n>``; ``history_root/_CURRENT``
+    names the latest version and the last merged snapshot stamp.  A rerun
+    with no newer snapshots leaves the table as it is.
+    """
+    base = history_root.rstrip("/")
+    current = files.read_text(spark, f"{base}/_CURRENT")
+    newest = hospital_info.agg(F.max("snapshot_stamp")).first()[0]
+    if current is None:
+        version, last = 0, None
+        merged = dim_hospital_history(hospital_info)
+    else:
+        number, last = current.split(" ", 1)
+        version = int(number)
+        if newest is None or newest <= last:
+            return spark.read.parquet(f"{base}/versions/{version}")
+        existing = spark.read.parquet(f"{base}/versions/{version}")
+        merged = merge_history(existing, hospital_info.filter(F.col("snapshot_stamp") > last))
+        version += 1
+    merged.write.mode("overwrite").parquet(f"{base}/versions/{version}")
+    files.write_text(spark, f"{base}/_CURRENT", f"{version} {newest}")
+    return spark.read.parquet(f"{base}/versions/{version}")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from carerisk.plans import analyses, dashboard, load
 from carerisk.plans import model as tier_model
-from carerisk.sources.snapshots import is_complete
+from carerisk.sources import files
+from carerisk.sources.files import is_complete
 
 STAR_TABLES = ("dim_hospital", "fact_measure_summary", "fact_readmission_detail")
 QUARANTINE = "quarantine"
@@ -38,39 +39,9 @@ STAR_SCHEMAS = {
     QUARANTINE: "table_name string, facility_id string, snapshot_stamp string, reason string, record string",
 }
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file atomically (write a sibling, then rename over)."""
-    target, fs = _fs(spark, path)
-    tmp, _ = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def _read_text_file(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
-
-
 def current_star_version(spark: SparkSession, star_root: str) -> str | None:
     """The folder of the last completed load under ``star_root``, if any."""
-    version = _read_text_file(spark, f"{star_root.rstrip('/')}/_CURRENT")
+    version = files.read_text(spark, f"{star_root.rstrip('/')}/_CURRENT")
     return f"{star_root.rstrip('/')}/{version}" if version else None
 
 
@@ -90,7 +61,7 @@ def create_tables(spark: SparkSession, star_root: str) -> str:
     version = "empty"
     for name, schema in STAR_SCHEMAS.items():
         spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{star_root.rstrip('/')}/{version}/{name}")
-    _write_text_file(spark, f"{star_root.rstrip('/')}/_CURRENT", version)
+    files.write_text(spark, f"{star_root.rstrip('/')}/_CURRENT", version)
     return f"{star_root.rstrip('/')}/{version}"
 
 
@@ -119,7 +90,7 @@ def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_
     quarantine = load.dim_quarantine(hospitals).unionByName(load.summary_quarantine(groups)).unionByName(
         load.detail_quarantine(readm))
     quarantine.write.mode("overwrite").parquet(f"{folder}/{QUARANTINE}")
-    _write_text_file(spark, f"{star_root.rstrip('/')}/_CURRENT", version)
+    files.write_text(spark, f"{star_root.rstrip('/')}/_CURRENT", version)
     return star_manifest(spark, folder)
 
 

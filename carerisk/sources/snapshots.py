@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carerisk.sources.api_pages import RUN_KEY, page_attempts, run_outcomes, run_headers, unwrap_api_pages
+from carerisk.sources.api_pages import RUN_KEY, page_attempts, run_headers, run_outcomes, unwrap_api_pages
+from carerisk.sources.files import is_complete
 
 PLACEHOLDER_PREFIX = "REPLACE_WITH"  # dataset ids not configured yet start with this
 
@@ -48,18 +49,6 @@ def snapshot_statuses(registry: DataFrame, pages: DataFrame, records: DataFrame
         F.when(saved, F.concat_ws("_", "dataset_name", "run_stamp")).alias("snapshot"), "dataset_id")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark output folder was committed (holds ``_SUCCESS``)."""
-    marker, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(marker))
-
-
 def write_json_snapshot(run_records: DataFrame, path: str) -> None:
     """JSON Lines of the run's records in record order."""
     (run_records.orderBy("record_number").select(F.to_json("record").alias("value"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from carerisk.functions.numeric import round_ratio
 from carerisk.operators.latest import latest_snapshot_rows
 from carerisk.plans import analyses, load
+from carerisk.sources import files
 
 BUCKETS = 64  # hash buckets of the facility id in every state table
 BUCKET = "_bucket"
@@ -36,15 +37,9 @@ def bucket_of(key: str = "facility_id") -> F.Column:
     return F.pmod(F.xxhash64(F.coalesce(F.col(key), F.lit(""))), F.lit(BUCKETS)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:
     """The state table, or None before the first batch."""
-    if not _exists(spark, path):
+    if not files.exists(spark, path):
         return None
     return spark.read.parquet(path)
 

@@ -30,3 +30,16 @@ def test_versions_are_contiguous(spark, small_dir):
         for a, b in zip(versions, versions[1:]):
             assert a.valid_to == b.valid_from
         assert [v.is_current for v in versions] == [False] * (len(versions) - 1) + [True]
+
+
+def test_refresh_history_merges_only_newer_snapshots(spark, small_dir, tmp_path):
+    info = read_table(spark, small_dir, "hospital_info")
+    stamps = sorted(r[0] for r in info.select("snapshot_stamp").distinct().collect())
+    root = str(tmp_path / "history")
+    history.refresh_history(spark, info.filter(F.col("snapshot_stamp") <= stamps[2]), root)
+    merged = history.refresh_history(spark, info, root)
+    again = history.refresh_history(spark, info, root)
+    full = history.dim_hospital_history(info)
+    expected = as_multiset([tuple(r) for r in full.collect()])
+    assert as_multiset([tuple(r) for r in merged.collect()]) == expected
+    assert as_multiset([tuple(r) for r in again.collect()]) == expected
