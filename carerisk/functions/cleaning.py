@@ -56,8 +56,15 @@ def clean_text(c: Column | str, markers: tuple[str, ...] = NULL_MARKERS) -> Colu
 
 
 def stamp_to_timestamp(c: Column | str) -> Column:
-    """A ``yyyyMMdd_HHmmss`` run stamp as a timestamp (session time zone, UTC)."""
-    return F.try_to_timestamp(col_(c), F.lit(SNAPSHOT_STAMP_FORMAT))
+    """A ``yyyyMMdd_HHmmss`` run stamp (UTC) as a timestamp, whatever the session time zone.
+
+    NULL when the stamp does not have that form.
+    """
+    s = col_(c)
+    ok = s.rlike(r"^[0-9]{8}_[0-9]{6}$")
+    parts = [F.substring(s, start, length).cast("int") for start, length in
+             ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))]
+    return F.when(ok, F.try_make_timestamp(*parts, timezone=F.lit("UTC")))
 
 
 # --------------------------------------------------------------------------

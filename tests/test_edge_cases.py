@@ -161,3 +161,16 @@ def test_ratio_consistency_flags_disagreement(spark, predicted, flagged):
     row = ("A", AMI, "TX", Decimal("1.0000"), Decimal(predicted), Decimal("11.0000"), 10, 1, P1, None, None)
     detail = spark.createDataFrame([row], DETAIL)
     assert (reports.ratio_consistency_check(detail).count() == 1) is flagged
+
+
+def test_run_stamps_are_read_as_utc_in_any_session_time_zone(spark, small_dir):
+    from carerisk import jobs
+
+    before = sorted(map(tuple, jobs.late_arrival_report(spark, small_dir).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = sorted(map(tuple, jobs.late_arrival_report(spark, small_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
