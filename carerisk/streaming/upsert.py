@@ -96,7 +96,7 @@ def detail_quarantine_from_state(readmission_state: DataFrame, dim: DataFrame) -
 
 
 # --------------------------------------------------------------------------
-# Stream drivers
+# Running the streams
 # --------------------------------------------------------------------------
 
 def raw_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:

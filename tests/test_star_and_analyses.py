@@ -51,7 +51,7 @@ def test_dim_has_one_load_time(spark, small_dir):
     assert df.select("loaded_at").distinct().count() == 1
 
 
-def test_reference_order_of_risk_tiers(spark, small_dir):
+def test_risk_tiers_come_in_report_order(spark, small_dir):
     rows = jobs.risk_tiers(spark, small_dir).collect()
     keys = [(-r.conditions_over_expected, r.facility_id) for r in rows]
     assert keys == sorted(keys)
