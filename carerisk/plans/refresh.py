@@ -9,6 +9,7 @@ load; a stopped load leaves only an unreferenced folder behind.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,15 @@ def current_star_version(spark: SparkSession, star_root: str) -> str | None:
 
 
 def read_star(spark: SparkSession, star_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three tables of the current load."""
+    """The three tables of the current load, with their typed columns in table order."""
     folder = current_star_version(spark, star_root)
     if folder is None:
         raise FileNotFoundError(f"no completed load under {star_root}")
-    return tuple(spark.read.parquet(f"{folder}/{name}") for name in STAR_TABLES)
+    out = []
+    for name in STAR_TABLES:
+        columns = [c.strip().split(" ")[0] for c in re.split(r",(?![^()]*\))", STAR_SCHEMAS[name])]
+        out.append(spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}").select(*columns))
+    return tuple(out)
 
 
 def create_tables(spark: SparkSession, star_root: str) -> str:
@@ -60,7 +65,10 @@ def create_tables(spark: SparkSession, star_root: str) -> str:
         return current
     version = "empty"
     for name, schema in STAR_SCHEMAS.items():
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{star_root.rstrip('/')}/{version}/{name}")
+        empty = spark.createDataFrame([], schema).write.mode("ignore")
+        if name == "fact_measure_summary":
+            empty = empty.partitionBy("measure_group")
+        empty.parquet(f"{star_root.rstrip('/')}/{version}/{name}")
     files.write_text(spark, f"{star_root.rstrip('/')}/_CURRENT", version)
     return f"{star_root.rstrip('/')}/{version}"
 
@@ -82,8 +90,9 @@ def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_
     dim.write.mode("overwrite").parquet(f"{folder}/dim_hospital")
     dim_written = spark.read.parquet(f"{folder}/dim_hospital")
     groups = load.assess_measure_groups(hospitals)
-    load.typed_summary(groups.filter(F.col("reject_reason").isNull())).write.mode("overwrite").parquet(
-        f"{folder}/fact_measure_summary")
+    # partitioned by group: the analyses read only the readmission group's files
+    load.typed_summary(groups.filter(F.col("reject_reason").isNull())).write.mode("overwrite").partitionBy(
+        "measure_group").parquet(f"{folder}/fact_measure_summary")
     readm = load.assess_readmissions(readmission_records, dim_written)
     load.typed_detail(readm.filter(F.col("reject_reason").isNull())).write.mode("overwrite").parquet(
         f"{folder}/fact_readmission_detail")
@@ -98,7 +107,7 @@ def star_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written and rows quarantined per star table of one load folder."""
     written = None
     for name in STAR_TABLES:
-        part = spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows_written")).select(
+        part = spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written")
         written = part if written is None else written.unionByName(part)
     quarantined = spark.read.parquet(f"{folder}/{QUARANTINE}").groupBy("table_name").agg(
