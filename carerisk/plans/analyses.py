@@ -216,11 +216,15 @@ ANALYSES = (
 
 def run_analysis(name: str, dim: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
     """One of the nine analyses by name, on the given star tables."""
-    if name in ("worse_by_state", "performance_by_ownership", "performance_by_rating", "watch_list",
-                "missing_readmission_data"):
-        return globals()[name](dim, summary)
-    if name in ("highest_risk_facilities", "risk_tiers"):
-        return globals()[name](dim, detail)
-    if name in ("risk_by_condition", "state_risk_exposure"):
-        return globals()[name](detail)
-    raise KeyError(name)
+    runs = {
+        "worse_by_state": lambda: worse_by_state(dim, summary),
+        "performance_by_ownership": lambda: performance_by_ownership(dim, summary),
+        "performance_by_rating": lambda: performance_by_rating(dim, summary),
+        "watch_list": lambda: watch_list(dim, summary),
+        "missing_readmission_data": lambda: missing_readmission_data(dim, summary),
+        "highest_risk_facilities": lambda: highest_risk_facilities(dim, detail),
+        "risk_by_condition": lambda: risk_by_condition(detail),
+        "state_risk_exposure": lambda: state_risk_exposure(detail),
+        "risk_tiers": lambda: risk_tiers(dim, detail),
+    }
+    return runs[name]()
