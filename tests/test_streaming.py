@@ -88,3 +88,17 @@ def test_hourly_arrivals_and_page_ingest_match_batch(spark, small_dir, tmp_path)
     assert _rows(out) == _rows(batch)
     emitted = pages.stream_page_ingest(spark, small_dir, str(tmp_path / "pages"))
     assert _rows(emitted) == _rows(api_pages.unwrap_api_pages(read_table(spark, small_dir, "api_pages")))
+
+
+def test_page_ingest_over_many_batches_with_a_restart(spark, mid_dir, tmp_path):
+    attempts = read_table(spark, mid_dir, "api_pages")
+    staging, feed = tmp_path / "staging", tmp_path / "feed"
+    staging.mkdir()
+    feed.mkdir()
+    slices = _split_into_files(attempts, str(staging), "api_pages", "requested_at", 4)
+    work = str(tmp_path / "work")
+    _publish(spark, slices, str(feed), "api_pages", 2)
+    pages.stream_page_ingest(spark, str(feed), work, max_files_per_trigger=1)
+    _publish(spark, slices, str(feed), "api_pages", 4)
+    emitted = pages.stream_page_ingest(spark, str(feed), work, max_files_per_trigger=1)
+    assert _rows(emitted) == _rows(api_pages.unwrap_api_pages(attempts))
