@@ -378,7 +378,7 @@ def flatten_records(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Save JSON and CSV snapshots of every complete dataset run under the shared folder."""
-    out = shared_dir(spark, "snapshots")
+    out = shared_dir(spark, "snapshots", _input_tag(root))
     return snapshots.ingest_snapshots(spark, read_table(spark, root, DATASET_REGISTRY),
                                       read_table(spark, root, API_PAGES), out)
 
