@@ -174,3 +174,20 @@ def test_run_stamps_are_read_as_utc_in_any_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_modeling_csv_round_trip_keeps_odd_values(spark, tmp_path):
+    # Facility names made up for the test, with commas, quotes, a line break and accents.
+    schema = ", ".join(f"{c} {t}" for c, t in zip(
+        dashboard.MODEL_COLUMNS, ["string"] * 5 + ["boolean", "smallint", "bigint", "bigint", "bigint", "string"]))
+    rows = [("0010001", 'Mercy "North", Inc.', "TX", None, "Acute", True, None, 1200, 6, 4, "High"),
+            ("0000002", "Line one\nline two", None, "Tribal", None, None, 5, None, 0, 0, "Low"),
+            ("0300003", "Hôpital Sainte-Thérèse", "PR", "Proprietary", "Acute", False, 1, 0, 2, 2, "Medium")]
+    model = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "modeling_csv")
+    dashboard.write_modeling_csv(model, path)
+    back = dashboard.read_modeling_csv(spark, path)
+    assert back.dtypes == model.dtypes
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, model.collect()), key=repr)
+    with pytest.raises(Exception):
+        dashboard.read_modeling_csv(spark, str(tmp_path / "missing")).collect()
