@@ -25,7 +25,7 @@ CHECKED = [
     "facility_presence_spans", "type_length_violations", "null_key_violations", "duplicate_key_violations",
     "orphan_detail_rows", "dim_hospital_history", "snapshot_rating_changes", "stratified_holdout_split",
     "balanced_class_weights", "page_fetch_outcomes", "unwrap_api_pages", "flatten_records",
-    "selection_facility_tables", "load_star_schema",
+    "selection_facility_tables", "load_star_schema", "quarantine_summary",
 ]
 
 
