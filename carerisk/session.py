@@ -43,15 +43,19 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     session (tests, a laptop) a fresh temporary folder is created and
     registered as the checkpoint directory; on a cluster the setting is
     required, because a machine-local folder is not visible to executors.
+    The same setting gives the same folder in every application, so jobs find
+    what earlier runs kept.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir():
+        # Spark adds a new folder for each application to the directory it was given.
+        base = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="carerisk-")
         sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
     path = base.rstrip("/")
     for part in parts:
         path = f"{path}/{part}"
