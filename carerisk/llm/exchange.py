@@ -2,19 +2,18 @@
 
 Each task sends one row per (piece of text, bucket) whose columns hold whole arrays of
 keys and places; a bucket is a range of key hashes of bounded size, so the number of
-buckets follows the input.  Answers come back as rows of (doc_id, places).
+buckets follows the input.  Answers come back as one row of (doc_id, places) per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carerisk.llm.arrays import texts_of
+from carerisk.llm.arrays import mixed, texts_of
 from carerisk.llm.staging import staged
 
 #: `settled` entries have their answer already and pass through unchanged.
@@ -61,6 +60,7 @@ def messages(bucket: np.ndarray, ids: np.ndarray, keys: np.ndarray, places: np.n
     order = np.argsort(bucket, kind="stable")
     bucket, ids, keys, places = bucket[order], ids[order], keys[order], places[order]
     edges = np.append(run_starts(bucket), len(bucket))
+    places = places.astype(np.uint64)
     rows: dict[str, list] = {"bucket": [], "ids": [], "counts": [], "keys": [], "places": []}
     for a, b in zip(edges[:-1], edges[1:]):
         docs = run_starts(ids[a:b])
@@ -68,7 +68,7 @@ def messages(bucket: np.ndarray, ids: np.ndarray, keys: np.ndarray, places: np.n
         rows["ids"].append(pack(ids[a:b][docs]))
         rows["counts"].append(pack(np.diff(np.append(docs, b - a)).astype(np.uint32)))
         rows["keys"].append(b"" if settled else pack(keys[a:b]))
-        rows["places"].append(pack(places[a:b].astype(np.uint64)))
+        rows["places"].append(pack(places[a:b]))
     binary = {k: pa.array(v, pa.binary()) for k, v in rows.items() if k != "bucket"}
     return pa.RecordBatch.from_pydict({"bucket": pa.array(rows["bucket"], pa.int32()), **binary,
                                        "settled": pa.array([settled] * len(rows["bucket"]), pa.bool_())})
@@ -109,9 +109,9 @@ def later_occurrences(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def places_of(value: list[bytes] | None) -> np.ndarray:
-    """All places that one document's rows of FOUND hold."""
-    return np.frombuffer(b"".join(value or []), np.uint64).astype(np.int64)
+def places_of(value: bytes | None) -> np.ndarray:
+    """The places in a document's row of FOUND."""
+    return np.frombuffer(value or b"", np.uint64).astype(np.int64)
 
 
 def shared_keys(ids: np.ndarray, keys: np.ndarray, indexed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +142,20 @@ def with_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             row += len(ids)
 
 
-def gathered(sent: DataFrame, find, name: str) -> DataFrame:
-    """Answer the messages bucket by bucket; one stored row per document with all its places."""
-    out = sent.groupBy("bucket").applyInArrow(find, FOUND).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    return staged(out, name)
+def gathered(sent: DataFrame, find: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], buckets: int, name: str) -> DataFrame:
+    """Answer the messages bucket by bucket; one stored row per document with all its places.
+
+    `find` turns a bucket's messages into (ids, places).  Answers travel packed by parts of
+    the documents, of which there are as many as buckets.
+    """
+
+    def answer(table: pa.Table) -> pa.Table:
+        ids, places = find(table)
+        part = buckets_of(mixed(ids.view(np.uint64)), buckets)
+        return pa.Table.from_batches([messages(part, ids, places, places, settled=True)])
+
+    def collected(table: pa.Table) -> pa.Table:
+        return found(*entries(table, np.uint64)[3])
+
+    answers = sent.groupBy("bucket").applyInArrow(answer, SENT)
+    return staged(answers.groupBy("bucket").applyInArrow(collected, FOUND), name)

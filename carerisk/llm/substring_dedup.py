@@ -52,12 +52,12 @@ def _send_blocks(buckets: int, block: int):
 
 
 def _find_blocks(block: int):
-    def find(table: pa.Table) -> pa.Table:
+    def find(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, keys, places, done = X.entries(table, np.uint32)
         if len(ids):
             hit, _ = X.shared_keys(ids, keys, places % block == 0)
             done = np.append(done[0], ids[hit]), np.append(done[1], places[hit])
-        return X.found(*done)
+        return done
 
     return find
 
@@ -87,10 +87,10 @@ def _send_windows(buckets: int, window: int, block: int):
     return send
 
 
-def _find_windows(table: pa.Table) -> pa.Table:
+def _find_windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, keys, places, done = X.entries(table, np.uint64)
     later = X.later_occurrences(ids, keys)
-    return X.found(np.append(done[0], ids[later]), np.append(done[1], places[later]))
+    return np.append(done[0], ids[later]), np.append(done[1], places[later])
 
 
 def _remove(window: int, texts: bool):
@@ -128,9 +128,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, texts: bool = Tr
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     block = (window + 1) // 2
     buckets = X.bucket_count(text_bytes(docs))
-    hits = X.gathered(docs.mapInArrow(_send_blocks(buckets, block), X.SENT), _find_blocks(block), "block-hits")
+    hits = X.gathered(docs.mapInArrow(_send_blocks(buckets, block), X.SENT), _find_blocks(block), buckets, "block-hits")
     near = docs.join(hits, "doc_id").select("doc_id", "text", "places")
-    covers = X.gathered(near.mapInArrow(_send_windows(buckets, window, block), X.SENT), _find_windows, "repeated-windows")
+    covers = X.gathered(near.mapInArrow(_send_windows(buckets, window, block), X.SENT), _find_windows, buckets, "repeated-windows")
     return docs.join(covers, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(_remove(window, texts), RESULT)
 
 

@@ -69,10 +69,10 @@ def _send_anchors(buckets: int, size: int):
     return send
 
 
-def _find_anchors(table: pa.Table) -> pa.Table:
+def _find_anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, keys, places, done = X.entries(table, np.uint32)
     hit, _ = X.shared_keys(ids, keys)
-    return X.found(np.append(done[0], ids[hit]), np.append(done[1], places[hit]))
+    return np.append(done[0], ids[hit]), np.append(done[1], places[hit])
 
 
 def _span(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -140,7 +140,7 @@ def column_ranks(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 
 
 def _find_strings(size: int):
-    def find(table: pa.Table) -> pa.Table:
+    def find(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         out: list[tuple[np.ndarray, np.ndarray]] = []
         parts: list[tuple[np.ndarray, ...]] = []
         for ids, lengths, places, text, settled in zip(*(table[c].to_pylist() for c in ("ids", "lengths", "places", "bytes", "settled"))):
@@ -183,7 +183,7 @@ def _find_strings(size: int):
                     start = (places[copy] >> np.uint64(16)).astype(np.int64) + offset[run]
                     out.append((ids[copy], _span(start, count[run])))
         ids, places = (np.concatenate(x) for x in zip(*out))
-        return X.found(ids, places)
+        return ids, places
 
     return find
 
@@ -218,9 +218,9 @@ def remove_repeated_strings(docs: DataFrame, size: int = 50, texts: bool = True)
         raise ValueError("size must lie between 2 and 30000 bytes")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     buckets = 2 * X.bucket_count(text_bytes(docs))
-    hits = X.gathered(docs.mapInArrow(_send_anchors(buckets, size), X.SENT), _find_anchors, "shared-anchors")
+    hits = X.gathered(docs.mapInArrow(_send_anchors(buckets, size), X.SENT), _find_anchors, buckets, "shared-anchors")
     near = docs.join(hits, "doc_id").select("doc_id", "text", "places")
-    spans = X.gathered(near.mapInArrow(_send_stretches(buckets, size), STRETCHES), _find_strings(size), "repeated-strings")
+    spans = X.gathered(near.mapInArrow(_send_stretches(buckets, size), STRETCHES), _find_strings(size), buckets, "repeated-strings")
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(_remove(size, texts), RESULT)
 
 
