@@ -139,6 +139,18 @@ def column_ranks(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return rank
 
 
+def _windows(data: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, owner, hash) of every window within the strings data[first[i]:first[i + 1]], piece by piece."""
+    out, i = [], 0
+    while i < len(first) - 1:
+        j = max(i + 1, int(np.searchsorted(first, first[i] + A.CHUNK_BYTES, "right")) - 1)
+        part = data[first[i]: first[j]]
+        at, owner = A.windows_within(first[i: j + 1] - first[i], size)
+        out.append((at + first[i], owner + i, A.rolling_hashes(A.prefix_sums(A.BYTE_VALUES[part]), size)[at]))
+        i = j
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
 def _find_strings(size: int):
     def find(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         out: list[tuple[np.ndarray, np.ndarray]] = []
@@ -148,13 +160,13 @@ def _find_strings(size: int):
             if settled:
                 out.append((ids, places))
             else:
-                parts.append((ids, places, X.unpack(lengths, np.uint32).astype(np.int64), np.frombuffer(text, np.uint8)))
+                lengths, text = X.unpack(lengths, np.uint32).astype(np.int64), np.frombuffer(text, np.uint8)
+                ends = np.cumsum(lengths)
+                parts.append((ids, places, lengths, text, A.stretch_hashes(A.prefix_sums(A.BYTE_VALUES[text]), ends - lengths, ends)))
         if parts:
-            ids, places, lengths, data = (np.concatenate(x) for x in zip(*parts))
+            ids, places, lengths, data, whole = (np.concatenate(x) for x in zip(*parts))
             parts.clear()
             first = np.append(0, np.cumsum(lengths))
-            sums = A.prefix_sums(A.BYTE_VALUES[data])
-            whole = A.stretch_hashes(sums, first[:-1], first[1:])
             later = X.later_occurrences(ids, whole)
             out.append((ids[later], places[later]))
             # One copy of each stretch is compared window by window; further ones in its document follow it.
@@ -165,8 +177,7 @@ def _find_strings(size: int):
             chosen = order[one]
             data = data[_expand(first[:-1][chosen], lengths[chosen])]
             first = np.append(0, np.cumsum(lengths[chosen]))
-            at, owner = A.windows_within(first, size)
-            hashes = A.rolling_hashes(A.prefix_sums(A.BYTE_VALUES[data]), size)[at]
+            at, owner, hashes = _windows(data, first, size)
             hit, _ = X.shared_keys(owner, hashes)
             at, owner = at[hit], owner[hit]
             earlier = X.later_occurrences(ids[chosen][owner], column_ranks(data, at, size))
@@ -218,9 +229,10 @@ def remove_repeated_strings(docs: DataFrame, size: int = 50, texts: bool = True)
         raise ValueError("size must lie between 2 and 30000 bytes")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     buckets = 2 * X.bucket_count(text_bytes(docs))
+    fine = 4 * buckets  # stretches overlap and carry their bytes
     hits = X.gathered(docs.mapInArrow(_send_anchors(buckets, size), X.SENT), _find_anchors, buckets, "shared-anchors")
     near = docs.join(hits, "doc_id").select("doc_id", "text", "places")
-    spans = X.gathered(near.mapInArrow(_send_stretches(buckets, size), STRETCHES), _find_strings(size), buckets, "repeated-strings")
+    spans = X.gathered(near.mapInArrow(_send_stretches(fine, size), STRETCHES), _find_strings(size), buckets, "repeated-strings")
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(_remove(size, texts), RESULT)
 
 
