@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carerisk.llm.arrays import mixed, texts_of
+from carerisk.llm.arrays import CHUNK_BYTES, mixed, texts_of
 from carerisk.llm.staging import staged
 
 #: `settled` entries have their answer already and pass through unchanged.
@@ -133,11 +133,11 @@ def shared_keys(ids: np.ndarray, keys: np.ndarray, indexed: np.ndarray | None =
     return hit, spare
 
 
-def with_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def with_places(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[tuple]:
     """Pieces (ids, offsets, bytes, places of each document) of batches with doc_id, text, places."""
     for batch in batches:
         row = 0
-        for ids, offsets, data in texts_of(batch):
+        for ids, offsets, data in texts_of(batch, size):
             yield ids, offsets, data, [places_of(batch.column(2)[row + i].as_py()) for i in range(len(ids))]
             row += len(ids)
 

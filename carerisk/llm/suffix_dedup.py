@@ -28,6 +28,9 @@ RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 s
 #: Stretches sent to a bucket: lengths and bytes besides what `exchange` sends.
 STRETCHES = "bucket int, ids binary, lengths binary, places binary, bytes binary, settled boolean"
 
+#: Text processed at once; several 64-bit values belong to every byte.
+PIECE_BYTES = 500_000
+
 
 def _anchor_size(size: int) -> int:
     return max(1, size * 2 // 5)
@@ -55,7 +58,7 @@ def _stretches(offsets: np.ndarray, data: np.ndarray, size: int) -> tuple[np.nda
 def _send_anchors(buckets: int, size: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, offsets, data in A.texts_of(batch):
+            for ids, offsets, data in A.texts_of(batch, PIECE_BYTES):
                 owner, _, _, hashes, anchor, _ = _stretches(offsets, data, size)
                 if not len(owner):
                     continue
@@ -84,7 +87,7 @@ def _send_stretches(buckets: int, size: int):
     """The stretches around shared anchors; of equal ones in a piece of text the first document's."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, offsets, data, hits in X.with_places(batches):
+        for ids, offsets, data, hits in X.with_places(batches, PIECE_BYTES):
             owner, start, windows, hashes, anchor, sums = _stretches(offsets, data, size)
             shared = np.zeros(len(data) + 1, bool)
             for d, x in enumerate(hits):
@@ -143,7 +146,7 @@ def _windows(data: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray
     """(start, owner, hash) of every window within the strings data[first[i]:first[i + 1]], piece by piece."""
     out, i = [], 0
     while i < len(first) - 1:
-        j = max(i + 1, int(np.searchsorted(first, first[i] + A.CHUNK_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(first, first[i] + PIECE_BYTES, "right")) - 1)
         part = data[first[i]: first[j]]
         at, owner = A.windows_within(first[i: j + 1] - first[i], size)
         out.append((at + first[i], owner + i, A.rolling_hashes(A.prefix_sums(A.BYTE_VALUES[part]), size)[at]))
@@ -201,7 +204,7 @@ def _find_strings(size: int):
 
 def _remove(size: int, texts: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, offsets, data, spans in X.with_places(batches):
+        for ids, offsets, data, spans in X.with_places(batches, PIECE_BYTES):
             rows = []
             for d, x in enumerate(spans):
                 text = data[offsets[d]: offsets[d + 1]]
@@ -228,8 +231,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = 50, texts: bool = True)
     if not 2 <= size < 30_000:
         raise ValueError("size must lie between 2 and 30000 bytes")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    buckets = 2 * X.bucket_count(text_bytes(docs))
-    fine = 4 * buckets  # stretches overlap and carry their bytes
+    buckets = 4 * X.bucket_count(text_bytes(docs))
+    fine = 2 * buckets  # stretches overlap and carry their bytes
     hits = X.gathered(docs.mapInArrow(_send_anchors(buckets, size), X.SENT), _find_anchors, buckets, "shared-anchors")
     near = docs.join(hits, "doc_id").select("doc_id", "text", "places")
     spans = X.gathered(near.mapInArrow(_send_stretches(fine, size), STRETCHES), _find_strings(size), buckets, "repeated-strings")
