@@ -3,8 +3,8 @@
 Many universal hash minima sign each document's set of word shingles; equal bands of
 minima propose pairs; the signatures, then the full sets confirm them; links join into
 components.  Documents with equal sets are one from the start, and a band's group is first
-compared with its smallest member only.  What is then still apart within a group is
-compared pair by pair, so no link between different components is lost and no group is
+compared with its smallest member only, then with a member of its largest component.  What
+is then still apart within a group is compared pair by pair, so no link between different components is lost and no group is
 expanded into all its pairs.
 """
 
@@ -153,16 +153,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     links = confirmed(dealt.where("leader <> doc_id").select(F.col("doc_id").alias("u"), F.col("leader").alias("v")), "leader-links")
     parts = connected_components(links)
-    placed = dealt.join(parts, "doc_id", "left").select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-    sizes = placed.groupBy("key", "part").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    placed = staged(placed.join(mixed.select("key", "largest"), "key"), "parts-apart")
+
+    def still_apart(parts: DataFrame) -> DataFrame:
+        """Members of groups that lie in several components, with the group's largest one."""
+        placed = dealt.join(parts, "doc_id", "left").select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
+        sizes = placed.groupBy("key", "part").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+        return staged(placed.join(largest.select("key", "largest"), "key"), "parts-apart")
+
+    # Another member of the largest component in each group: most of those that resemble any are linked now.
+    placed = still_apart(parts)
+    second = placed.where("part = largest").groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("v"))
+    more = confirmed(placed.where("part <> largest").join(second, "key").select(F.col("doc_id").alias("u"), "v"), "second-links")
+    as_links = lambda x: x.select(F.col("doc_id").alias("u"), F.col("component_id").alias("v"))
+    parts = connected_components(as_links(parts).unionByName(more))
+
+    placed = still_apart(parts)
     apart = placed.where("part <> largest").alias("x").join(placed.alias("y"), "key").where(
         "x.part <> y.part AND (y.part = y.largest OR x.doc_id < y.doc_id)").select(
         F.greatest("x.doc_id", "y.doc_id").alias("u"), F.least("x.doc_id", "y.doc_id").alias("v"))
     more = confirmed(apart, "further-links")
 
-    joined = parts.select(F.col("doc_id").alias("u"), F.col("component_id").alias("v")).unionByName(more).unionByName(equal)
+    joined = as_links(parts).unionByName(more).unionByName(equal)
     out = signed.select("doc_id", "n_shingles").join(connected_components(joined), "doc_id", "left")
     out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return out.withColumn("kept", F.col("doc_id") == F.col("component_id"))
