@@ -52,7 +52,8 @@ def _stretches(offsets: np.ndarray, data: np.ndarray, size: int) -> tuple[np.nda
         width += step
     anchor = (least[at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64) if len(at) else at
     runs = X.run_starts(anchor, owner)
-    return owner[runs], at[runs], np.diff(np.append(runs, len(at))), hashes[anchor[runs]], anchor[runs], sums
+    # Anchors have small hashes by choice; mixed again, they spread evenly over buckets.
+    return owner[runs], at[runs], np.diff(np.append(runs, len(at))), A.mixed(hashes[anchor[runs]]), anchor[runs], sums
 
 
 def _send_anchors(buckets: int, size: int):
@@ -169,7 +170,6 @@ def _find_strings(size: int):
         if parts:
             ids, places, lengths, data, whole = (np.concatenate(x) for x in zip(*parts))
             parts.clear()
-            first = np.append(0, np.cumsum(lengths))
             later = X.later_occurrences(ids, whole)
             out.append((ids[later], places[later]))
             # One copy of each stretch is compared window by window; further ones in its document follow it.
@@ -177,8 +177,11 @@ def _find_strings(size: int):
             order = keep[np.argsort(whole[keep], kind="stable")]
             one = X.run_starts(whole[order])
             group = np.repeat(np.arange(len(one)), np.diff(np.append(one, len(order))))
-            chosen = order[one]
-            data = data[_expand(first[:-1][chosen], lengths[chosen])]
+            chosen, place = np.unique(order[one], return_inverse=True)
+            group = place[group]
+            taken = np.zeros(len(ids), bool)
+            taken[chosen] = True
+            data = data[np.repeat(taken, lengths)]
             first = np.append(0, np.cumsum(lengths[chosen]))
             at, owner, hashes = _windows(data, first, size)
             hit, _ = X.shared_keys(owner, hashes)
