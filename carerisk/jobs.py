@@ -11,16 +11,16 @@ reads whole tables and its work grows with them.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerisk.plans import analyses, dashboard, history, load, model, quality, refresh, reports
-from carerisk.session import local_path, shared_dir
+from carerisk.session import shared_dir
 from carerisk.streaming import arrivals, pages, upsert
-from carerisk.sources import api_pages, files, paged_rest, snapshots
+from carerisk.sources import api_pages, files, snapshots
 from carerisk.sources.tables import (
     API_PAGES, DASHBOARD_SELECTIONS, DATASET_REGISTRY, HOSPITAL_INFO, READMISSION_RECORDS, read_table,
     table_path,
@@ -32,42 +32,9 @@ def raw_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, HOSPITAL_INFO), read_table(spark, root, READMISSION_RECORDS)
 
 
-_PLANS: dict = {}
-
-
-def _files_version(root: str, names: tuple[str, ...]) -> tuple | None:
-    """Modification times of local table files, or None when they cannot be read cheaply."""
-    stamps = []
-    for name in names:
-        path = local_path(table_path(root, name))
-        if path is None or not os.path.exists(path):
-            return None
-        stamps.append(os.stat(path).st_mtime_ns)
-    return tuple(stamps)
-
-
-def _planned(spark: SparkSession, root: str, what: str, names: tuple[str, ...], build):
-    """Reuse a built (lazy, unexecuted) plan while the input files are unchanged.
-
-    Only the driver-side construction of the DataFrame is shared between
-    jobs; every job still executes its whole plan over the input tables.
-    """
-    version = _files_version(root, names)
-    if version is None:
-        return build()
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), what, version)
-    if key not in _PLANS:
-        _PLANS[key] = build()
-    return _PLANS[key]
-
-
 def star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(dim_hospital, fact_measure_summary, fact_readmission_detail)`` from raw tables."""
-    def build():
-        info, readm = raw_tables(spark, root)
-        return load.star_from_raw(info, readm)
-
-    return _planned(spark, root, "star", (HOSPITAL_INFO, READMISSION_RECORDS), build)
+    return load.star_from_raw(*raw_tables(spark, root))
 
 
 # --- loads ------------------------------------------------------------------
@@ -229,18 +196,14 @@ def ratio_median_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The one-row-per-facility modeling dataset (lazy plan)."""
-    def build():
-        dim, _, detail = star(spark, root)
-        return dashboard.build_modeling_dataset(dim, detail)
-
-    return _planned(spark, root, "modeling", (HOSPITAL_INFO, READMISSION_RECORDS), build)
+    dim, _, detail = star(spark, root)
+    return dashboard.build_modeling_dataset(dim, detail)
 
 
 def build_modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Export the modeling dataset as headered CSV for the dashboard and return the exported rows."""
-    path = shared_dir(spark, "exports", f"modeling_dataset_{_input_tag(root)}")
-    export_modeling_dataset(spark, root, path)
-    return dashboard.read_modeling_csv(spark, path)
+    """Export the modeling dataset as headered CSV for the dashboard and return the dataset itself."""
+    export_modeling_dataset(spark, root, shared_dir(spark, "exports", f"modeling_dataset_{_input_tag(root)}"))
+    return modeling_dataset(spark, root)
 
 
 def export_modeling_dataset(spark: SparkSession, root: str, path: str) -> str:
@@ -446,11 +409,12 @@ def train_and_evaluate_risk_model(spark: SparkSession, root: str) -> DataFrame:
     model_path = shared_dir(spark, "models", f"risk_tier_{version}")
     report_path = shared_dir(spark, "reports", f"holdout_{version}")
     split = model.stratified_holdout_split(rows).checkpoint()
-    if files.is_complete(spark, f"{model_path}/metadata"):
+    if files.exists(spark, f"{model_path}.saved"):
         fitted = model.TierModel.load(model_path)
     else:
         fitted = model.fit_risk_tier_model(model.training_rows(rows, split), model.balanced_class_weights(split))
         fitted.save(model_path)
+        files.write_text(spark, f"{model_path}.saved", version)
     report = model.classification_report(model.score(fitted, model.test_rows(rows, split)))
     report.write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)
@@ -483,24 +447,34 @@ def _input_tag(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
-def _stream_work(spark: SparkSession, name: str, root: str) -> str:
+def _stream_work(spark: SparkSession, name: str, root: str, *tables: str) -> str:
     """A job's work folder (checkpoints, state, outputs) for one input folder.
 
-    Named by the input folder, so a rerun over the same folder resumes from
-    its checkpoints instead of starting over.
+    A rerun over the same folder resumes from its checkpoints, also in a new
+    application.  When a file that was seen before has changed or gone, the
+    job starts over in a new work folder, because file streams tell files by
+    name only.
     """
-    return shared_dir(spark, "streams", f"{name}_{_input_tag(root)}")
+    base = shared_dir(spark, "streams", f"{name}_{_input_tag(root)}")
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{root.rstrip('/')}/{t}*.parquet" for t in tables]).select("path", "length", "modificationTime")
+    now = {r.path: f"{r.length} {r.modificationTime}" for r in listed.collect()}
+    known = json.loads(files.read_text(spark, f"{base}/_INPUT") or '{"run": 0, "files": {}}')
+    if any(now.get(path) != state for path, state in known["files"].items()):
+        known["run"] += 1
+    files.write_text(spark, f"{base}/_INPUT", json.dumps({"run": known["run"], "files": now}))
+    return f"{base}/{known['run']}"
 
 
 def stream_dim_hospital_upsert(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work(spark, "dim_hospital", root)
+    work = _stream_work(spark, "dim_hospital", root, HOSPITAL_INFO)
     state = f"{work}/state/hospital_info"
     upsert.stream_hospital_state(spark, root, state, work)
     return upsert.dim_from_state(upsert.read_state(spark, state))
 
 
 def stream_readmission_upsert(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work(spark, "readmission_detail", root)
+    work = _stream_work(spark, "readmission_detail", root, HOSPITAL_INFO, READMISSION_RECORDS)
     upsert.stream_hospital_state(
         spark, root, f"{work}/state/hospital_info", work,
         on_batch=lambda b, t: upsert.refresh_fact_buckets(spark, work, t, b, "hospital"))
@@ -511,7 +485,7 @@ def stream_readmission_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_risk_tiers(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work(spark, "risk_tiers", root)
+    work = _stream_work(spark, "risk_tiers", root, HOSPITAL_INFO, READMISSION_RECORDS)
     upsert.stream_hospital_state(
         spark, root, f"{work}/state/hospital_info", work,
         on_batch=lambda b, t: upsert.refresh_tier_buckets(spark, work, t, b, "hospital"))
@@ -522,7 +496,7 @@ def stream_risk_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_state_exposure(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work(spark, "state_exposure", root)
+    work = _stream_work(spark, "state_exposure", root, HOSPITAL_INFO, READMISSION_RECORDS)
     upsert.stream_hospital_state(
         spark, root, f"{work}/state/hospital_info", work,
         on_batch=lambda b, t: upsert.refresh_exposure(spark, work, t, b, "hospital"))
@@ -533,43 +507,11 @@ def stream_state_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals.stream_hourly_arrivals(spark, root, _stream_work(spark, "hourly_arrivals", root))
+    return arrivals.stream_hourly_arrivals(spark, root, _stream_work(spark, "hourly_arrivals", root, READMISSION_RECORDS))
 
 
 def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return pages.stream_page_ingest(spark, root, _stream_work(spark, "page_ingest", root))
-
-
-def paged_rest_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Scan every configured dataset through the paged reader, replaying its latest captured run.
-
-    A dataset whose pages cannot be fetched after every retry is left out;
-    the others are still read.
-    """
-    registry = read_table(spark, root, DATASET_REGISTRY)
-    captured = read_table(spark, root, API_PAGES)
-    latest = captured.groupBy("dataset_id").agg(F.max("run_stamp").alias("run_stamp"))
-    configured = (registry.filter(~F.col("dataset_id").startswith(snapshots.PLACEHOLDER_PREFIX))
-                  .join(latest, "dataset_id").select("dataset_name", "dataset_id", "page_size", "run_stamp")
-                  .collect())
-    shared_dir(spark)
-    parts = []
-    for ds in configured:
-        df = paged_rest.read_paged(spark, ds.dataset_id, transport="replay",
-                                   replay_path=table_path(root, API_PAGES), run_stamp=ds.run_stamp,
-                                   page_size=ds.page_size, partitions=2, backoff=0, pause=0)
-        try:
-            df = df.checkpoint()
-        except Exception:  # the dataset failed after every retry; the others continue
-            continue
-        parts.append(df.select(F.lit(ds.dataset_name).alias("dataset_name"), "*"))
-    if not parts:
-        return paged_rest.read_paged(spark, "", transport="replay").limit(0).select(
-            F.lit(None).cast("string").alias("dataset_name"), "*")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return pages.stream_page_ingest(spark, root, _stream_work(spark, "page_ingest", root, API_PAGES))
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -578,6 +520,6 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantine_summary(load.build_star(info, readm).quarantine)
 
 
-def selection_facility_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Every saved selection's facility rows, tagged with the selection id."""
-    return dashboard.selection_rows(modeling_dataset(spark, root), selections(spark, root))
+def facility_name_choices(spark: SparkSession, root: str, states=("TX", "CA"), ownerships=(), tiers=("High", "Medium")) -> DataFrame:
+    """The sorted facility names that the look-up offers within one selection."""
+    return dashboard.facility_name_choices(modeling_dataset(spark, root), states, ownerships, tiers)

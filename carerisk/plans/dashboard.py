@@ -98,15 +98,20 @@ def facet_options(model: DataFrame) -> DataFrame:
 
 
 def apply_facets(model: DataFrame, states=(), ownerships=(), tiers=()) -> DataFrame:
-    """Rows matching every non-empty selection list; an empty list applies no filter."""
+    """Rows matching every non-empty selection list; an empty list applies no filter, NULL matches nothing."""
     out = model
     for column, values in (("state", states), ("hospital_ownership", ownerships), ("risk_tier", tiers)):
-        values = sorted({v for v in values if v is not None})
         if values:
-            out = out.filter(F.col(column).isin(*values))
+            out = out.filter(F.col(column).isin(*sorted({v for v in values if v is not None})))
     return out
 
 
+def facility_name_choices(model: DataFrame, states=(), ownerships=(), tiers=()) -> DataFrame:
+    """The distinct facility names within one selection, sorted."""
+    names = apply_facets(model, states, ownerships, tiers).select("facility_name")
+    return names.filter(F.col("facility_name").isNotNull()).distinct().orderBy("facility_name")
+
+
 def _selection_keys(selections: DataFrame) -> DataFrame:
     """Each selection exploded into its match keys, one per combination of list entries.
 
@@ -179,17 +184,6 @@ def selection_kpis(model: DataFrame, selections: DataFrame) -> DataFrame:
         F.coalesce(F.col("states_covered"), F.lit(0)).cast("long").alias("states_covered"))
 
 
-def selection_rows(model: DataFrame, selections: DataFrame) -> DataFrame:
-    """Every saved selection's modeling rows, tagged with ``selection_id``.
-
-    Each modeling row is repeated once per facet pattern (8 in all) and the
-    selections are joined on their exploded list entries, so the work is
-    proportional to the output, with no pairing of unrelated rows.
-    """
-    matched = _match_selections(selections, _with_match_keys(model))
-    return matched.select("selection_id", *MODEL_COLUMNS)
-
-
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """Display labels of selection KPIs: thousands separators, one-decimal share or a dash."""
     pct = F.concat(F.format_number(F.col("pct_high_risk"), 1), F.lit("%"))

@@ -86,26 +86,19 @@ def snapshot_rating_changes(hospital_info: DataFrame) -> DataFrame:
 
 
 def refresh_history(spark, hospital_info: DataFrame, history_root: str) -> DataFrame:
-    """Keep a written history table current: merge snapshots newer than the last merged one.
+    """Keep a written history table equal to the history of all raw rows.
 
     The table lives in ``history_root/versions/<n>``; ``history_root/_CURRENT``
-    names the latest version and the last merged snapshot stamp.  A rerun
-    with no newer snapshots leaves the table as it is.
+    names the latest version and the row count and hash sum of the records it
+    was built from.  Any other records, also late rows of an old snapshot,
+    lead to a new version; the same ones leave the table as it is.
     """
     base = history_root.rstrip("/")
-    current = files.read_text(spark, f"{base}/_CURRENT")
-    newest = hospital_info.agg(F.max("snapshot_stamp")).first()[0]
-    if current is None:
-        version, last = 0, None
-        merged = dim_hospital_history(hospital_info)
-    else:
-        number, last = current.split(" ", 1)
-        version = int(number)
-        if newest is None or newest <= last:
-            return spark.read.parquet(f"{base}/versions/{version}")
-        existing = spark.read.parquet(f"{base}/versions/{version}")
-        merged = merge_history(existing, hospital_info.filter(F.col("snapshot_stamp") > last))
-        version += 1
-    merged.write.mode("overwrite").parquet(f"{base}/versions/{version}")
-    files.write_text(spark, f"{base}/_CURRENT", f"{version} {newest}")
+    rows, total = hospital_info.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*hospital_info.columns).cast("decimal(20,0)"))).first()
+    state = f"{rows}/{total}"
+    version, _, built_from = (files.read_text(spark, f"{base}/_CURRENT") or "-1 ").partition(" ")
+    if built_from != state:
+        version = int(version) + 1
+        dim_hospital_history(hospital_info).write.mode("overwrite").parquet(f"{base}/versions/{version}")
+        files.write_text(spark, f"{base}/_CURRENT", f"{version} {state}")
     return spark.read.parquet(f"{base}/versions/{version}")

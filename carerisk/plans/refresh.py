@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from carerisk.plans import analyses, dashboard, load
 from carerisk.plans import model as tier_model
 from carerisk.sources import files
-from carerisk.sources.files import is_complete
 
 STAR_TABLES = ("dim_hospital", "fact_measure_summary", "fact_readmission_detail")
 QUARANTINE = "quarantine"
@@ -142,8 +141,7 @@ def dashboard_refresh(spark: SparkSession, hospital_info: DataFrame, readmission
                       selections: DataFrame, root: str) -> DataFrame:
     """Export and reload the modeling dataset, train and evaluate once, and write every view.
 
-    Views: facet options, per-selection KPIs and labels, the state map, each
-    selection's facility table, facility lookups with the model's predicted
+    Views: facet options, per-selection KPIs and labels, the state map, facility lookups with the model's predicted
     tier and probabilities, and the holdout report.  Returns one row per
     view with its row count.
     """
@@ -156,12 +154,13 @@ def dashboard_refresh(spark: SparkSession, hospital_info: DataFrame, readmission
     version = tier_model.dataset_version(complete)
     model_path = f"{base}/models/risk_tier_{version}"
     split = tier_model.stratified_holdout_split(complete)
-    if is_complete(spark, f"{model_path}/metadata"):
+    if files.exists(spark, f"{model_path}.saved"):
         fitted = tier_model.TierModel.load(model_path)
     else:
         fitted = tier_model.fit_risk_tier_model(tier_model.training_rows(complete, split),
                                                 tier_model.balanced_class_weights(split))
         fitted.save(model_path)
+        files.write_text(spark, f"{model_path}.saved", version)
     lookups = dashboard.facility_lookup(m, selections)
     lookup_rows = m.join(lookups.select("facility_id").distinct(), "facility_id")
     scored = tier_model.risk_tier_probabilities(fitted, dashboard.complete_modeling_rows(lookup_rows))
@@ -170,7 +169,6 @@ def dashboard_refresh(spark: SparkSession, hospital_info: DataFrame, readmission
         "selection_kpis": dashboard.selection_kpis(m, selections),
         "selection_kpi_labels": dashboard.kpi_labels(dashboard.selection_kpis(m, selections)),
         "state_high_risk_summary": dashboard.state_high_risk_summary(m),
-        "selection_facility_tables": dashboard.selection_rows(m, selections),
         "facility_lookup": lookups,
         "lookup_probabilities": lookups.select("selection_id", "facility_id").join(scored, "facility_id"),
         "holdout_report": tier_model.classification_report(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -60,15 +59,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     for part in parts:
         path = f"{path}/{part}"
     return path
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -29,11 +29,11 @@ def parse_page_records(body: F.Column) -> F.Column:
     array.  String values are kept as they are, JSON null stays NULL, and any
     other value becomes its JSON text.
     """
-    text = F.ltrim(body)
-    as_array = F.from_json(body, RECORDS_TYPE)
-    as_envelope = F.from_json(body, ENVELOPE_TYPE)["results"]
-    return (F.when(text.startswith("["), as_array)
-            .when(text.startswith("{"), as_envelope))
+    text = F.regexp_replace(body, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    as_array = F.from_json(text, RECORDS_TYPE)
+    as_envelope = F.from_json(text, ENVELOPE_TYPE)["results"]
+    return (F.when(text.startswith("[") & text.endswith("]"), as_array)
+            .when(text.startswith("{") & text.endswith("}"), as_envelope))
 
 
 def page_attempts(pages: DataFrame) -> DataFrame:

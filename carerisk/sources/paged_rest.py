@@ -15,15 +15,8 @@ Every request is retried on any error -- HTTP 4xx included -- with waits of
 that the task fails, and with it the read of that dataset.  Between pages a
 partition pauses ``pause`` seconds.
 
-Transports:
-
-* ``http`` -- ``GET <base_url>?limit=..&offset=..``, where ``base_url`` is
-  the service's query address with ``{dataset_id}`` in place of the id;
-* ``replay`` -- answers from captured page attempts (a Parquet table of the
-  captured pages, ``replay_path``, and a ``run_stamp``): the k-th request for
-  an offset gets the k-th captured attempt, a request with no capture
-  times out, and an offset past the last captured one gets an empty page
-  (as the live service answers past the end).  It lets the scan run offline against recorded responses.
+Requests are ``GET <base_url>?limit=..&offset=..``, where ``base_url`` is the
+service's query address with ``{dataset_id}`` in place of the id.
 
 Usage::
 
@@ -79,31 +72,6 @@ class HttpTransport:
             return resp.read().decode("utf-8")
 
 
-class ReplayTransport:
-    """Answers requests from captured attempts of one run."""
-
-    def __init__(self, path: str, dataset_id: str, run_stamp: str):
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(path, columns=["dataset_id", "run_stamp", "page_offset", "attempt", "http_status",
-                                             "error", "body"],
-                              filters=[("dataset_id", "=", dataset_id), ("run_stamp", "=", run_stamp)])
-        self.captured: dict[int, list[tuple]] = {}
-        for row in sorted(table.to_pylist(), key=lambda r: (r["page_offset"], r["attempt"])):
-            self.captured.setdefault(row["page_offset"], []).append(row)
-
-    def get(self, dataset_id: str, offset: int, limit: int, attempt: int) -> str:
-        if self.captured and offset > max(self.captured):
-            return "[]"
-        tries = self.captured.get(offset, [])
-        if attempt > len(tries):
-            raise TimeoutError(f"no captured response for offset {offset}, attempt {attempt}")
-        row = tries[attempt - 1]
-        if row["http_status"] != 200:
-            raise urllib.error.HTTPError("replay", row["http_status"] or 0, row["error"] or "error", None, None)
-        return row["body"] or ""
-
-
 def fetch_page(transport, dataset_id: str, offset: int, limit: int, attempts: int, backoff: float,
                sleep=time.sleep) -> list[dict]:
     """One page's records, retrying every kind of failure with doubling waits."""
@@ -136,8 +104,6 @@ class PagedRestReader(DataSourceReader):
         return [InputPartition(i) for i in range(self.parts)]
 
     def _transport(self):
-        if self.options.get("transport", "http") == "replay":
-            return ReplayTransport(self.options["replay_path"], self.dataset_id, self.options["run_stamp"])
         return HttpTransport(self.options["base_url"],
                              float(self.options.get("timeout", TIMEOUT_SECONDS)))
 

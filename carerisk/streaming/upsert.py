@@ -100,12 +100,12 @@ def detail_quarantine_from_state(readmission_state: DataFrame, dim: DataFrame) -
 # --------------------------------------------------------------------------
 
 def raw_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the raw table files named ``<table>*.parquet`` in ``root``."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{table}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A file stream over the tables named ``<table>*.parquet`` in ``root``, single files or folders of part files."""
+    path = f"{root.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(path)
 
 
 def run_available(query_builder, checkpoint: str) -> None:

@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from carerisk.plans import analyses, dashboard, reports
+from carerisk.sources import api_pages
 
 DIM = ("facility_id string, facility_name string, state string, hospital_type string, "
        "hospital_ownership string, emergency_services boolean, hospital_overall_rating smallint")
@@ -191,3 +193,18 @@ def test_modeling_csv_round_trip_keeps_odd_values(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, model.collect()), key=repr)
     with pytest.raises(Exception):
         dashboard.read_modeling_csv(spark, str(tmp_path / "missing")).collect()
+
+
+def test_selection_of_null_only_matches_nothing(spark):
+    model = spark.createDataFrame([("None", "TX", None, "High"), ("B", None, "Gov", "Low")],
+                                  "facility_name string, state string, hospital_ownership string, risk_tier string")
+    assert dashboard.apply_facets(model, states=[None]).count() == 0
+    assert dashboard.apply_facets(model).count() == 2
+    assert [r[0] for r in dashboard.facility_name_choices(model).collect()] == ["B", "None"]
+
+
+def test_page_bodies_with_line_breaks_and_trailing_text(spark):
+    bodies = ['\n [{"a": "1"}]\r\n', '[{"a": "1"}] and more', '\t{"results": []} ', '{"results": []} x', None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = [r[0] for r in df.orderBy("i").select(api_pages.parse_page_records(F.col("body"))).collect()]
+    assert got == [[{"a": "1"}], None, [], None, None]

@@ -43,3 +43,13 @@ def test_refresh_history_merges_only_newer_snapshots(spark, small_dir, tmp_path)
     expected = as_multiset([tuple(r) for r in full.collect()])
     assert as_multiset([tuple(r) for r in merged.collect()]) == expected
     assert as_multiset([tuple(r) for r in again.collect()]) == expected
+
+
+def test_late_rows_of_an_old_snapshot_are_merged(spark, small_dir, tmp_path):
+    info = read_table(spark, small_dir, "hospital_info")
+    oldest = info.agg(F.min("snapshot_stamp")).first()[0]
+    late = (F.col("snapshot_stamp") == oldest) & (F.crc32(F.col("facility_id")) % 2 == 0)
+    history.refresh_history(spark, info.filter(~late), str(tmp_path))
+    merged = history.refresh_history(spark, info, str(tmp_path))
+    full = history.dim_hospital_history(info)
+    assert as_multiset([tuple(r) for r in merged.collect()]) == as_multiset([tuple(r) for r in full.collect()])

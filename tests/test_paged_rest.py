@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import io
 import json
 
 import pytest
 
-from carerisk.sources import api_pages, paged_rest
-
-PAGE_SCHEMA = ("page_id bigint, dataset_id string, run_stamp string, page_offset bigint, page_limit int, "
-               "attempt int, requested_at timestamp, http_status int, error string, body string")
+from carerisk.sources import paged_rest
 
 
 class FlakyTransport:
@@ -45,22 +42,14 @@ def test_serial_walk_requests(total):
     assert len(transport.calls) == {0: 1, 499: 1, 500: 2, 1001: 3}[total]
 
 
-def test_partitioned_replay_equals_unwrapped_capture(spark, tmp_path):
-    # Captured attempts made up for the test: three full pages of 2 records, a
-    # retried offset and the closing empty page.
-    t = dt.datetime(2026, 1, 1, 6, 0, 0)
-    body = lambda a, b: json.dumps([{"id": str(i), "v": None if i % 2 else "x"} for i in range(a, b)])
-    rows = [(1, "ds", "r", 0, 2, 1, t, 200, None, body(0, 2)),
-            (2, "ds", "r", 2, 2, 1, t, None, "timeout", None),
-            (3, "ds", "r", 2, 2, 2, t, 200, None, json.dumps({"count": 2, "results": json.loads(body(2, 4))})),
-            (4, "ds", "r", 4, 2, 1, t, 200, None, body(4, 6)),
-            (5, "ds", "r", 6, 2, 1, t, 200, None, "[]")]
-    pages = spark.createDataFrame(rows, PAGE_SCHEMA)
-    path = str(tmp_path / "api_pages.parquet")
-    pages.coalesce(1).write.parquet(path)
-    read = paged_rest.read_paged(spark, "ds", transport="replay", replay_path=path, run_stamp="r",
-                                 page_size=2, partitions=3, backoff=0, pause=0)
-    got = sorted((r.record_number, tuple(sorted(r.record.items()))) for r in read.collect())
-    want = sorted((r.record_number, tuple(sorted(r.record.items())))
-                  for r in api_pages.unwrap_api_pages(pages).collect())
-    assert got == want and len(got) == 6
+def test_http_requests_name_dataset_and_page(monkeypatch):
+    asked = []
+
+    def urlopen(url, timeout):
+        asked.append((url, timeout))
+        return io.BytesIO(b'[{"made": "up"}]')
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    body = paged_rest.HttpTransport("https://example.org/{dataset_id}", 30.0).get("ds", 500, 100, 1)
+    assert json.loads(body) == [{"made": "up"}]
+    assert asked == [("https://example.org/ds?limit=100&offset=500", 30.0)]

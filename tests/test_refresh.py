@@ -60,9 +60,4 @@ def test_dashboard_refresh_writes_every_view(spark, small_dir, tmp_path):
     views = {r.view: r.rows for r in refresh.dashboard_refresh(spark, info, readm, sel, str(tmp_path)).collect()}
     assert views["selection_kpis"] == sel.count()
     assert views["holdout_report"] >= 3
-    rows = spark.read.parquet(str(tmp_path / "views" / "selection_facility_tables"))
-    kpis = spark.read.parquet(str(tmp_path / "views" / "selection_kpis"))
-    shown = {r.selection_id: r.hospitals_shown for r in kpis.collect()}
-    counted = {r.selection_id: r["count"] for r in rows.groupBy("selection_id").count().collect()}
-    assert {k: v for k, v in shown.items() if v} == counted
-    assert rows.filter(F.col("facility_id").isNull()).count() == 0
+    assert "selection_facility_tables" not in views

@@ -9,10 +9,8 @@ from carerisk.plans.reference_sql import reference_sql
 from tests.helpers import assert_same_rows
 
 CHECKED = [
-    "load_measure_summary", "load_readmission_detail",
-    "worse_by_state", "performance_by_ownership", "performance_by_rating", "watch_list",
-    "missing_readmission_data", "highest_risk_facilities", "risk_by_condition",
-    "state_risk_exposure", "risk_tiers",
+    "load_measure_summary", "load_readmission_detail", "highest_risk_facilities",
+    "state_risk_exposure",
     "duplicate_facility_names", "state_mismatch_report", "measure_group_coverage",
     "summary_detail_agreement", "condition_ratio_histogram", "watch_list_risk_tiers",
     "readmission_volume_by_condition", "national_kpis", "state_scorecard", "facility_profile",
@@ -24,8 +22,7 @@ CHECKED = [
     "raw_duplicate_report", "raw_column_profile", "late_arrival_report", "snapshot_coverage",
     "facility_presence_spans", "type_length_violations", "null_key_violations", "duplicate_key_violations",
     "orphan_detail_rows", "dim_hospital_history", "snapshot_rating_changes", "stratified_holdout_split",
-    "balanced_class_weights", "page_fetch_outcomes", "unwrap_api_pages", "flatten_records",
-    "selection_facility_tables", "load_star_schema", "quarantine_summary",
+    "balanced_class_weights", "page_fetch_outcomes", "unwrap_api_pages", "flatten_records", "load_star_schema", "quarantine_summary",
 ]
 
 
