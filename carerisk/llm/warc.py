@@ -249,7 +249,11 @@ class WarcDataSource(DataSource):
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """Records of the archives in a folder; equality filters on headers are pushed down."""
+    """Records of the archives in a folder; equality filters on headers are pushed down.
+
+    Call this anew for each filter: Spark keeps the filters once pushed to a loaded source,
+    also for later queries on the same DataFrame.
+    """
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("payloads", str(payloads).lower()).load(path)
