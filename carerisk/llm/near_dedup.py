@@ -3,9 +3,9 @@
 Many universal hash minima sign each document's set of word shingles; equal bands of
 minima propose pairs; the signatures, then the full sets confirm them; links join into
 components.  Documents with equal sets are one from the start, and a band's group is first
-compared with its smallest member only, then with a member of its largest component.  What
-is then still apart within a group is compared pair by pair, so no link between different components is lost and no group is
-expanded into all its pairs.
+compared with its smallest member only.  Members that are then still apart from the group's
+largest component are compared with all others inside tasks, in blocks of bounded size that
+return confirmed links only, so no component is missed and no group is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ BANDS, ROWS = 32, 5
 #: Signatures may disagree this much more than the sets do.
 SLACK = 0.15
 
+#: Shingles in a block of documents that are compared with another block in one go.
+BLOCK = 1 << 17
+
 
 def _shingles(offsets: np.ndarray, data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first): each document's distinct shingles in order of their hashes."""
@@ -123,6 +126,64 @@ def _beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(one, "u").join(other, "v").select("u", "v", "of_u", "of_v")
 
 
+def _linked_parts(percent: int):
+    """Of each group in a bucket, a link (u, v) from every member that asks to each other part with a similar member."""
+
+    def compared(ids: np.ndarray, parts: np.ndarray, asks: np.ndarray, first: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
+        codes = np.unique(hashes, return_inverse=True)[1]
+        sizes, starts = np.diff(first), first[:-1]
+        own = np.zeros(len(codes), bool)
+        for k in np.flatnonzero(asks):
+            own[codes[first[k]: first[k + 1]]] = True
+            both = np.add.reduceat(own[codes], starts, dtype=np.int64)
+            own[codes[first[k]: first[k + 1]]] = False
+            near = np.flatnonzero((100 * both >= percent * (sizes + sizes[k] - both)) & (parts != parts[k]))
+            if len(near):
+                near = near[np.unique(parts[near], return_index=True)[1]]
+                yield np.full(len(near), ids[k]), ids[near]
+
+    def linked(table: pa.Table) -> pa.Table:
+        table = table.sort_by("meeting").combine_chunks()
+        meeting, ids, parts, asks = (table[c].to_numpy() for c in ("meeting", "doc_id", "part", "asks"))
+        sets = table["shingles"].to_pylist()
+        edges = np.append(run_starts(meeting), len(ids))
+        links = [(np.zeros(0, np.int64),) * 2]
+        for a, b in zip(edges[:-1], edges[1:]):
+            first = np.append(0, np.cumsum([len(x) // 8 for x in sets[a:b]]))
+            links += compared(ids[a:b], parts[a:b], asks[a:b], first, np.frombuffer(b"".join(sets[a:b]), np.uint64))
+        return pa.table({"u": np.concatenate([x for x, _ in links]), "v": np.concatenate([x for _, x in links])})
+
+    return linked
+
+
+def _links_between_parts(dealt: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of the same group that lie in different components.
+
+    `dealt` has the members of each group (key, doc_id, n_shingles), `parts` the components
+    so far.  A member outside its group's largest component asks all others.  Those who ask
+    and the whole group are each cut into blocks of BLOCK shingles, and every block of the
+    one meets every block of the other.
+    """
+    placed = dealt.join(parts, "doc_id", "left").select("key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("part"))
+    sizes = placed.groupBy("key", "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    groups = sizes.groupBy("key").agg(
+        F.max_by(F.struct("part", "shingles"), F.struct("n", "part")).alias("largest"), F.sum("shingles").alias("shingles"), F.count("*").alias("parts"))
+    groups = groups.where("parts > 1").selectExpr(
+        "key", "largest.part AS largest", f"int(ceil((shingles - largest.shingles) / {BLOCK})) AS n_asking", f"int(ceil(shingles / {BLOCK})) AS n_blocks")
+    placed = placed.join(groups, "key").selectExpr(
+        "key", "doc_id", "n_shingles", "part", "part <> largest AS outside", "n_asking", "n_blocks",
+        "int(pmod(xxhash64(doc_id), n_asking)) AS asking", "int(pmod(xxhash64(doc_id), n_blocks)) AS block")
+    meetings = F.expr(
+        "array_union(transform(sequence(0, n_asking - 1), x -> struct(x AS asking, block AS block)),"
+        " IF(outside, transform(sequence(0, n_blocks - 1), x -> struct(asking AS asking, x AS block)), array()))")
+    placed = placed.withColumn("at", F.explode(meetings)).selectExpr(
+        "doc_id", "n_shingles", "part", "outside AND at.asking = asking AS asks", "xxhash64(key, at.asking, at.block) AS meeting")
+    placed = staged(placed, "parts-apart")
+    buckets = 1 + (placed.agg(F.sum("n_shingles")).first()[0] or 0) // (4 * BLOCK)
+    met = placed.join(sets, "doc_id").select(F.expr(f"pmod(meeting, {buckets})").alias("bucket"), "meeting", "doc_id", "part", "asks", "shingles")
+    return staged(met.groupBy("bucket").applyInArrow(_linked_parts(percent), "u long, v long"), "further-links")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose word-shingle sets have a Jaccard similarity of `percent` or more.
 
@@ -139,9 +200,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     equal = staged(equal.where("doc_id <> first_id").select(F.col("doc_id").alias("u"), F.col("first_id").alias("v")).distinct(), "equal-sets")
 
     single = full.join(equal.select(F.col("u").alias("doc_id")), "doc_id", "left_anti")
-    dealt = single.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    dealt = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     groups = dealt.groupBy("band", "key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where("leader <> other")
-    dealt = staged(dealt.join(groups.select("band", "key", "leader"), ["band", "key"]).select(F.xxhash64("band", "key").alias("key"), "leader", "doc_id"), "band-groups")
+    dealt = staged(dealt.join(groups.select("band", "key", "leader"), ["band", "key"]).select(F.xxhash64("band", "key").alias("key"), "leader", "doc_id", "n_shingles"), "band-groups")
 
     members = dealt.select("doc_id").distinct()
     sets = staged(docs.join(members, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles binary"), "shingle-sets")
@@ -154,27 +215,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = confirmed(dealt.where("leader <> doc_id").select(F.col("doc_id").alias("u"), F.col("leader").alias("v")), "leader-links")
     parts = connected_components(links)
 
-    def still_apart(parts: DataFrame) -> DataFrame:
-        """Members of groups that lie in several components, with the group's largest one."""
-        placed = dealt.join(parts, "doc_id", "left").select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-        sizes = placed.groupBy("key", "part").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-        return staged(placed.join(largest.select("key", "largest"), "key"), "parts-apart")
-
-    # Another member of the largest component in each group: most of those that resemble any are linked now.
-    placed = still_apart(parts)
-    second = placed.where("part = largest").groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("v"))
-    more = confirmed(placed.where("part <> largest").join(second, "key").select(F.col("doc_id").alias("u"), "v"), "second-links")
-    as_links = lambda x: x.select(F.col("doc_id").alias("u"), F.col("component_id").alias("v"))
-    parts = connected_components(as_links(parts).unionByName(more))
-
-    placed = still_apart(parts)
-    apart = placed.where("part <> largest").alias("x").join(placed.alias("y"), "key").where(
-        "x.part <> y.part AND (y.part = y.largest OR x.doc_id < y.doc_id)").select(
-        F.greatest("x.doc_id", "y.doc_id").alias("u"), F.least("x.doc_id", "y.doc_id").alias("v"))
-    more = confirmed(apart, "further-links")
-
-    joined = as_links(parts).unionByName(more).unionByName(equal)
+    more = _links_between_parts(dealt, parts, sets, percent)
+    as_links = parts.select(F.col("doc_id").alias("u"), F.col("component_id").alias("v"))
+    joined = as_links.unionByName(more).unionByName(equal)
     out = signed.select("doc_id", "n_shingles").join(connected_components(joined), "doc_id", "left")
     out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return out.withColumn("kept", F.col("doc_id") == F.col("component_id"))
