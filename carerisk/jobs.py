@@ -455,7 +455,7 @@ def _stream_work(spark: SparkSession, name: str, root: str, *tables: str) -> str
     job starts over in a new work folder, because file streams tell files by
     name only.
     """
-    base = shared_dir(spark, "streams", f"{name}_{_input_tag(root)}")
+    base = shared_dir(spark, "stream-tables", f"{name}_{_input_tag(root)}")
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
         [f"{root.rstrip('/')}/{t}*.parquet" for t in tables]).select("path", "length", "modificationTime")
     now = {r.path: f"{r.length} {r.modificationTime}" for r in listed.collect()}
@@ -468,19 +468,20 @@ def _stream_work(spark: SparkSession, name: str, root: str, *tables: str) -> str
 
 def stream_dim_hospital_upsert(spark: SparkSession, root: str) -> DataFrame:
     work = _stream_work(spark, "dim_hospital", root, HOSPITAL_INFO)
-    state = f"{work}/state/hospital_info"
-    upsert.stream_hospital_state(spark, root, state, work)
-    return upsert.dim_from_state(upsert.read_state(spark, state))
+    upsert.stream_hospital_state(
+        spark, root, f"{work}/state/hospital_info", work,
+        on_batch=lambda _, touched: upsert.refresh_dim_buckets(spark, work, touched))
+    return upsert.read_dim(spark, work)
 
 
 def stream_readmission_upsert(spark: SparkSession, root: str) -> DataFrame:
     work = _stream_work(spark, "readmission_detail", root, HOSPITAL_INFO, READMISSION_RECORDS)
     upsert.stream_hospital_state(
         spark, root, f"{work}/state/hospital_info", work,
-        on_batch=lambda b, t: upsert.refresh_fact_buckets(spark, work, t, b, "hospital"))
+        on_batch=lambda _, touched: upsert.refresh_fact_buckets(spark, work, touched))
     upsert.stream_readmission_state(
         spark, root, f"{work}/state/readmission_records", work,
-        on_batch=lambda b, t: upsert.refresh_fact_buckets(spark, work, t, b, "readmission"))
+        on_batch=lambda _, touched: upsert.refresh_fact_buckets(spark, work, touched))
     return upsert.read_fact(spark, work)
 
 
@@ -488,10 +489,10 @@ def stream_risk_tiers(spark: SparkSession, root: str) -> DataFrame:
     work = _stream_work(spark, "risk_tiers", root, HOSPITAL_INFO, READMISSION_RECORDS)
     upsert.stream_hospital_state(
         spark, root, f"{work}/state/hospital_info", work,
-        on_batch=lambda b, t: upsert.refresh_tier_buckets(spark, work, t, b, "hospital"))
+        on_batch=lambda _, touched: upsert.refresh_tier_buckets(spark, work, touched))
     upsert.stream_readmission_state(
         spark, root, f"{work}/state/readmission_records", work,
-        on_batch=lambda b, t: upsert.refresh_tier_buckets(spark, work, t, b, "readmission"))
+        on_batch=lambda _, touched: upsert.refresh_tier_buckets(spark, work, touched))
     return upsert.read_tiers(spark, work)
 
 
@@ -499,11 +500,11 @@ def stream_state_exposure(spark: SparkSession, root: str) -> DataFrame:
     work = _stream_work(spark, "state_exposure", root, HOSPITAL_INFO, READMISSION_RECORDS)
     upsert.stream_hospital_state(
         spark, root, f"{work}/state/hospital_info", work,
-        on_batch=lambda b, t: upsert.refresh_exposure(spark, work, t, b, "hospital"))
+        on_batch=lambda _, touched: upsert.refresh_exposure(spark, work, touched))
     upsert.stream_readmission_state(
         spark, root, f"{work}/state/readmission_records", work,
-        on_batch=lambda b, t: upsert.refresh_exposure(spark, work, t, b, "readmission"))
-    return spark.read.parquet(f"{work}/state_exposure")
+        on_batch=lambda _, touched: upsert.refresh_exposure(spark, work, touched))
+    return upsert.read_exposure(spark, work)
 
 
 def stream_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Emit dataset runs from a stream of captured page attempts once their page walk completes.
 
-Each micro-batch's attempts are stored under a folder of their batch id
-(overwritten if the batch is re-run, so restarts never duplicate them).
-For the runs the batch touched, the page walk is re-evaluated over all
-their attempts so far; the records of every complete touched run are
-written to the record store as one partition per run, replacing that
-partition whole.  A run is therefore emitted whole or not at all, and the
-store after the last batch equals the batch unwrapping of all attempts.
+Attempts and records are kept in buckets of whole runs.  A micro-batch adds its
+attempts to the buckets it touches and walks the pages of the runs there anew;
+the records of complete runs replace the bucket's records.  A run is therefore
+emitted whole or not at all, one that a later attempt makes incomplete goes
+again, and the store after the last batch equals the batch unwrapping of all attempts.
 """
 
 from __future__ import annotations
@@ -15,31 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerisk.sources.api_pages import RUN_KEY, unwrap_api_pages
-from carerisk.streaming.upsert import raw_stream, read_state, run_available
+from carerisk.streaming.upsert import BUCKET, bucket_of, raw_stream, read_state, replace_buckets, run_available
 
 
 def stream_page_ingest(spark: SparkSession, root: str, work: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     base = work.rstrip("/")
-    attempts_path = f"{base}/attempts"
-    store = f"{base}/records"
+    attempts, store = f"{base}/attempts", f"{base}/records"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{attempts_path}/batch_id={batch_id}")
-        touched = batch.select(*RUN_KEY).distinct()
-        every = spark.read.parquet(attempts_path).drop("batch_id").dropDuplicates(["page_id"])
-        runs = every.join(touched, list(RUN_KEY), "left_semi")
-        records = unwrap_api_pages(runs)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            records.write.mode("overwrite").partitionBy(*RUN_KEY).parquet(store)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        batch = batch.withColumn(BUCKET, bucket_of(*RUN_KEY))
+        touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        earlier = read_state(spark, attempts)
+        if earlier is not None:
+            batch = earlier.filter(F.col(BUCKET).isin(touched)).unionByName(batch)
+        replace_buckets(spark, batch.dropDuplicates(["page_id"]), attempts, touched)
+        runs = read_state(spark, attempts).filter(F.col(BUCKET).isin(touched))
+        records = unwrap_api_pages(runs).withColumn(BUCKET, bucket_of(*RUN_KEY))
+        marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+        replace_buckets(spark, records.unionByName(marker, allowMissingColumns=True), store, touched)
 
     run_available(raw_stream(spark, root, "api_pages", max_files_per_trigger).writeStream.foreachBatch(apply),
                   f"{base}/checkpoints/api_pages")
     stored = read_state(spark, store)
     if stored is None:
         return unwrap_api_pages(spark.read.parquet(f"{root.rstrip('/')}/api_pages*.parquet").limit(0))
-    return stored.select(*RUN_KEY, "page_offset", "record_index", "record_number", "record")
+    return stored.filter(F.col("record_index").isNotNull()).drop(BUCKET)

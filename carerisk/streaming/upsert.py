@@ -10,15 +10,17 @@ snapshot changes nothing, and re-running a batch after a failure never applies
 it twice.  The star tables are derived from the state exactly as the batch
 load derives them from the raw tables.
 
-The state is a Parquet table partitioned by a hash bucket of the facility
-id.  A batch reads only the buckets it touches and overwrites only those
-(dynamic partition overwrite), so the work per batch follows the batch,
-not the table.  Streaming progress is checkpointed by Structured Streaming
-under the shared folder.
+State and results are Parquet tables partitioned by a hash bucket of the
+facility id.  A batch reads and rewrites only the buckets it touches, so the
+work per batch follows the batch, not the table.  New versions of buckets go to
+a folder of their own, and a small file that names each bucket's version is
+replaced last: a stop at any point leaves the table of the last whole batch.
+Streaming progress is checkpointed by Structured Streaming under the shared folder.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,37 +33,37 @@ from carerisk.sources import files
 
 BUCKETS = 64  # hash buckets of the facility id in every state table
 BUCKET = "_bucket"
+VERSION = "_version"
 
 
-def bucket_of(key: str = "facility_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.coalesce(F.col(key), F.lit(""))), F.lit(BUCKETS)).cast("int")
+def bucket_of(*keys: str) -> F.Column:
+    """The bucket of the named columns, by default of the facility id."""
+    return F.pmod(F.xxhash64(*[F.coalesce(F.col(key), F.lit("")) for key in keys or ("facility_id",)]), F.lit(BUCKETS)).cast("int")
+
+
+def _versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The current version of every bucket that the table has."""
+    return json.loads(files.read_text(spark, f"{path}/_CURRENT") or "{}")
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The state table, or None before the first batch."""
-    if not files.exists(spark, path):
+    """The current buckets of a table, or None before the first batch."""
+    current = _versions(spark, path)
+    if not current:
         return None
-    return spark.read.parquet(path)
-
+    folders = [f"{path}/{VERSION}={version}/{BUCKET}={bucket}" for bucket, version in current.items()]
+    return spark.read.option("basePath", path).parquet(*folders).drop(VERSION)
 
-def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> None:
-    """Replace the buckets present in ``df`` (others untouched).
 
-    ``df`` is first written to a scratch folder, because a job must not
-    overwrite a table it is reading.
-    """
-    df.write.mode("overwrite").parquet(scratch)
-    staged = spark.read.parquet(scratch)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def replace_buckets(spark: SparkSession, df: DataFrame, path: str, touched: list[int]) -> None:
+    """Write new versions of the touched buckets, each of which has a row, then make them the current ones."""
+    version = uuid.uuid4().hex
+    df.write.partitionBy(BUCKET).parquet(f"{path}/{VERSION}={version}")
+    current = _versions(spark, path) | {str(bucket): version for bucket in touched}
+    files.write_text(spark, f"{path}/_CURRENT", json.dumps(current))
 
 
-def merge_snapshot_rows(spark: SparkSession, cleaned_batch: DataFrame, state_path: str, scratch_root: str,
-                        batch_id: int) -> list[int]:
+def merge_snapshot_rows(spark: SparkSession, cleaned_batch: DataFrame, state_path: str) -> list[int]:
     """Merge cleaned rows (arrival time dropped) into the snapshot state; return touched buckets."""
     batch = cleaned_batch.withColumn(BUCKET, bucket_of())
     touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
@@ -72,7 +74,7 @@ def merge_snapshot_rows(spark: SparkSession, cleaned_batch: DataFrame, state_pat
     if state is not None:
         rows = state.filter(F.col(BUCKET).isin(touched)).unionByName(batch)
     merged = latest_snapshot_rows(rows, "facility_id", count_col=None)
-    _overwrite_buckets(spark, merged, state_path, f"{scratch_root}/merge_{batch_id}_{uuid.uuid4().hex}")
+    replace_buckets(spark, merged, state_path, touched)
     return touched
 
 
@@ -121,7 +123,7 @@ def stream_hospital_state(spark: SparkSession, root: str, state_path: str, work:
     """Merge the facility record stream into the facility snapshot state."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         cleaned = load.clean_hospital_info(batch).drop("received_at")
-        touched = merge_snapshot_rows(spark, cleaned, state_path, f"{work}/scratch", batch_id)
+        touched = merge_snapshot_rows(spark, cleaned, state_path)
         if on_batch:
             on_batch(batch_id, touched)
 
@@ -134,7 +136,7 @@ def stream_readmission_state(spark: SparkSession, root: str, state_path: str, wo
     """Merge the readmission record stream into the readmission snapshot state."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         cleaned = load.clean_readmission_records(batch).drop("received_at")
-        touched = merge_snapshot_rows(spark, cleaned, state_path, f"{work}/scratch", batch_id)
+        touched = merge_snapshot_rows(spark, cleaned, state_path)
         if on_batch:
             on_batch(batch_id, touched)
 
@@ -142,7 +144,7 @@ def stream_readmission_state(spark: SparkSession, root: str, state_path: str, wo
     run_available(stream.writeStream.foreachBatch(apply), f"{work}/checkpoints/readmission_records")
 
 
-def refresh_tier_buckets(spark: SparkSession, work: str, touched: list[int], batch_id: int, tag: str) -> None:
+def refresh_tier_buckets(spark: SparkSession, work: str, touched: list[int]) -> None:
     """Recompute the tier table for the touched facility buckets from both states."""
     hospitals = read_state(spark, f"{work}/state/hospital_info")
     readm = read_state(spark, f"{work}/state/readmission_records")
@@ -153,13 +155,27 @@ def refresh_tier_buckets(spark: SparkSession, work: str, touched: list[int], bat
     dim = dim_from_state(hospitals)
     detail = detail_from_state(readm, dim)
     tiers = analyses.risk_tiers_unordered(dim, detail).withColumn(BUCKET, bucket_of())
-    # buckets that lost every tiered facility still need an (empty) overwrite
+    # buckets that lost every tiered facility still need a row
     marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
     tiers_all = tiers.unionByName(marker, allowMissingColumns=True)
-    _overwrite_buckets(spark, tiers_all, f"{work}/tiers", f"{work}/scratch/tiers_{tag}_{batch_id}_{uuid.uuid4().hex}")
+    replace_buckets(spark, tiers_all, f"{work}/tiers", touched)
+
+
+def refresh_dim_buckets(spark: SparkSession, work: str, touched: list[int]) -> None:
+    """Recompute the facility dimension for the touched facility buckets."""
+    if not touched:
+        return
+    hospitals = read_state(spark, f"{work}/state/hospital_info").filter(F.col(BUCKET).isin(touched))
+    marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+    dim = dim_from_state(hospitals).withColumn(BUCKET, bucket_of())
+    replace_buckets(spark, dim.unionByName(marker, allowMissingColumns=True), f"{work}/dim", touched)
+
 
+def read_dim(spark: SparkSession, work: str) -> DataFrame:
+    return read_state(spark, f"{work}/dim").filter(F.col("facility_id").isNotNull()).drop(BUCKET)
 
-def refresh_fact_buckets(spark: SparkSession, work: str, touched: list[int], batch_id: int, tag: str) -> None:
+
+def refresh_fact_buckets(spark: SparkSession, work: str, touched: list[int]) -> None:
     """Recompute the readmission fact and its quarantine for the touched facility buckets."""
     hospitals = read_state(spark, f"{work}/state/hospital_info")
     readm = read_state(spark, f"{work}/state/readmission_records")
@@ -169,24 +185,22 @@ def refresh_fact_buckets(spark: SparkSession, work: str, touched: list[int], bat
     readm = readm.filter(F.col(BUCKET).isin(touched))
     marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
     fact = detail_from_state(readm, dim).withColumn(BUCKET, bucket_of())
-    _overwrite_buckets(spark, fact.unionByName(marker, allowMissingColumns=True), f"{work}/fact",
-                       f"{work}/scratch/fact_{tag}_{batch_id}_{uuid.uuid4().hex}")
+    replace_buckets(spark, fact.unionByName(marker, allowMissingColumns=True), f"{work}/fact", touched)
     rejected = detail_quarantine_from_state(readm, dim).withColumn(BUCKET, bucket_of())
-    _overwrite_buckets(spark, rejected.unionByName(marker, allowMissingColumns=True), f"{work}/quarantine",
-                       f"{work}/scratch/quarantine_{tag}_{batch_id}_{uuid.uuid4().hex}")
+    replace_buckets(spark, rejected.unionByName(marker, allowMissingColumns=True), f"{work}/quarantine", touched)
 
 
 def read_fact(spark: SparkSession, work: str) -> DataFrame:
-    fact = spark.read.parquet(f"{work}/fact")
+    fact = read_state(spark, f"{work}/fact")
     return fact.filter(F.col("facility_id").isNotNull() | F.col("measure_name").isNotNull()).drop(BUCKET)
 
 
 def read_tiers(spark: SparkSession, work: str) -> DataFrame:
-    tiers = spark.read.parquet(f"{work}/tiers")
+    tiers = read_state(spark, f"{work}/tiers")
     return tiers.filter(F.col("facility_id").isNotNull()).drop(BUCKET)
 
 
-def refresh_exposure(spark: SparkSession, work: str, touched: list[int], batch_id: int, tag: str) -> None:
+def refresh_exposure(spark: SparkSession, work: str, touched: list[int]) -> None:
     """Update per-facility state exposure for touched buckets, then the per-state table."""
     hospitals = read_state(spark, f"{work}/state/hospital_info")
     readm = read_state(spark, f"{work}/state/readmission_records")
@@ -199,14 +213,16 @@ def refresh_exposure(spark: SparkSession, work: str, touched: list[int], batch_i
                     .agg(F.max(F.col("excess_readmission_ratio") > analyses.OVER_EXPECTED).alias("at_risk"))
                     .withColumn(BUCKET, bucket_of()))
     marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-    _overwrite_buckets(spark, per_facility.unionByName(marker, allowMissingColumns=True),
-                       f"{work}/exposure_facilities", f"{work}/scratch/exp_{tag}_{batch_id}_{uuid.uuid4().hex}")
-    facilities = spark.read.parquet(f"{work}/exposure_facilities").filter(F.col("facility_id").isNotNull())
+    replace_buckets(spark, per_facility.unionByName(marker, allowMissingColumns=True), f"{work}/exposure_facilities", touched)
+    facilities = read_state(spark, f"{work}/exposure_facilities").filter(F.col("facility_id").isNotNull())
     states = facilities.groupBy("state").agg(
         F.count(F.lit(1)).alias("hospitals_reporting"), F.count_if("at_risk").alias("hospitals_at_risk"))
     out = states.select("state", "hospitals_reporting", "hospitals_at_risk",
                         round_ratio(F.lit(100) * F.col("hospitals_at_risk"), F.col("hospitals_reporting"), 1)
                         .alias("pct_hospitals_at_risk"))
-    out.write.mode("overwrite").parquet(f"{work}/scratch/states_{tag}_{batch_id}")
-    spark.read.parquet(f"{work}/scratch/states_{tag}_{batch_id}").write.mode("overwrite").parquet(
-        f"{work}/state_exposure")
+    marker = spark.createDataFrame([(0,)], f"{BUCKET} int")
+    replace_buckets(spark, out.withColumn(BUCKET, F.lit(0)).unionByName(marker, allowMissingColumns=True), f"{work}/state_exposure", [0])
+
+
+def read_exposure(spark: SparkSession, work: str) -> DataFrame:
+    return read_state(spark, f"{work}/state_exposure").filter(F.col("hospitals_reporting").isNotNull()).drop(BUCKET)

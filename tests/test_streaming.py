@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ def test_upserts_over_many_batches_with_a_restart(spark, small_dir, tmp_path):
     feed.mkdir()
     info_files = _split_into_files(info, str(staging), "hospital_info", "received_at", 5)
     readm_files = _split_into_files(readm, str(staging), "readmission_records", "received_at", 5)
-    tier_hook = {"h": lambda b, t: upsert.refresh_tier_buckets(spark, work, t, b, "h"),
-                 "r": lambda b, t: upsert.refresh_tier_buckets(spark, work, t, b, "r")}
+    tier_hook = {"h": lambda b, t: upsert.refresh_tier_buckets(spark, work, t),
+                 "r": lambda b, t: upsert.refresh_tier_buckets(spark, work, t)}
     # first run sees two slices of each table, one file per batch
     _publish(spark, info_files, str(feed), "hospital_info", 2)
     _publish(spark, readm_files, str(feed), "readmission_records", 2)
@@ -82,6 +83,40 @@ def test_older_snapshot_arriving_late_changes_nothing(spark, small_dir, tmp_path
     assert _rows(dim_stream) == _rows(load.load_dim_hospital(info).drop("loaded_at"))
 
 
+def test_a_stop_before_new_versions_count_loses_nothing(spark, small_dir, tmp_path, monkeypatch):
+    work = str(tmp_path / "work")
+    state = f"{work}/state/hospital_info"
+    info = read_table(spark, small_dir, "hospital_info")
+    cleaned = load.clean_hospital_info(info).drop("received_at")
+    half = F.pmod(F.hash("facility_id"), F.lit(2)) == 0
+    upsert.merge_snapshot_rows(spark, cleaned.filter(half), state)
+    before = _rows(upsert.read_state(spark, state))
+    with monkeypatch.context() as patch:
+        def stop(*_):
+            raise OSError("stopped")
+        patch.setattr(upsert.files, "write_text", stop)
+        with pytest.raises(OSError, match="stopped"):
+            upsert.merge_snapshot_rows(spark, cleaned.filter(~half), state)
+    assert _rows(upsert.read_state(spark, state)) == before
+    touched = upsert.merge_snapshot_rows(spark, cleaned, state)
+    upsert.refresh_dim_buckets(spark, work, touched)
+    assert _rows(upsert.read_dim(spark, work)) == _rows(load.load_dim_hospital(info).drop("loaded_at"))
+
+
+def test_state_exposure_matches_batch(spark, small_dir, tmp_path):
+    work = str(tmp_path / "work")
+    refresh = lambda _, touched: upsert.refresh_exposure(spark, work, touched)
+    upsert.stream_hospital_state(spark, small_dir, f"{work}/state/hospital_info", work, on_batch=refresh)
+    upsert.stream_readmission_state(spark, small_dir, f"{work}/state/readmission_records", work, on_batch=refresh)
+    dim, _, detail = load.star_from_raw(*(read_table(spark, small_dir, t) for t in ("hospital_info", "readmission_records")))
+    facilities = {}
+    for r in detail.join(dim.select("facility_id"), "facility_id").filter("excess_readmission_ratio IS NOT NULL").collect():
+        seen = facilities.setdefault(r.state, {})
+        seen[r.facility_id] = seen.get(r.facility_id, False) or r.excess_readmission_ratio > 1
+    got = {r.state: (r.hospitals_reporting, r.hospitals_at_risk) for r in upsert.read_exposure(spark, work).collect()}
+    assert got == {state: (len(x), sum(x.values())) for state, x in facilities.items()}
+
+
 def test_hourly_arrivals_and_page_ingest_match_batch(spark, small_dir, tmp_path):
     out = arrivals.stream_hourly_arrivals(spark, small_dir, str(tmp_path / "arr"))
     batch = arrivals.hourly_arrivals(read_table(spark, small_dir, "readmission_records"))
@@ -102,3 +137,17 @@ def test_page_ingest_over_many_batches_with_a_restart(spark, mid_dir, tmp_path):
     _publish(spark, slices, str(feed), "api_pages", 4)
     emitted = pages.stream_page_ingest(spark, str(feed), work, max_files_per_trigger=1)
     assert _rows(emitted) == _rows(api_pages.unwrap_api_pages(attempts))
+
+
+def test_a_run_that_a_later_attempt_makes_incomplete_goes_again(spark, tmp_path):
+    """Made-up pages: a short first page ends the run, then a second attempt fills it and no next page follows."""
+    schema = ("page_id long, dataset_id string, run_stamp string, page_offset int, page_limit int, attempt int,"
+              " requested_at timestamp, http_status int, body string")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    counts = []
+    for attempt, body in enumerate(['[{"a": "1"}]', '[{"a": "1"}, {"a": "2"}]'], start=1):
+        rows = [(attempt, "d", "r", 0, 2, attempt, None, 200, body)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed}/api_pages_{attempt}.parquet")
+        counts.append(pages.stream_page_ingest(spark, str(feed), str(tmp_path / "work")).count())
+    assert counts == [1, 0]
