@@ -107,6 +107,27 @@ def test_near_duplicates(docs, none, size):
     assert near_dedup.near_duplicate_groups(none).count() == 0
 
 
+def test_near_copies_around_the_threshold(spark, monkeypatch):
+    """Copies of a made-up passage with one to seven changed words: many lie just under or over the threshold."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 500)
+    pick = random.Random(9)
+    texts = []
+    for i in range(70):
+        w = PASSAGE.split()
+        for k in pick.sample(range(len(w)), 1 + i % 7):
+            w[k] = f"x{pick.randrange(9)}"
+        texts.append(" ".join(w))
+    sets = [{(a, b) for a, b in itertools.pairwise(t.split())} for t in texts]
+    part = list(range(len(sets)))
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and part[i] != part[j]:
+            low, high = sorted((part[i], part[j]))
+            part = [low if x == high else x for x in part]
+    assert 1 < len(set(part)) < len(part)
+    got = by_id(near_dedup.near_duplicate_groups(spark.createDataFrame([(t, i, "", 0) for i, t in enumerate(texts)], SCHEMA), 2))
+    assert [got[i].component_id for i in range(len(part))] == part
+
+
 def test_quality_figures(docs, none):
     got = by_id(quality_rules.quality_verdicts(docs))
     for i, t in enumerate(TEXTS):
