@@ -28,18 +28,22 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.where("u <> v").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one smaller partner, which has none itself."""
+    down = links.select(F.col("u").alias("node"), F.lit(1).alias("up"))
+    top = links.select(F.col("v").alias("node"), F.lit(0).alias("up")).distinct()
+    ends = down.unionByName(top).groupBy("node").agg(F.count("*").alias("n"), F.max("up").alias("up"))
+    return ends.where("up = 1 AND n > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(doc_id, component_id) of all nodes but the smallest of each component, by alternating stars.
 
     `links` has the columns u and v (long); a link of a node with itself counts for nothing.
-    The alternation ends when no link changes, with every node linked to the smallest node
-    that it can reach.
+    Both steps keep nodes connected, so the alternation ends as soon as the links are
+    separate stars, with every node linked to the smallest node that it can reach.
     """
-    links = staged(links.where("u <> v").distinct(), "links")
-    state = None
-    while True:
+    links = staged(links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
+    while not _are_stars(links):
         links = staged(_small_star(_large_star(links)), "stars")
-        now = links.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long")), F.sum("v")).first()
-        if now == state:
-            return links.select(F.col("u").alias("doc_id"), F.col("v").alias("component_id"))
-        state = now
+    return links.select(F.col("u").alias("doc_id"), F.col("v").alias("component_id"))

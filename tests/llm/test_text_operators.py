@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 
 from carerisk.llm import (
-    decontamination, license_scan, mixing, near_dedup, personal_data, quality_rules, sharding, substring_dedup,
+    components, decontamination, license_scan, mixing, near_dedup, personal_data, quality_rules, sharding, substring_dedup,
     suffix_dedup, warc,
 )
 
@@ -107,6 +107,15 @@ def test_near_duplicates(docs, none, size):
     assert near_dedup.near_duplicate_groups(none).count() == 0
 
 
+def test_connected_components(spark):
+    """A long chain in mixed order, a ring, a star, repeated links and a link of a node with itself."""
+    chain = random.Random(3).sample(range(100, 160), 60)
+    links = [*itertools.pairwise(chain), (1, 2), (2, 3), (3, 1), (3, 1), (9, 7), (9, 8), (9, 9), (5, 5)]
+    got = components.connected_components(spark.createDataFrame(links, "u long, v long"))
+    assert sorted(map(tuple, got.collect())) == [(2, 1), (3, 1), (8, 7), (9, 7)] + [(i, 100) for i in range(101, 160)]
+    assert components.connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
+
+
 def test_near_copies_around_the_threshold(spark, monkeypatch):
     """Copies of a made-up passage with one to seven changed words: many lie just under or over the threshold."""
     monkeypatch.setattr(near_dedup, "BLOCK", 500)
