@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carerisk.session import shared_dir
+
 RECORDS_TYPE = "array<map<string,string>>"
 ENVELOPE_TYPE = "struct<results:array<map<string,string>>>"
 RUN_KEY = ("dataset_id", "run_stamp")
@@ -36,77 +38,74 @@ def parse_page_records(body: F.Column) -> F.Column:
             .when(text.startswith("{") & text.endswith("}"), as_envelope))
 
 
-def page_attempts(pages: DataFrame) -> DataFrame:
-    """Attempts with their parsed records and a success flag."""
-    records = parse_page_records(F.col("body"))
-    return pages.select(
-        *RUN_KEY, "page_offset", "page_limit", "attempt", "requested_at", "http_status",
-        F.when(F.col("http_status") == 200, records).alias("records"),
-    ).withColumn("succeeded", F.col("records").isNotNull())
-
+def page_counts(pages: DataFrame) -> DataFrame:
+    """One narrow row per run and page offset: attempts, times, and the chosen attempt.
 
-def chosen_pages(attempts: DataFrame) -> DataFrame:
-    """Per run and offset, the highest succeeding attempt and its record count."""
-    ok = attempts.filter(F.col("succeeded"))
-    return ok.groupBy(*RUN_KEY, "page_offset").agg(
-        F.max("attempt").alias("attempt"),
-        F.max_by(F.size("records"), "attempt").alias("records_on_page"),
-        F.max_by("page_limit", "attempt").alias("page_limit"))
+    The highest succeeding attempt is chosen; ``chosen`` holds its number and its
+    record count, NULL when none succeeded.  The rows are stored in the shared
+    folder, so every later decision on the run costs no parsing of bodies.
+    """
+    count = F.when(F.col("http_status") == 200, F.array_size(parse_page_records(F.col("body"))))
+    attempts = pages.select(*RUN_KEY, "page_offset", "page_limit", "attempt", "requested_at", "http_status",
+                            count.alias("records"))
+    shared_dir(pages.sparkSession)
+    return attempts.groupBy(*RUN_KEY, "page_offset").agg(
+        F.min("page_limit").alias("page_limit"), F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.coalesce(F.col("http_status") != 200, F.lit(True))).alias("failed_attempts"),
+        F.min("requested_at").alias("first_request_at"), F.max("requested_at").alias("last_request_at"),
+        F.max(F.when(F.col("records").isNotNull(), F.struct("attempt", "records"))).alias("chosen"),
+    ).checkpoint()
 
 
-def run_outcomes(attempts: DataFrame) -> DataFrame:
-    """Per run: the page limit, the walk's last offset and whether the walk completed.
+def run_outcomes(counts: DataFrame) -> DataFrame:
+    """Per run of ``page_counts``: page limit, last offset of the walk, its records, and whether it completed.
 
     With L the run's page limit, the walk ends at the smallest offset that is
     a multiple of L and holds fewer than L records; it is complete when every
     multiple of L below that offset has a successful, full page.
     """
-    limits = attempts.groupBy(*RUN_KEY).agg(F.min("page_limit").alias("limit"))
-    pages = chosen_pages(attempts).drop("page_limit").join(limits, list(RUN_KEY))
-    on_walk = pages.filter(F.col("page_offset") % F.col("limit") == 0)
-    ends = on_walk.filter(F.col("records_on_page") < F.col("limit")).groupBy(*RUN_KEY).agg(
+    limits = counts.groupBy(*RUN_KEY).agg(F.min("page_limit").alias("limit"))
+    on_walk = counts.join(limits, list(RUN_KEY)).filter(
+        F.col("chosen").isNotNull() & (F.col("page_offset") % F.col("limit") == 0))
+    ends = on_walk.filter(F.col("chosen.records") < F.col("limit")).groupBy(*RUN_KEY).agg(
         F.min("page_offset").alias("end_offset"))
-    full = on_walk.join(ends, list(RUN_KEY)).filter(
-        (F.col("page_offset") < F.col("end_offset")) & (F.col("records_on_page") >= F.col("limit")))
-    full_counts = full.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("full_pages"))
-    out = limits.join(ends, list(RUN_KEY), "left").join(full_counts, list(RUN_KEY), "left")
-    complete = (F.col("end_offset").isNotNull()
-                & (F.coalesce("full_pages", F.lit(0)) * F.col("limit") == F.col("end_offset")))
-    return out.select(*RUN_KEY, "limit", "end_offset", complete.alias("complete"))
-
-
-def unwrap_api_pages(pages: DataFrame) -> DataFrame:
-    """One row per record of every completed run, with its place in the run."""
-    attempts = page_attempts(pages)
-    outcomes = run_outcomes(attempts).filter(F.col("complete"))
-    chosen = chosen_pages(attempts).join(outcomes, list(RUN_KEY))
-    chosen = chosen.filter((F.col("page_offset") <= F.col("end_offset"))
-                           & (F.col("page_offset") % F.col("limit") == 0))
-    with_records = attempts.join(chosen.select(*RUN_KEY, "page_offset", "attempt"),
-                                 [*RUN_KEY, "page_offset", "attempt"])
-    exploded = with_records.select(*RUN_KEY, "page_offset", F.posexplode("records").alias("record_index", "record"))
+    walked = on_walk.join(ends, list(RUN_KEY)).filter(F.col("page_offset") <= F.col("end_offset"))
+    totals = walked.groupBy(*RUN_KEY).agg(
+        F.first("end_offset").alias("end_offset"), F.count(F.lit(1)).alias("_pages"),
+        F.sum("chosen.records").alias("records"))
+    complete = F.coalesce((F.col("_pages") - 1) * F.col("limit") == F.col("end_offset"), F.lit(False))
+    return limits.join(totals, list(RUN_KEY), "left").select(
+        *RUN_KEY, "limit", "end_offset", complete.alias("complete"),
+        F.when(complete, F.col("records")).otherwise(F.lit(0)).cast("long").alias("records"))
+
+
+def unwrap_api_pages(pages: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """One row per record of every completed run, with its place in the run.
+
+    ``counts`` are the pages' ``page_counts``, when the caller has them already.
+    """
+    counts = counts if counts is not None else page_counts(pages)
+    walked = counts.join(run_outcomes(counts).filter(F.col("complete")), list(RUN_KEY)).filter(
+        (F.col("page_offset") <= F.col("end_offset")) & (F.col("page_offset") % F.col("limit") == 0))
+    chosen = walked.select(*RUN_KEY, "page_offset", "chosen.attempt")
+    bodies = pages.filter(F.col("http_status") == 200).select(*RUN_KEY, "page_offset", "attempt", "body")
+    bodies = bodies.join(chosen, [*RUN_KEY, "page_offset", "attempt"])
+    exploded = bodies.select(*RUN_KEY, "page_offset",
+                             F.posexplode(parse_page_records(F.col("body"))).alias("record_index", "record"))
     return exploded.select(*RUN_KEY, "page_offset", F.col("record_index").cast("int").alias("record_index"),
                            (F.col("page_offset") + F.col("record_index")).alias("record_number"), "record")
 
 
 def page_fetch_outcomes(pages: DataFrame) -> DataFrame:
     """Per run: pages, attempts, failures, retries, timing, outcome and records."""
-    attempts = page_attempts(pages)
-    per_offset = attempts.groupBy(*RUN_KEY, "page_offset").agg(F.count(F.lit(1)).alias("_tries"))
-    retried = per_offset.groupBy(*RUN_KEY).agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("_tries") > 1).alias("retried_pages"))
-    stats = attempts.groupBy(*RUN_KEY).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("http_status").isNull() | (F.col("http_status") != 200)).alias("failed_attempts"),
-        F.min("requested_at").alias("first_request_at"), F.max("requested_at").alias("last_request_at"))
-    records = unwrap_api_pages(pages).groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("_records"))
-    outcomes = run_outcomes(attempts).select(*RUN_KEY, "complete")
-    out = (stats.join(retried, list(RUN_KEY)).join(outcomes, list(RUN_KEY))
-           .join(records, list(RUN_KEY), "left"))
-    return out.select(
-        *RUN_KEY, "pages", "attempts", "failed_attempts", "retried_pages", "first_request_at", "last_request_at",
-        F.when(F.col("complete"), F.lit("complete")).otherwise(F.lit("incomplete")).alias("outcome"),
-        F.coalesce(F.col("_records"), F.lit(0)).cast("long").alias("records"))
+    counts = page_counts(pages)
+    stats = counts.groupBy(*RUN_KEY).agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("attempts").alias("attempts"),
+        F.sum("failed_attempts").alias("failed_attempts"), F.count_if(F.col("attempts") > 1).alias("retried_pages"),
+        F.min("first_request_at").alias("first_request_at"), F.max("last_request_at").alias("last_request_at"))
+    return stats.join(run_outcomes(counts), list(RUN_KEY)).select(
+        *stats.columns, F.when(F.col("complete"), F.lit("complete")).otherwise(F.lit("incomplete")).alias("outcome"),
+        "records")
 
 
 def run_headers(records: DataFrame) -> DataFrame:

@@ -12,17 +12,22 @@ for each saved run:
 
 Each snapshot is written by a distributed job; a snapshot folder that
 already holds Spark's ``_SUCCESS`` marker is complete and is not rewritten,
-so a stopped ingest resumes where it left off.  A failed dataset never stops
-the others.
+so a stopped ingest resumes where it left off.  A dataset that fails never stops
+the others; what failed is raised, or reported as a status, once they are done.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carerisk.sources.api_pages import RUN_KEY, page_attempts, run_headers, run_outcomes, unwrap_api_pages
+from carerisk.session import shared_dir
+from carerisk.sources.api_pages import RUN_KEY, page_counts, run_outcomes, unwrap_api_pages
 from carerisk.sources.files import is_complete
+from carerisk.sources.paged_rest import read_paged
 
 PLACEHOLDER_PREFIX = "REPLACE_WITH"  # dataset ids not configured yet start with this
 
@@ -30,15 +35,12 @@ _CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def snapshot_statuses(registry: DataFrame, pages: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """One status row per registry dataset and captured run stamp."""
-    records = records if records is not None else unwrap_api_pages(pages)
-    stamps = pages.agg(F.array_sort(F.collect_set("run_stamp"))).scalar()
+def snapshot_statuses(registry: DataFrame, counts: DataFrame) -> DataFrame:
+    """One status row per registry dataset and run stamp in the captured pages' ``page_counts``."""
+    stamps = counts.agg(F.array_sort(F.collect_set("run_stamp"))).scalar()
     grid = registry.select("dataset_name", "dataset_id", F.explode(stamps).alias("run_stamp"))
-    outcomes = run_outcomes(page_attempts(pages)).select(*RUN_KEY, "complete")
-    counts = records.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("_records"))
-    joined = grid.join(outcomes, list(RUN_KEY), "left").join(counts, list(RUN_KEY), "left")
-    n = F.coalesce(F.col("_records"), F.lit(0)).cast("long")
+    joined = grid.join(run_outcomes(counts), list(RUN_KEY), "left")
+    n = F.coalesce(F.col("records"), F.lit(0))
     status = (F.when(F.col("dataset_id").startswith(PLACEHOLDER_PREFIX), F.lit("skipped"))
               .when(F.col("complete").isNull() | ~F.col("complete"), F.lit("failed"))
               .when(n == 0, F.lit("empty"))
@@ -62,24 +64,61 @@ def write_csv_snapshot(run_records: DataFrame, header: list[str], path: str) ->
      .write.mode("overwrite").options(**_CSV_OPTIONS).csv(path))
 
 
+def save_snapshots(spark: SparkSession, run_records: DataFrame, path: str) -> None:
+    """Write one run's ``<path>.json`` and ``<path>.csv``, each unless it is complete already."""
+    if not is_complete(spark, f"{path}.json"):
+        write_json_snapshot(run_records, f"{path}.json")
+    if not is_complete(spark, f"{path}.csv"):
+        keys = run_records.select(F.explode(F.map_keys("record")).alias("column_name")).distinct()
+        write_csv_snapshot(run_records, sorted(r.column_name for r in keys.collect()), f"{path}.csv")
+
+
 def ingest_snapshots(spark: SparkSession, registry: DataFrame, pages: DataFrame, out_root: str) -> DataFrame:
     """Write the snapshots of every saved dataset run under ``out_root``; return the statuses.
 
     The status table is small (datasets x runs) and is the only thing
-    collected to the driver, to drive one write job per snapshot.
+    collected to the driver, to drive one write job per snapshot.  If a write
+    fails, the others still run, and the failures are raised together at the end.
     """
-    records = unwrap_api_pages(pages)
-    statuses = snapshot_statuses(registry, pages, records)
-    saved = statuses.filter(F.col("status") == "saved").select("dataset_id", "run_stamp", "snapshot").collect()
-    headers = run_headers(records)
-    for row in saved:
+    counts = page_counts(pages)
+    records = unwrap_api_pages(pages, counts)
+    statuses = snapshot_statuses(registry, counts)
+    failures = []
+    for row in statuses.filter(F.col("status") == "saved").select("dataset_id", "run_stamp", "snapshot").collect():
         run = records.filter((F.col("dataset_id") == row.dataset_id) & (F.col("run_stamp") == row.run_stamp))
-        json_path = f"{out_root.rstrip('/')}/{row.snapshot}.json"
-        csv_path = f"{out_root.rstrip('/')}/{row.snapshot}.csv"
-        if not is_complete(spark, json_path):
-            write_json_snapshot(run, json_path)
-        if not is_complete(spark, csv_path):
-            keys = headers.filter((F.col("dataset_id") == row.dataset_id) & (F.col("run_stamp") == row.run_stamp))
-            header = sorted(r.column_name for r in keys.select("column_name").collect())
-            write_csv_snapshot(run, header, csv_path)
+        try:
+            save_snapshots(spark, run, f"{out_root.rstrip('/')}/{row.snapshot}")
+        except PySparkException as error:
+            failures.append(RuntimeError(f"snapshot {row.snapshot}: {error}"))
+    if failures:
+        raise ExceptionGroup("snapshots not written", failures)
     return statuses.drop("dataset_id")
+
+
+def download_snapshots(spark: SparkSession, registry: DataFrame, out_root: str, run_stamp: str | None = None,
+                       **options) -> DataFrame:
+    """Fetch every configured dataset from the paged service and save its snapshots under ``out_root``.
+
+    ``options`` are those of the paged reader (``base_url`` above all).  Each
+    dataset is fetched once, into the shared folder, and both snapshots are
+    written from there.  Returns one row per dataset: dataset_name, run_stamp,
+    status (saved, empty, skipped or failed), records, snapshot and error.
+    """
+    run_stamp = run_stamp or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    shared_dir(spark)
+    rows = []
+    for dataset in registry.select("dataset_name", "dataset_id", "page_size").orderBy("dataset_name").collect():
+        status, count, snapshot, problem = "skipped", 0, None, None
+        if not dataset.dataset_id.startswith(PLACEHOLDER_PREFIX):
+            try:
+                records = read_paged(spark, dataset.dataset_id, page_size=dataset.page_size, **options).checkpoint()
+                count = records.count()
+                status = "saved" if count else "empty"
+                if count:
+                    snapshot = f"{dataset.dataset_name}_{run_stamp}"
+                    save_snapshots(spark, records, f"{out_root.rstrip('/')}/{snapshot}")
+            except PySparkException as error:
+                status, count, snapshot, problem = "failed", 0, None, str(error)
+        rows.append((dataset.dataset_name, run_stamp, status, count, snapshot, problem))
+    return spark.createDataFrame(
+        rows, "dataset_name string, run_stamp string, status string, records long, snapshot string, error string")

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from carerisk.sources import paged_rest
+from carerisk.sources import paged_rest, snapshots
 
 
 class FlakyTransport:
@@ -53,3 +53,22 @@ def test_http_requests_name_dataset_and_page(monkeypatch):
     body = paged_rest.HttpTransport("https://example.org/{dataset_id}", 30.0).get("ds", 500, 100, 1)
     assert json.loads(body) == [{"made": "up"}]
     assert asked == [("https://example.org/ds?limit=100&offset=500", 30.0)]
+
+
+def test_download_saves_every_dataset_it_can(spark, tmp_path):
+    """Made-up pages served from files whose names are the requests; one dataset is missing, one not configured."""
+    pages = {("good", 0): [{"b": "1", "a": None}, {"c": "x,y"}], ("good", 2): [{"a": "3"}], ("none", 0): []}
+    for (name, offset), records in pages.items():
+        (tmp_path / f"{name}?limit=2&offset={offset}").write_text(json.dumps(records))
+    registry = spark.createDataFrame(
+        [("first", "gone", 2), ("second", "good", 2), ("third", "none", 2), ("fourth", "REPLACE_WITH_ID", 2)],
+        "dataset_name string, dataset_id string, page_size int")
+    got = snapshots.download_snapshots(spark, registry, f"{tmp_path}/out", "20250101_000000",
+                                       base_url=f"file://{tmp_path}/{{dataset_id}}", attempts=1, pause=0)
+    assert {r.dataset_name: (r.status, r.records, r.snapshot, r.error is None) for r in got.collect()} == {
+        "first": ("failed", 0, None, False), "second": ("saved", 3, "second_20250101_000000", True),
+        "third": ("empty", 0, None, True), "fourth": ("skipped", 0, None, True)}
+    saved = spark.read.option("header", True).csv(f"{tmp_path}/out/second_20250101_000000.csv").fillna("")
+    assert sorted(map(tuple, saved.select("a", "b", "c").collect())) == [("", "", "x,y"), ("", "1", ""), ("3", "", "")]
+    lines = spark.read.text(f"{tmp_path}/out/second_20250101_000000.json").collect()
+    assert {"b": "1", "a": None} in [json.loads(r.value) for r in lines] and len(lines) == 3
