@@ -172,6 +172,24 @@ def rating_ratio_correlation(spark: SparkSession, root: str) -> DataFrame:
     return reports.rating_ratio_correlation(dim, detail)
 
 
+def facility_excess_readmissions(spark: SparkSession, root: str) -> DataFrame:
+    """Readmissions beyond the expected number per facility, to size the capacity at stake."""
+    dim, _, detail = star(spark, root)
+    return reports.facility_excess_readmissions(dim, detail)
+
+
+def facility_tier_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's risk tier in every readmission snapshot."""
+    info, readm = raw_tables(spark, root)
+    return history.facility_tier_history(readm, load.load_dim_hospital(info, load.load_time()))
+
+
+def facility_tier_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each facility's risk tier rose or fell from one snapshot to the next."""
+    info, _ = raw_tables(spark, root)
+    return history.facility_tier_trend(facility_tier_history(spark, root), load.load_dim_hospital(info, load.load_time()))
+
+
 def facility_rank_in_state(spark: SparkSession, root: str) -> DataFrame:
     dim, _, detail = star(spark, root)
     return reports.facility_rank_in_state(dim, detail)

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carerisk.plans.load import assess_hospital_snapshots, typed_dim
+from carerisk.functions.cleaning import parse_decimal_sql
+from carerisk.plans.analyses import OVER_EXPECTED, tier
+from carerisk.plans.load import assess_hospital_snapshots, assess_readmission_snapshots, typed_dim
 from carerisk.sources import files
 
 TRACKED = ("facility_name", "state", "hospital_type", "hospital_ownership", "emergency_services",
@@ -102,3 +104,30 @@ def refresh_history(spark, hospital_info: DataFrame, history_root: str) -> DataF
         dim_hospital_history(hospital_info).write.mode("overwrite").parquet(f"{base}/versions/{version}")
         files.write_text(spark, f"{base}/_CURRENT", f"{version} {state}")
     return spark.read.parquet(f"{base}/versions/{version}")
+
+
+def facility_tier_history(readmission_records: DataFrame, dim: DataFrame) -> DataFrame:
+    """Risk tier of each facility in every snapshot with an accepted readmission row.
+
+    Tiers are those of :func:`carerisk.plans.analyses.risk_tiers`, over one snapshot's rows.
+    """
+    accepted = assess_readmission_snapshots(readmission_records, dim).filter(F.col("reject_reason").isNull())
+    ratio = F.expr(parse_decimal_sql("excess_readmission_ratio"))
+    counts = accepted.groupBy("facility_id", "snapshot_stamp").agg(
+        F.count_if(ratio > OVER_EXPECTED).alias("conditions_over_expected"),
+        F.count("measure_name").alias("conditions_reported"))
+    return counts.withColumn("risk_tier", tier(F.col("conditions_over_expected")))
+
+
+def facility_tier_trend(tiers: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each row of the tier history beside the facility's previous one, and whether the risk rose or fell."""
+    by_time = Window.partitionBy("facility_id").orderBy("snapshot_stamp")
+    rank = lambda c: F.array_position(F.array(*map(F.lit, ("Low", "Medium", "High"))), F.col(c))
+    before = tiers.withColumn("previous_snapshot", F.lag("snapshot_stamp").over(by_time)).withColumn(
+        "previous_tier", F.lag("risk_tier").over(by_time))
+    change = (F.when(rank("risk_tier") > rank("previous_tier"), "rose")
+              .when(rank("risk_tier") < rank("previous_tier"), "fell")
+              .when(F.col("risk_tier") == F.col("previous_tier"), "same"))
+    return before.join(dim.select("facility_id", "facility_name", "state"), "facility_id").select(
+        "facility_id", "facility_name", "state", "snapshot_stamp", "risk_tier", "previous_snapshot", "previous_tier",
+        change.alias("change"))

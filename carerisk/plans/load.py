@@ -220,9 +220,15 @@ def assess_readmissions(readmission_records: DataFrame, dim: DataFrame) -> DataF
     return assess_chosen_readmissions(chosen_readmission_rows(readmission_records), dim)
 
 
-def assess_chosen_readmissions(chosen: DataFrame, dim: DataFrame) -> DataFrame:
-    """Chosen readmission rows with ``reject_reason``, checked against ``dim``."""
-    key = ["facility_id", "measure_name", "start_date"]
+def assess_readmission_snapshots(readmission_records: DataFrame, dim: DataFrame) -> DataFrame:
+    """As :func:`assess_readmissions`, for every snapshot of a facility; keys conflict within a snapshot."""
+    rows = clean_readmission_records(readmission_records).drop("received_at").distinct()
+    return assess_chosen_readmissions(rows, dim, ("snapshot_stamp",))
+
+
+def assess_chosen_readmissions(chosen: DataFrame, dim: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Chosen readmission rows with ``reject_reason``, checked against ``dim``; keys are unique ``within`` more columns."""
+    key = ["facility_id", "measure_name", "start_date", *within]
     key_counts = chosen.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_per_key"))
     chosen = null_safe_join(chosen, key_counts, key, "left")
     known = dim.select("facility_id").distinct().withColumn("in_dim", F.lit(True))

@@ -10,6 +10,8 @@ task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -342,3 +344,20 @@ def ratio_median_by_state(detail: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY excess_readmission_ratio)").alias("median_ratio"))
     return agg.select("state", "rated_rows", "facilities", F.col("median_ratio").cast("decimal(6,4)").alias("median_ratio"))
 
+
+def facility_excess_readmissions(dim: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per facility, readmissions expected and those beyond, from each condition's latest reported period.
+
+    Rates are percentages of discharges; conditions better than expected count negatively.
+    """
+    values = ("number_of_discharges", "predicted_readmission_rate", "expected_readmission_rate")
+    latest = detail.dropna(subset=list(values)).groupBy("facility_id", "measure_name").agg(
+        F.max_by(F.struct(*values), "start_date").alias("_latest")).select("facility_id", "_latest.*")
+    discharges = F.col("number_of_discharges").cast("decimal(10,0)")
+    of_rate = lambda rate: (F.sum(discharges * rate).cast("decimal(24,4)") * F.lit(Decimal("0.01"))).cast("decimal(20,6)")
+    expected = F.col("expected_readmission_rate")
+    sums = latest.groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("conditions"), F.sum("number_of_discharges").alias("discharges"),
+        of_rate(expected).alias("expected_readmissions"),
+        of_rate(F.col("predicted_readmission_rate") - expected).alias("excess_readmissions"))
+    return dim.select("facility_id", "facility_name", "state").join(sums, "facility_id")
