@@ -452,6 +452,12 @@ def refresh_all_analyses(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh_all_analyses(spark, info, readm, shared_dir(spark, "warehouse"))
 
 
+def refresh_from_download(spark: SparkSession, root: str) -> DataFrame:
+    """Turn the captured download into snapshots, star tables and the modeling dataset behind the dashboard."""
+    return refresh.refresh_from_download(spark, read_table(spark, root, DATASET_REGISTRY), read_table(spark, root, API_PAGES),
+                                         shared_dir(spark, "download", _input_tag(root)))
+
+
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every dashboard view for the saved selections; return one row per view."""
     info, readm = raw_tables(spark, root)

@@ -15,9 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES
 from carerisk.plans import analyses, dashboard, load
 from carerisk.plans import model as tier_model
-from carerisk.sources import files
+from carerisk.session import shared_dir
+from carerisk.sources import files, snapshots
+from carerisk.sources.api_pages import unwrap_api_pages
+from carerisk.sources.tables import GROUP_FIELDS, MEASURE_GROUPS
 
 STAR_TABLES = ("dim_hospital", "fact_measure_summary", "fact_readmission_detail")
 QUARANTINE = "quarantine"
@@ -181,3 +185,36 @@ def dashboard_refresh(spark: SparkSession, hospital_info: DataFrame, readmission
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
         manifest = part if manifest is None else manifest.unionByName(part)
     return manifest
+
+
+#: The columns that each raw table takes from the records of its registered dataset.
+DOWNLOADED = {
+    "hospital_general_info": [r.name for r in HOSPITAL_RULES] + [f"{g}_{f}" for g in MEASURE_GROUPS for f in GROUP_FIELDS],
+    "hrrp_readmissions": ["facility_name"] + [r.name for r in READMISSION_RULES],
+}
+
+
+def downloaded_rows(registry: DataFrame, records: DataFrame, dataset_name: str) -> DataFrame:
+    """A raw table from unwrapped records: one column per expected key, NULL where a record lacks it."""
+    ids = registry.filter(F.col("dataset_name") == dataset_name).select("dataset_id")
+    return records.join(ids, "dataset_id", "left_semi").select(
+        F.col("run_stamp").alias("snapshot_stamp"), F.lit(None).cast("timestamp").alias("received_at"),
+        *[F.try_element_at("record", F.lit(c)).alias(c) for c in DOWNLOADED[dataset_name]])
+
+
+def refresh_from_download(spark: SparkSession, registry: DataFrame, pages: DataFrame, out_root: str) -> DataFrame:
+    """From captured pages to the dashboard: snapshots, star tables, and the exported modeling dataset.
+
+    Everything is written under ``out_root``; the modeling dataset is returned.
+    Only complete runs count, so a facility is taken from the latest of them.
+    """
+    base = out_root.rstrip("/")
+    shared_dir(spark)
+    snapshots.ingest_snapshots(spark, registry, pages, f"{base}/snapshots")
+    records = unwrap_api_pages(pages)
+    info, readm = (downloaded_rows(registry, records, name).checkpoint() for name in DOWNLOADED)
+    load_star_schema(spark, info, readm, f"{base}/star")
+    dim, _, detail = read_star(spark, f"{base}/star")
+    dataset = dashboard.build_modeling_dataset(dim, detail)
+    dashboard.write_modeling_csv(dataset, f"{base}/modeling_dataset")
+    return dataset
