@@ -80,15 +80,16 @@ def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_
                      star_root: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Build, validate and write the three star tables and the quarantine; return a manifest.
 
-    The dimension is written first and read back for the readmission
-    fact's reference check, which cuts the lineage of the second half of
-    the load.
+    Assessed rows are stored once in the shared folder, then split into tables
+    and quarantine.  The dimension is written first and read back for the
+    readmission fact's reference check.
     """
+    shared_dir(spark)
     create_tables(spark, star_root)
     loaded_at = loaded_at or load.load_time()
     version = f"load_{loaded_at.strftime('%Y%m%dT%H%M%S%f')}_{uuid.uuid4().hex[:8]}"
     folder = f"{star_root.rstrip('/')}/{version}"
-    hospitals = load.assess_hospitals(hospital_info)
+    hospitals = load.assess_hospitals(hospital_info).checkpoint()
     dim = load.typed_dim(hospitals.filter(F.col("reject_reason").isNull()), loaded_at)
     dim.write.mode("overwrite").parquet(f"{folder}/dim_hospital")
     dim_written = spark.read.parquet(f"{folder}/dim_hospital")
@@ -96,7 +97,7 @@ def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_
     # partitioned by group: the analyses read only the readmission group's files
     load.typed_summary(groups.filter(F.col("reject_reason").isNull())).write.mode("overwrite").partitionBy(
         "measure_group").parquet(f"{folder}/fact_measure_summary")
-    readm = load.assess_readmissions(readmission_records, dim_written)
+    readm = load.assess_readmissions(readmission_records, dim_written).checkpoint()
     load.typed_detail(readm.filter(F.col("reject_reason").isNull())).write.mode("overwrite").parquet(
         f"{folder}/fact_readmission_detail")
     quarantine = load.dim_quarantine(hospitals).unionByName(load.summary_quarantine(groups)).unionByName(

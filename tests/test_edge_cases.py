@@ -208,3 +208,31 @@ def test_page_bodies_with_line_breaks_and_trailing_text(spark):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = [r[0] for r in df.orderBy("i").select(api_pages.parse_page_records(F.col("body"))).collect()]
     assert got == [[{"a": "1"}], None, [], None, None]
+
+
+def test_sketches_of_small_groups_are_exact(spark):
+    """Facilities repeat within a state; unrated rows count for nothing; percentiles are values of the group."""
+    rows = [detail_row(f"F{i % 40}", AMI, f"{1 + i / 1000:.4f}", state="TX" if i % 40 < 30 else None) for i in range(100)]
+    detail = spark.createDataFrame(rows + [detail_row("F99", HF, None)], DETAIL)
+    states = {tuple(r) for r in reports.approx_distinct_facilities_by_state(detail).collect()}
+    assert states == {("TX", 80, 30), (None, 20, 10)}
+    got = [tuple(r) for r in reports.approx_ratio_quantiles_by_condition(detail).collect()]
+    assert got == [(AMI, 100, Decimal("1.0490"), Decimal("1.0890"), Decimal("1.0980"))]
+
+
+def test_correlation_of_rating_and_ratio(spark):
+    dim = spark.createDataFrame([dim_row("A", rating=1), dim_row("B", rating=3), dim_row("C", rating=5), dim_row("D", rating=None)], DIM)
+    rows = [detail_row("A", AMI, "1.2000"), detail_row("A", HF, "1.4000"), detail_row("B", AMI, "1.1000"),
+            detail_row("C", AMI, "0.9000"), detail_row("D", AMI, "3.0000"), detail_row("C", HF, None)]
+    falling = reports.rating_ratio_correlation(dim, spark.createDataFrame(rows, DETAIL)).first()
+    assert falling.facilities == 3 and falling.pearson_r == pytest.approx(-1.0)
+    one = reports.rating_ratio_correlation(dim, spark.createDataFrame(rows[:2], DETAIL)).first()
+    assert tuple(one) == (1, None)
+
+
+def test_ratio_weighted_by_discharges(spark):
+    """Weighted ratios: (1.2 * 100 + 0.9 * 300) / 400 for the state; a row without discharges has no weight."""
+    dim = spark.createDataFrame([dim_row("A"), dim_row("B")], DIM)
+    rows = [detail_row("A", AMI, "1.2000", 100), detail_row("B", AMI, "0.9000", 300), detail_row("B", HF, "2.0000", None)]
+    got = reports.weighted_ratio_by_state(dim, spark.createDataFrame(rows, DETAIL)).collect()
+    assert [tuple(r) for r in got] == [("TX", 2, 400, 0.975, 1.05)]
