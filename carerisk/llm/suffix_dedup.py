@@ -2,7 +2,8 @@
 
 Every window of `size` bytes has an anchor, the part of it with the smallest hash; equal
 windows have equal anchors.  Stretches whose windows share an anchor are dealt out by it,
-if several documents hold that anchor.  Within a bucket the suffixes of all stretches are
+if several documents hold that anchor.  Around an anchor that very many stretches hold, such
+as a greeting, every window is dealt out by its own hash instead.  Within a bucket the suffixes of all stretches are
 ranked together, one column of symbols per round from the last to the first, each round
 inserting the next symbols of every string in front of the ranks so far.  Equal final ranks
 are equal strings, so results do not rest on hashes.
@@ -31,6 +32,16 @@ STRETCHES = "bucket int, ids binary, lengths binary, places binary, bytes binary
 #: Text processed at once; several 64-bit values belong to every byte.
 PIECE_BYTES = 500_000
 
+#: Stretches around one anchor that a bucket may get; each takes about a kilobyte while it is compared.
+COMMON = 100_000
+
+#: Common anchors are known by so many lower bits of their hashes.  One that is taken for
+#: common by mistake is so in all documents, which costs only traffic.
+COMMON_BITS = 24
+
+#: Marks a place that stands for a common anchor.
+MARK = 1 << 62
+
 
 def _anchor_size(size: int) -> int:
     return max(1, size * 2 // 5)
@@ -66,17 +77,48 @@ def _send_anchors(buckets: int, size: int):
                 place, bucket = anchor - offsets[owner], X.buckets_of(hashes, buckets)
                 hit, spare = X.shared_keys(ids[owner], hashes)
                 low = (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-                for some, settled in ((hit, True), (~spare, False)):
-                    if some.any():
-                        yield X.messages(bucket[some], ids[owner][some], low[some], place[some], settled)
+                if hit.any():
+                    yield X.messages(_own_bucket(ids, buckets, int(hit.sum())), ids[owner][hit], low[hit], place[hit], True)
+                # An entry that stands for others says for how many.
+                _, group, times = np.unique(hashes, return_inverse=True, return_counts=True)
+                times = np.where(hit, times[group], 1)
+                yield X.messages(bucket[~spare], ids[owner][~spare], low[~spare], (place | times << 32)[~spare])
 
     return send
 
 
-def _find_anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids, keys, places, done = X.entries(table, np.uint32)
-    hit, _ = X.shared_keys(ids, keys)
-    return np.append(done[0], ids[hit]), np.append(done[1], places[hit])
+def _own_bucket(ids: np.ndarray, buckets: int, count: int) -> np.ndarray:
+    """One bucket for all settled entries of a piece of text, as they need not meet others."""
+    return np.repeat(X.buckets_of(A.mixed(ids[:1].view(np.uint64)), buckets), count)
+
+
+def _find_anchors(common: int):
+    """The places of shared anchors, and a marked place for each anchor of more than `common` stretches."""
+
+    def find(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ids, keys, places, done = X.entries(table, np.uint32)
+        hit, _ = X.shared_keys(ids, keys)
+        times, places = places >> np.uint64(32), places & np.uint64(0xFFFFFFFF)
+        order = np.argsort(keys, kind="stable")
+        first = X.run_starts(keys[order])
+        many = order[first[np.add.reduceat(times[order], first) > common]] if len(first) else order
+        marks = keys[many].astype(np.uint64) & np.uint64((1 << COMMON_BITS) - 1) | np.uint64(MARK)
+        return np.concatenate([done[0], ids[hit], ids[many]]), np.concatenate([done[1], places[hit], marks])
+
+    return find
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = X.places_of(b"".join(batch.column(0).to_pylist()))
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(places[places >= MARK]) - MARK, pa.int64())], ["anchor"])
+
+
+def _common_anchors(hits: DataFrame) -> np.ndarray:
+    """A bit for each value of the lower bits of anchor hashes: whether a common anchor has it."""
+    common = np.zeros(1 << COMMON_BITS, bool)
+    common[hits.select("places").mapInArrow(_marks, "anchor long").distinct().toArrow()["anchor"].to_numpy()] = True
+    return np.packbits(common)
 
 
 def _span(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -84,35 +126,58 @@ def _span(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return start.astype(np.uint64) << np.uint64(16) | windows.astype(np.uint64)
 
 
-def _send_stretches(buckets: int, size: int):
-    """The stretches around shared anchors; of equal ones in a piece of text the first document's."""
+def _send_stretches(buckets: int, size: int, common: np.ndarray):
+    """The stretches around shared anchors; of equal ones in a piece of text the first document's.
+
+    Those around common anchors are sent window by window.
+    """
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.bool_())
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                          ["bucket", "ids", "lengths", "places", "bytes", "settled"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_common = np.unpackbits(common).view(bool)
         for ids, offsets, data, hits in X.with_places(batches, PIECE_BYTES):
             owner, start, windows, hashes, anchor, sums = _stretches(offsets, data, size)
             shared = np.zeros(len(data) + 1, bool)
             for d, x in enumerate(hits):
-                shared[offsets[d] + x] = True
+                shared[offsets[d] + x[x < MARK]] = True
             some = shared[anchor]
             owner, start, windows, hashes = owner[some], start[some], windows[some], hashes[some]
             if not len(owner):
                 continue
+            stretch, many = np.arange(len(owner)), is_common[hashes & np.uint64((1 << COMMON_BITS) - 1)]
+            if many.any():
+                stretch = np.append(stretch[~many], np.repeat(stretch[many], windows[many]))
+                start = np.append(start[~many], _expand(start[many], windows[many]))
+                owner, hashes = owner[stretch], hashes[stretch]
+                windows = np.where(many[stretch], 1, windows[stretch])
+                single = many[stretch]
+                hashes[single] = A.stretch_hashes(sums, start[single], start[single] + size)
             bucket, length = X.buckets_of(hashes, buckets), windows + size - 1
             later = X.later_occurrences(ids[owner], A.stretch_hashes(sums, start, start + length))
-            span = _span(start - offsets[owner], windows)
-            for part, settled in ((later, True), (~later, False)):
-                order = np.flatnonzero(part)
-                order = order[np.argsort(bucket[order], kind="stable")]
-                edges = np.append(X.run_starts(bucket[order]), len(order))
-                rows = []
-                for a, b in zip(edges[:-1], edges[1:]):
-                    x = order[a:b]
-                    text = b"" if settled else data[_expand(start[x], length[x])].tobytes()
-                    rows.append((int(bucket[x[0]]), X.pack(ids[owner[x]]), X.pack(length[x].astype(np.uint32)), X.pack(span[x]), text, settled))
-                if rows:
-                    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.bool_())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
-                                                     ["bucket", "ids", "lengths", "places", "bytes", "settled"])
+            if later.any():
+                # Settled windows that follow each other in a stretch are one span again.
+                x = np.flatnonzero(later)
+                first = X.run_starts(start[x] - np.arange(len(x)), stretch[x])
+                x, count = x[first], np.add.reduceat(windows[x], first)
+                yield packed([(int(_own_bucket(ids, buckets, 1)[0]), X.pack(ids[owner[x]]), b"", X.pack(_span(start[x] - offsets[owner[x]], count)), b"", True)])
+            order = np.flatnonzero(~later)
+            order = order[np.argsort(bucket[order], kind="stable")]
+            edges = np.append(X.run_starts(bucket[order]), len(order))
+            span, rows, held = _span(start - offsets[owner], windows), [], 0
+            for a, b in zip(edges[:-1], edges[1:]):
+                x = order[a:b]
+                text = data[_expand(start[x], length[x])].tobytes()
+                rows.append((int(bucket[x[0]]), X.pack(ids[owner[x]]), X.pack(length[x].astype(np.uint32)), X.pack(span[x]), text, False))
+                held += len(text)
+                if held > 8 * PIECE_BYTES:
+                    yield packed(rows)
+                    rows, held = [], 0
+            if rows:
+                yield packed(rows)
 
     return send
 
@@ -236,9 +301,9 @@ def remove_repeated_strings(docs: DataFrame, size: int = 50, texts: bool = True)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     buckets = 4 * X.bucket_count(text_bytes(docs))
     fine = 2 * buckets  # stretches overlap and carry their bytes
-    hits = X.gathered(docs.mapInArrow(_send_anchors(buckets, size), X.SENT), _find_anchors, buckets, "shared-anchors")
+    hits = X.gathered(docs.mapInArrow(_send_anchors(buckets, size), X.SENT), _find_anchors(COMMON), buckets, "shared-anchors")
     near = docs.join(hits, "doc_id").select("doc_id", "text", "places")
-    spans = X.gathered(near.mapInArrow(_send_stretches(fine, size), STRETCHES), _find_strings(size), buckets, "repeated-strings")
+    spans = X.gathered(near.mapInArrow(_send_stretches(fine, size, _common_anchors(hits)), STRETCHES), _find_strings(size), buckets, "repeated-strings")
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(_remove(size, texts), RESULT)
 
 

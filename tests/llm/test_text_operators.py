@@ -80,6 +80,25 @@ def test_repeated_strings(docs, none):
     assert suffix_dedup.remove_repeated_strings(none).count() == 0
 
 
+def test_common_phrases_spread_over_buckets(spark, monkeypatch):
+    """Made-up documents that share a phrase with different text around it, some of them also a whole sentence."""
+    monkeypatch.setattr(suffix_dedup, "COMMON", 100, raising=False)
+    monkeypatch.setattr(suffix_dedup.X, "bucket_count", lambda size: 4)
+    sizes, gathered = {}, suffix_dedup.X.gathered
+
+    def measured(sent, find, buckets, name):
+        sizes[name] = [r[1] for r in sent.selectExpr("bucket", f"octet_length({sent.columns[-2]}) AS n").groupBy("bucket").sum("n").collect()]
+        return gathered(sent, find, buckets, name)
+
+    monkeypatch.setattr(suffix_dedup.X, "gathered", measured)
+    phrase = " greets all readers! "
+    texts = [words(i, 8, 10**6) + phrase + (PASSAGE[:99] if i % 5 == 0 else words(i + 600, 8, 10**6)) for i in range(600)]
+    got = by_id(suffix_dedup.remove_repeated_strings(spark.createDataFrame([(t, i, "", 0) for i, t in enumerate(texts)], SCHEMA)))
+    want = uncovered({i: t.encode() for i, t in enumerate(texts)}, 50)
+    assert {i: bytes(r.kept) for i, r in got.items()} == {i: bytes(x) for i, x in want.items()}
+    assert max(sizes["repeated-strings"]) < sum(sizes["repeated-strings"]) / 5
+
+
 @pytest.mark.parametrize("size", [3, 8, 50])
 def test_column_ranks_tell_strings_apart(size):
     data = suffix_dedup.np.frombuffer(bytes(random.Random(size).choices(b"ab", k=400)), "uint8")
