@@ -32,14 +32,27 @@ PATTERNS = {
 #: A character without which a kind can't occur.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
-#: Tokens that the labelers judge: nine or more letters and digits with a digit among them.
-SUSPECT = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{9,}+"
-
 #: Words that announce a secret or an identity number.
 GAZETTEER = ("account", "apikey", "auth", "bearer", "iban", "id", "key", "number", "passport", "password", "secret", "ssn", "token")
 
+_WORDS, _ASSIGNED = f"(?i:{'|'.join(GAZETTEER)})", r"(?<=[=:] ?[\"']?)"
+_IBAN, _DIGIT_GROUPS = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", r"[0-9]{2,20}(?:[ -][0-9]{2,20}){1,8}"
+_VALUE = r"[A-Za-z0-9/+=_-]++(?:[!@#$%^&*.?~]++[A-Za-z0-9/+=_-]++){0,20}+"
+
+#: Values with a digit after an assignment or a word of the gazetteer, and anything assigned to a password.
+ANNOUNCED = (rf"(?<![A-Za-z0-9/+_-])(?=[A-Za-z0-9/+_])(?!//|{_WORDS}\b)(?:"
+             rf"(?=[^0-9\s\"']{{0,40}}[0-9])(?:{_ASSIGNED}|(?<=\b{_WORDS}[^A-Za-z0-9\n]{{1,4}}))"
+             rf"(?:(?:{_IBAN}|{_DIGIT_GROUPS})(?![A-Za-z0-9/+=_-])|(?=[^\s\"']{{6}}){_VALUE})"
+             rf"|{_ASSIGNED}(?<=(?i:password)[\"']? ?[=:] ?[\"']?)(?=[^\s\"']{{4}}){_VALUE})")
+
+#: Tokens that the labelers judge: announced values, and nine or more letters and digits with a digit among them.
+SUSPECT = rf"{ANNOUNCED}|(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{9,}}+"
+
+#: How social security, bank account and passport numbers are written.
+FORMS = rf"^(?:[0-9]{{3}}[ -][0-9]{{2}}[ -][0-9]{{4}}|{_IBAN}|[A-Z]{{1,2}}[0-9]{{6,8}})$"
+
 #: What the labelers know of a suspicious token, each 0 or 1.
-FEATURES = ("mixed", "long", "named", "assigned", "quoted")
+FEATURES = ("mixed", "long", "named", "assigned", "quoted", "formed")
 
 
 def _spans(text: Column, pattern: str, near: int = 0) -> Column:
@@ -87,14 +100,14 @@ def _listed(kind: str, spans: Column) -> Column:
 def _features(span: Column) -> Column:
     word = F.lower(F.regexp_extract(span["before"], r"([A-Za-z]+)[^A-Za-z]*$", 1))
     marks = {"mixed": F.regexp_like(span["match"], F.lit("[A-Za-z]")), "long": F.length(span["match"]) >= 16, "named": word.isin(*GAZETTEER),
-             "assigned": F.regexp_like(span["before"], F.lit("[=:] *[\"']?$")), "quoted": F.regexp_like(span["after"], F.lit("^[\"']"))}
+             "formed": F.regexp_like(span["match"], F.lit(FORMS)), "assigned": F.regexp_like(span["before"], F.lit("[=:] *[\"']?$")), "quoted": F.regexp_like(span["after"], F.lit("^[\"']"))}
     return F.concat(*(F.coalesce(marks[x], F.lit(False)).cast("int").cast("string") for x in FEATURES))
 
 
 def votes(features: str) -> tuple[int, int, int]:
     """What shape, gazetteer and context say of a token with these features."""
     has = dict(zip(FEATURES, map(int, features)))
-    return has["mixed"] & has["long"], has["named"], has["assigned"] & has["quoted"]
+    return has["mixed"] & has["long"] | has["formed"], has["named"], has["assigned"] & (has["quoted"] | has["named"])
 
 
 def label_votes(counts: dict[str, int], rounds: int = 50) -> dict[str, float]:

@@ -215,6 +215,18 @@ def test_personal_data(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_announced_secrets(spark):
+    """Made-up secrets and identity numbers of every announced kind, and harmless neighbours, among many plain tokens."""
+    secrets = ["SSN: |078-05-1120|", "IBAN |DE89 3704 0044 0532 0130 00|.", "password: |hunter|", 'password = "|p4ss!w|"', "passport number: |X1234567|",
+               "secret key |wJalrXUtn/K7MDENG+bPxRfiCY|"]
+    harmless = ["at 12:30 the key points were: seven", "the number 12 bus", "https://example.com/2024"]
+    plain = ['token = "04dbebab91ab85687d33"', "order 1234567890123456 came"] * 200
+    texts = [t.replace("|", "") for t in secrets] + harmless + plain
+    got = by_id(personal_data.find_personal_data(spark.createDataFrame([(t, i, "", 0) for i, t in enumerate(texts)], SCHEMA)))
+    assert [got[i].spans for i in range(len(secrets) + len(harmless))] == [
+        f"secret:{t.index('|')}:{t.rindex('|') - 1}" for t in secrets] + [""] * len(harmless)
+
+
 def test_smallest_largest_shard():
     pick = random.Random(8)
     for _ in range(200):
