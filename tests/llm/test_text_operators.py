@@ -178,10 +178,44 @@ def test_licenses(spark, none):
     got = by_id(license_scan.scan_licenses(spark.createDataFrame([(t, i, "", 0) for i, t in enumerate(texts)], SCHEMA)))
     assert [(r.n_base, r.first_word, r.last_word, r.labels, r.score) for _, r in sorted(got.items())] == [
         (0, None, None, "", 0.0), (0, None, None, "", 0.0), (1, 3, 3, "mit,mit-notice", 1.0), (2, 1, 4, "apache,mit", 0.5),
-        (1, 3, 3, "apache,apache-notice", 1.0), (0, None, None, "cc-by-restricted", 1.0), (0, None, None, "", 0.0), (0, None, None, "mit-notice", 1.0)]
+        (1, 3, 3, "apache,apache-notice", 1.0), (0, None, None, "cc-by-restricted", 1.0), (0, None, None, "", 0.0), (0, None, None, "mit-opening", 0.5)]
     assert license_scan.scan_licenses(none).count() == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE
+OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software
+without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE
+LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+
+def test_licenses_that_only_begin_like_others(spark):
+    """Whole licenses, and made-up changes of their terms."""
+    texts = [MIT, MIT.replace("\n\nTHE SOFTWARE", "\n\nThe Software shall be used for Good, not Evil.\n\nTHE SOFTWARE"), MIT.replace("without restriction", "for non-commercial use"),
+             BSD, BSD.replace("3. Neither", "3. The end-user documentation must include an acknowledgment. 4. Neither"), BSD[:BSD.index("3.")] + BSD[BSD.index("THIS"):]]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame([(t, i, "", 0) for i, t in enumerate(texts)], SCHEMA)))
+    assert [(got[i].labels, got[i].score) for i in range(len(texts))] == [
+        ("mit-notice", 1.0), ("mit-opening", 0.5), ("mit-opening", 0.5), ("bsd-notice", 1.0), ("bsd-opening", 0.5), ("bsd-notice", 1.0)]
+
+
 def test_benchmark_windows(spark, docs, none):
     changed = " ".join("new" if k == 3 else w for k, w in enumerate(PASSAGE.split()))
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, changed), (3, words(99, 30)), (4, None), (5, "...")], "item_id long, text string")
