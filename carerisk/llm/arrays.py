@@ -29,15 +29,18 @@ LOWER[65:91] += 32
 #: Text processed at once; a longer document is processed alone.
 CHUNK_BYTES = 2_000_000
 
+#: Bytes whose running sums are held at once.
+PIECE = 1 << 20
 
-def texts_of(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+
+def pieces_of(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Split a batch with columns doc_id and text into (ids, offsets, bytes) of bounded size.
 
-    A null text counts as empty.
+    A null text counts as empty; ids stay as they are, nulls included.
     """
     if not batch.num_rows:
         return
-    ids = pc.fill_null(batch.column(0), -1).to_numpy(zero_copy_only=False)
+    ids = batch.column(0)
     text = pc.fill_null(batch.column(1), "").cast(pa.large_binary())
     _, offsets, data = text.buffers()
     offsets = np.frombuffer(offsets, np.int64)[text.offset: text.offset + len(text) + 1]
@@ -49,6 +52,12 @@ def texts_of(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[tuple[n
         first = last
 
 
+def texts_of(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """As `pieces_of`, with the ids as numbers; they must not be null."""
+    for ids, offsets, data in pieces_of(batch, size):
+        yield ids.to_numpy(zero_copy_only=False), offsets, data
+
+
 @lru_cache(maxsize=8)
 def _powers(factor: int, log_size: int) -> np.ndarray:
     out = np.full(1 << log_size, factor, np.uint64)
@@ -103,9 +112,29 @@ def word_bounds(offsets: np.ndarray, data: np.ndarray, in_word: np.ndarray = NOT
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def byte_hashes(starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch [start, end) of bytes; starts and ends both ascend.
+
+    Sums over the bytes are built piece by piece, so memory follows the number of stretches.
+    """
+    differences, total, factor = np.zeros(len(starts), np.uint64), 0, 1
+    for at in range(0, len(data), PIECE):
+        sums = prefix_sums(BYTE_VALUES[data[at: at + PIECE]]) * np.uint64(factor) + np.uint64(total)
+        stop = at + len(sums) - 1
+        a, b = np.searchsorted(ends, (at, stop), "right")
+        differences[a:b] += sums[ends[a:b] - at]
+        a, b = np.searchsorted(starts, (at, stop))
+        differences[a:b] -= sums[starts[a:b] - at]
+        total, factor = int(sums[-1]), factor * pow(BASE, PIECE, 1 << 64) % (1 << 64)
+    for at in range(0, len(data), PIECE):
+        a, b = np.searchsorted(starts, (at, at + PIECE))
+        differences[a:b] *= powers(INVERSE, PIECE)[starts[a:b] - at] * np.uint64(pow(INVERSE, at, 1 << 64))
+    return mixed(differences + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return stretch_hashes(prefix_sums(BYTE_VALUES[data]), starts, ends)
+    return byte_hashes(starts, ends, data)
 
 
 def windows_within(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -142,14 +142,14 @@ def _scan(templates: dict[str, list[str]]):
         ends = np.cumsum([len(x.encode()) for x in anchors])
         wanted = np.sort(A.word_hashes(np.append(0, ends[:-1]), ends, joined))
         for batch in batches:
-            for ids, offsets, data in A.texts_of(batch):
+            for ids, offsets, data in A.pieces_of(batch):
                 low = A.LOWER[data]
                 starts, stops, first = A.word_bounds(offsets, low, IN_WORD)
                 hashes = A.word_hashes(starts, stops, low)
                 hits = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes)
                 some = set((np.searchsorted(first, hits, "right") - 1).tolist())
                 counts, rows = np.diff(first).tolist(), []
-                for d, doc_id in enumerate(ids.tolist()):
+                for d, doc_id in enumerate(ids.to_pylist()):
                     at, base, labels, begun = [], set(), set(), set()
                     if d in some:
                         words = data[offsets[d]: offsets[d + 1]].tobytes().translate(TO_WORDS).decode().split(" ")
@@ -180,8 +180,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     labels from names and templates, and a score: 1 with a whole notice, 0.5 with a name
     or the opening of a license that goes on differently or breaks off, else 0.  A null or empty text has no words and no labels; a null id stays null.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
-    return docs.mapInArrow(_scan(templates or TEMPLATES), RESULT).withColumn("doc_id", F.nullif("doc_id", F.lit(-1)))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return docs.mapInArrow(_scan(templates or TEMPLATES), RESULT)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -77,23 +77,22 @@ def longest_repeats(words: np.ndarray, first: np.ndarray, least: int = REPEAT_WO
 def _measure(long_repeat: int):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, offsets, data in A.texts_of(batch):
+            for ids, offsets, data in A.pieces_of(batch):
                 starts, ends, first = A.word_bounds(offsets, data)
-                sums = A.prefix_sums(A.BYTE_VALUES[data])
-                repeats = longest_repeats(A.stretch_hashes(sums, starts, ends), first)
+                repeats = longest_repeats(A.word_hashes(starts, ends, data), first)
                 in_repeat = A.covered(len(starts), np.arange(len(starts)), repeats)
                 in_long = A.covered(len(starts), np.arange(len(starts)), np.where(repeats >= long_repeat, repeats, 0))
                 of_docs = lambda marks, edges: np.diff(np.append(0, np.cumsum(marks))[edges])
                 top = np.zeros(len(ids), np.int64)
                 np.maximum.at(top, np.searchsorted(first, np.arange(len(starts)), "right") - 1, repeats)
-                columns = [ids, np.diff(first), of_docs(A.NOT_SPACE[data] & (data & 0xC0 != 0x80), offsets), of_docs(SYMBOLS[data], offsets),
-                           _repeated_lines(offsets, data, sums, starts), of_docs(in_repeat, first), of_docs(in_long, first), top]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [x.split()[0] for x in RESULT.split(", ")])
+                columns = [np.diff(first), of_docs(A.NOT_SPACE[data] & (data & 0xC0 != 0x80), offsets), of_docs(SYMBOLS[data], offsets),
+                           _repeated_lines(offsets, data, starts), of_docs(in_repeat, first), of_docs(in_long, first), top]
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.int64()) for c in columns)], [x.split()[0] for x in RESULT.split(", ")])
 
     return measure
 
 
-def _repeated_lines(offsets: np.ndarray, data: np.ndarray, sums: np.ndarray, words: np.ndarray) -> np.ndarray:
+def _repeated_lines(offsets: np.ndarray, data: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Per document, the lines with a word that equal an earlier line."""
     breaks = np.flatnonzero(data == 10)
     begins = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
@@ -102,7 +101,7 @@ def _repeated_lines(offsets: np.ndarray, data: np.ndarray, sums: np.ndarray, wor
     some = np.searchsorted(words, ends) > np.searchsorted(words, begins)
     begins, ends = begins[some], ends[some]
     owner = np.searchsorted(offsets, begins, "right") - 1
-    hashes = A.stretch_hashes(sums, begins, ends)
+    hashes = A.byte_hashes(begins, ends, data)
     order = np.lexsort((hashes, owner))
     again = np.ones(len(order), bool)
     again[run_starts(hashes[order], owner[order])] = False
@@ -119,9 +118,7 @@ def quality_verdicts(docs: DataFrame, long_repeat: int = 10, max_covered_percent
     `max_symbols_percent` symbols (# * $ % & | < >) for every 100 words.  A null or empty
     text has no words and fails; repeated rows are judged alike; a null id stays null.
     """
-    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    out = docs.select(ids.alias("doc_id"), "text").mapInArrow(_measure(long_repeat), RESULT)
-    out = out.withColumn("doc_id", F.nullif("doc_id", F.lit(-1)))
+    out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_measure(long_repeat), RESULT)
     out = out.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     return out.withColumn("kept", F.expr(
         f"NOT base_failed AND 100 * n_long_repeat_words <= {int(max_covered_percent)} * n_words"
