@@ -23,6 +23,9 @@ PRINT_BITS, CELL_BITS = 3, 6
 #: Paragraphs of both texts for each subtracted sketch at first, and how many times more sketches a retry takes.
 SHARE, GROWTH = 2, 8
 
+#: Digests whose cells one task adds up.
+TASK_DIGESTS = 250_000
+
 
 def paragraph_digests(text: Column) -> Column:
     """The digests of a text's different paragraphs; white space around them doesn't count."""
@@ -66,7 +69,8 @@ def differing_paragraphs(pairs: DataFrame, growth: int = 1) -> DataFrame:
     """
     signed = F.explode(F.expr("concat(transform(base, d -> struct(1L AS n, d AS digest)), transform(other, d -> struct(-1L AS n, d AS digest)))"))
     sketches = F.expr(f"{growth} * (1 + (size(base) + size(other)) DIV {SHARE})")
-    rows = pairs.repartition("row").select("row", "pair", sketches.alias("sketches"), signed.alias("p"))
+    tasks = 1 + (pairs.agg(F.sum(F.size("base") + F.size("other"))).first()[0] or 0) // TASK_DIGESTS
+    rows = pairs.repartition(tasks, "row").select("row", "pair", sketches.alias("sketches"), signed.alias("p"))
     cells = [f"{t << CELL_BITS} + int(shiftrightunsigned(p.digest, {t * CELL_BITS}) & {(1 << CELL_BITS) - 1})" for t in range(3)]
     rows = rows.select("row", "pair", F.expr(f"pmod(shiftrightunsigned(p.digest, {3 * CELL_BITS}), sketches)").alias("sketch"), "p.*",
                        F.explode(F.expr(f"array({', '.join(cells)})")).alias("cell"))
