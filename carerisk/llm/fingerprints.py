@@ -106,7 +106,8 @@ def compare_texts(rows: DataFrame, base: str, others: list[str]) -> DataFrame:
             "differing-paragraphs")
         complete = found.where("complete")
         known = complete if known is None else known.unionByName(complete)
-        failed = found.where("NOT complete").select("row", "pair")
+        # Stored on its own, so that the join knows how small it is.
+        failed = staged(found.where("NOT complete").select("row", "pair"), "tangled-sketches")
         if failed.isEmpty():
             break
         todo, growth = pairs.join(failed, ["row", "pair"], "left_semi"), growth * GROWTH
