@@ -18,26 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carerisk.session import shared_dir
+from carerisk.sources.page_bodies import count_page_records, parse_page_records
 
-RECORDS_TYPE = "array<map<string,string>>"
-ENVELOPE_TYPE = "struct<results:array<map<string,string>>>"
 RUN_KEY = ("dataset_id", "run_stamp")
 
 
-def parse_page_records(body: F.Column) -> F.Column:
-    """The records of a page body, or NULL when the body is not a valid page.
-
-    Valid bodies are a JSON array of objects, or an object with a ``results``
-    array.  String values are kept as they are, JSON null stays NULL, and any
-    other value becomes its JSON text.
-    """
-    text = F.regexp_replace(body, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    as_array = F.from_json(text, RECORDS_TYPE)
-    as_envelope = F.from_json(text, ENVELOPE_TYPE)["results"]
-    return (F.when(text.startswith("[") & text.endswith("]"), as_array)
-            .when(text.startswith("{") & text.endswith("}"), as_envelope))
-
-
 def page_counts(pages: DataFrame) -> DataFrame:
     """One narrow row per run and page offset: attempts, times, and the chosen attempt.
 
@@ -45,7 +30,7 @@ def page_counts(pages: DataFrame) -> DataFrame:
     record count, NULL when none succeeded.  The rows are stored in the shared
     folder, so every later decision on the run costs no parsing of bodies.
     """
-    count = F.when(F.col("http_status") == 200, F.array_size(parse_page_records(F.col("body"))))
+    count = count_page_records(F.when(F.col("http_status") == 200, F.col("body")))
     attempts = pages.select(*RUN_KEY, "page_offset", "page_limit", "attempt", "requested_at", "http_status",
                             count.alias("records"))
     shared_dir(pages.sparkSession)
