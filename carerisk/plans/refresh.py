@@ -20,7 +20,7 @@ from carerisk.plans import analyses, dashboard, load
 from carerisk.plans import model as tier_model
 from carerisk.session import shared_dir
 from carerisk.sources import files, snapshots
-from carerisk.sources.api_pages import unwrap_api_pages
+from carerisk.sources.api_pages import page_counts, unwrap_api_pages
 from carerisk.sources.tables import GROUP_FIELDS, MEASURE_GROUPS
 
 STAR_TABLES = ("dim_hospital", "fact_measure_summary", "fact_readmission_detail")
@@ -211,8 +211,9 @@ def refresh_from_download(spark: SparkSession, registry: DataFrame, pages: DataF
     """
     base = out_root.rstrip("/")
     shared_dir(spark)
-    snapshots.ingest_snapshots(spark, registry, pages, f"{base}/snapshots")
-    records = unwrap_api_pages(pages)
+    counts = page_counts(pages)
+    records = unwrap_api_pages(pages, counts).checkpoint()
+    snapshots.ingest_snapshots(spark, registry, pages, f"{base}/snapshots", counts, records)
     info, readm = (downloaded_rows(registry, records, name).checkpoint() for name in DOWNLOADED)
     load_star_schema(spark, info, readm, f"{base}/star")
     dim, _, detail = read_star(spark, f"{base}/star")

@@ -49,3 +49,26 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return reader.readLine()
     finally:
         reader.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; the target must not exist."""
+    src, fs = _fs(spark, source)
+    dst, _ = _fs(spark, target)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
+class Workspace:
+    """A new folder that is removed, with all it holds, when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.spark = spark
+        self.path = f"{parent.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        made, fs = _fs(self.spark, self.path)
+        fs.delete(made, True)

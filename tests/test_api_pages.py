@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import glob
 import json
@@ -138,3 +139,31 @@ def test_snapshot_ingest_statuses_and_files(spark, tmp_path):
     before = os.path.getmtime(f"{out}/one_r1.json/_SUCCESS")
     snapshots.ingest_snapshots(spark, registry, pages, out).collect()
     assert os.path.getmtime(f"{out}/one_r1.json/_SUCCESS") == before
+
+
+def test_snapshots_of_many_runs_in_several_files(spark, tmp_path, monkeypatch):
+    """Runs of other sizes and headers, cells that need quotes, and a resumed write; values are made up."""
+    monkeypatch.setattr(snapshots, "FILE_RECORDS", 3)
+    odd = ['plain', 'a,b', 'say "so"', 'two\nlines', ' padded ', '', None, 'é']
+    runs = {"long": [{"id": str(i), "text": odd[i % len(odd)]} for i in range(20)],
+            "one column": [{"only": v} for v in odd], "keys": [{"b,1": "x"}, {'a"2': "y"}, {}]}
+    rows = [(name, i, record) for name, records in runs.items() for i, record in enumerate(records)]
+    records = spark.createDataFrame(rows, "snapshot string, record_number long, record map<string,string>").repartition(4)
+    out, sizes = str(tmp_path), {name: len(records) for name, records in runs.items()}
+    snapshots.save_snapshots(spark, records, {"keys": 3}, out)
+    before = os.path.getmtime(f"{out}/keys.csv/_SUCCESS")
+    snapshots.save_snapshots(spark, records, sizes, out)
+    assert os.path.getmtime(f"{out}/keys.csv/_SUCCESS") == before
+    assert {p for p in os.listdir(out) if not p.startswith(".")} == {f"{name}.{kind}" for name in runs for kind in ("json", "csv")}
+    for name, want in runs.items():
+        parts = sorted(glob.glob(f"{out}/{name}.json/part-*"))
+        assert len(parts) == -(-len(want) // 3)
+        assert [json.loads(line) for p in parts for line in open(p, encoding="utf-8")] == want
+        header = sorted({k for r in want for k in r})
+        got = []
+        for part in sorted(glob.glob(f"{out}/{name}.csv/part-*")):
+            with open(part, encoding="utf-8", newline="") as lines:
+                table = list(csv.reader(lines))
+            assert table[0] == header
+            got += table[1:]
+        assert got == [[r.get(k) or "" for k in header] for r in want]
