@@ -23,7 +23,7 @@ READMISSION_NULL_MARKERS = NULL_MARKERS + ("Too Few to Report",)
 RAW_DATE_FORMAT = "MM/dd/yyyy"
 SNAPSHOT_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
-SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
+SMALLINT_MAX = 32767
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
@@ -43,18 +43,6 @@ def clean_text(c: Column | str, markers: tuple[str, ...] = NULL_MARKERS) -> Colu
     return F.when(F.upper(s).isin(*upper_markers), F.lit(None).cast("string")).otherwise(s)
 
 
-
-
-
-
-
-
-
-
-
-
-
-
 def stamp_to_timestamp(c: Column | str) -> Column:
     """A ``yyyyMMdd_HHmmss`` run stamp (UTC) as a timestamp, whatever the session time zone.
 

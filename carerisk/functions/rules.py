@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carerisk.functions.cleaning import (
-    DECIMAL_NUMBER_SQL, INT_MAX, INT_MIN, SMALLINT_MAX, SMALLINT_MIN, WHOLE_NUMBER_SQL, parse_raw_date_sql, q,
+    DECIMAL_NUMBER_SQL, INT_MAX, INT_MIN, SMALLINT_MAX, WHOLE_NUMBER_SQL, parse_raw_date_sql, q,
 )
 from carerisk.sources.tables import GROUP_COUNT_FIELDS, MEASURE_GROUPS
 
@@ -23,7 +23,7 @@ class ColumnRule:
     """How one raw column must look to fit its typed star column."""
 
     name: str
-    kind: str = "text"  # text, state, yes_no, rating, smallint, int, decimal, date
+    kind: str = "text"  # text, state, yes_no, rating, count, int, decimal, date
     max_length: int | None = None
 
 
@@ -45,16 +45,16 @@ HOSPITAL_RULES = (
     ColumnRule("meets_criteria_for_birthing_friendly_designation", max_length=10),
 )
 
-# Measure-group counts of the facility records (smallint columns of the summary).
+# Measure-group counts of the facility records (smallint columns of the summary, never negative).
 SUMMARY_RULES = tuple(
-    ColumnRule(f"{group}_{field}", "smallint")
+    ColumnRule(f"{group}_{field}", "count")
     for group in MEASURE_GROUPS for field in GROUP_COUNT_FIELDS
 )
 
 # Condition-level readmission values; lengths from fact_readmission_detail.
 READMISSION_RULES = (
     ColumnRule("facility_id", max_length=10),
-    ColumnRule("state", "state", 2),
+    ColumnRule("state", max_length=2),
     ColumnRule("measure_name", max_length=100),
     ColumnRule("excess_readmission_ratio", "decimal"),
     ColumnRule("predicted_readmission_rate", "decimal"),
@@ -77,8 +77,8 @@ def rule_violation_sql(rule: ColumnRule, value: str) -> str:
         checks.append((f"NOT ({value} RLIKE '^[A-Za-z]{{2}}$')", "unparsable"))
     elif rule.kind == "yes_no":
         checks.append((f"upper({value}) NOT IN ('YES', 'NO')", "unparsable"))
-    elif rule.kind in ("rating", "smallint", "int"):
-        lo, hi = {"rating": (1, 5), "smallint": (SMALLINT_MIN, SMALLINT_MAX), "int": (INT_MIN, INT_MAX)}[rule.kind]
+    elif rule.kind in ("rating", "count", "int"):
+        lo, hi = {"rating": (1, 5), "count": (0, SMALLINT_MAX), "int": (INT_MIN, INT_MAX)}[rule.kind]
         checks += [(f"NOT ({value} RLIKE {WHOLE_NUMBER_SQL})", "unparsable"),
                    (f"NOT coalesce({wide} BETWEEN {lo} AND {hi}, false)", "out_of_range")]
     elif rule.kind == "decimal":

@@ -40,16 +40,19 @@ def star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFram
 # --- loads ------------------------------------------------------------------
 
 def load_dim_hospital(spark: SparkSession, root: str) -> DataFrame:
-    return load.load_dim_hospital(read_table(spark, root, HOSPITAL_INFO), load.load_time())
+    """Replace the facility dimension in the shared folder and return it."""
+    return refresh.load_dim_hospital(spark, read_table(spark, root, HOSPITAL_INFO), shared_dir(spark, "warehouse", "dim_hospital"))
 
 
 def load_measure_summary(spark: SparkSession, root: str) -> DataFrame:
-    return load.load_measure_summary(read_table(spark, root, HOSPITAL_INFO))
+    """Replace the measure-group summary in the shared folder and return it."""
+    return refresh.load_measure_summary(spark, read_table(spark, root, HOSPITAL_INFO),
+                                        shared_dir(spark, "warehouse", "fact_measure_summary"))
 
 
 def load_readmission_detail(spark: SparkSession, root: str) -> DataFrame:
-    _, _, detail = star(spark, root)
-    return detail
+    """Replace the readmission fact in the shared folder and return it."""
+    return refresh.load_readmission_detail(spark, *raw_tables(spark, root), shared_dir(spark, "warehouse", "fact_readmission_detail"))
 
 
 # --- the nine analyses --------------------------------------------------------
@@ -219,21 +222,17 @@ def modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Export the modeling dataset as headered CSV for the dashboard and return the dataset itself."""
-    export_modeling_dataset(spark, root, shared_dir(spark, "exports", f"modeling_dataset_{_input_tag(root)}"))
-    return modeling_dataset(spark, root)
-
-
-def export_modeling_dataset(spark: SparkSession, root: str, path: str) -> str:
-    """Write the modeling dataset as headered CSV under ``path``; returns the path."""
-    dashboard.write_modeling_csv(modeling_dataset(spark, root), path)
-    return path
+    """Derive the modeling dataset once, export it as headered CSV for the dashboard and return the stored rows."""
+    shared_dir(spark)
+    dataset = modeling_dataset(spark, root).checkpoint()
+    dashboard.write_modeling_csv(dataset, shared_dir(spark, "exports", f"modeling_dataset_{_input_tag(root)}"))
+    return dataset
 
 
 def read_modeling_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the modeling dataset to the shared folder and read it back typed."""
     path = shared_dir(spark, "exports", f"modeling_dataset_{uuid.uuid4().hex}")
-    export_modeling_dataset(spark, root, path)
+    dashboard.write_modeling_csv(modeling_dataset(spark, root), path)
     return dashboard.read_modeling_csv(spark, path)
 
 

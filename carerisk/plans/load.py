@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carerisk.functions.cleaning import (
@@ -29,7 +29,7 @@ from carerisk.functions.cleaning import (
     parse_yes_no_sql, q,
 )
 from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES, violations_sql
-from carerisk.operators.latest import latest_snapshot_rows, null_safe_join
+from carerisk.operators.latest import distinct_with_repeats, latest_snapshot_rows
 from carerisk.sources.tables import GROUP_COUNT_FIELDS, GROUP_FIELDS, MEASURE_GROUPS
 
 
@@ -71,16 +71,17 @@ def chosen_hospital_rows(hospital_info: DataFrame) -> DataFrame:
     """Each facility's distinct cleaned rows of its latest snapshot.
 
     ``key_rows`` is how many distinct rows the facility has there; more than
-    one means the snapshot contradicts itself.
+    one means the snapshot contradicts itself.  ``raw_rows`` is how many raw
+    rows each one stands for.
     """
     cleaned = clean_hospital_info(hospital_info).drop("received_at")
-    return latest_snapshot_rows(cleaned, "facility_id")
+    return latest_snapshot_rows(cleaned, "facility_id", repeats_col="raw_rows")
 
 
 def chosen_readmission_rows(readmission_records: DataFrame) -> DataFrame:
-    """Each facility's distinct cleaned readmission rows of its latest snapshot."""
+    """Each facility's distinct cleaned readmission rows of its latest snapshot, with ``raw_rows``."""
     cleaned = clean_readmission_records(readmission_records).drop("received_at")
-    return latest_snapshot_rows(cleaned, "facility_id", count_col=None)
+    return latest_snapshot_rows(cleaned, "facility_id", count_col=None, repeats_col="raw_rows")
 
 
 def _record_json(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
@@ -119,10 +120,10 @@ def assess_hospital_snapshots(hospital_info: DataFrame) -> DataFrame:
     As :func:`assess_hospitals`, but each (facility, snapshot) is judged on
     its own instead of only the latest snapshot.
     """
-    distinct = clean_hospital_info(hospital_info).drop("received_at").distinct()
-    counts = distinct.groupBy("facility_id", "snapshot_stamp").agg(F.count(F.lit(1)).alias("key_rows"))
-    chosen = null_safe_join(distinct, counts, ["facility_id", "snapshot_stamp"])
-    return assess_chosen_hospitals(chosen)
+    rows = clean_hospital_info(hospital_info).drop("received_at").repartition("facility_id")
+    of_snapshot = Window.partitionBy("facility_id", "snapshot_stamp")
+    distinct = distinct_with_repeats(rows, "raw_rows")
+    return assess_chosen_hospitals(distinct.withColumn("key_rows", F.count(F.lit(1)).over(of_snapshot)))
 
 
 def typed_dim(accepted: DataFrame, loaded_at: _dt.datetime | None, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -146,12 +147,12 @@ def load_dim_hospital(hospital_info: DataFrame, loaded_at: _dt.datetime | None =
 
 
 def dim_quarantine(assessed: DataFrame) -> DataFrame:
-    """Rejected facility rows with their reason."""
+    """Rejected facility rows with their reason, and how many raw rows each stands for."""
     rejected = assessed.filter(F.col("reject_reason").isNotNull())
     return rejected.select(
         F.lit("dim_hospital").alias("table_name"), "facility_id", "snapshot_stamp",
         F.col("reject_reason").alias("reason"),
-        _record_json(rejected, ("key_rows", "reject_reason")).alias("record"))
+        _record_json(rejected, ("key_rows", "raw_rows", "reject_reason")).alias("record"), "raw_rows")
 
 
 # --------------------------------------------------------------------------
@@ -203,7 +204,7 @@ def summary_quarantine(assessed_groups: DataFrame) -> DataFrame:
     return rejected.select(
         F.lit("fact_measure_summary").alias("table_name"), "facility_id", "snapshot_stamp",
         F.col("reject_reason").alias("reason"),
-        _record_json(rejected, ("reject_reason",)).alias("record"))
+        _record_json(rejected, ("reject_reason",)).alias("record"), F.lit(1).cast("long").alias("raw_rows"))
 
 
 # --------------------------------------------------------------------------
@@ -222,15 +223,15 @@ def assess_readmissions(readmission_records: DataFrame, dim: DataFrame) -> DataF
 
 def assess_readmission_snapshots(readmission_records: DataFrame, dim: DataFrame) -> DataFrame:
     """As :func:`assess_readmissions`, for every snapshot of a facility; keys conflict within a snapshot."""
-    rows = clean_readmission_records(readmission_records).drop("received_at").distinct()
+    rows = clean_readmission_records(readmission_records).drop("received_at").repartition("facility_id")
+    rows = distinct_with_repeats(rows, "raw_rows")
     return assess_chosen_readmissions(rows, dim, ("snapshot_stamp",))
 
 
 def assess_chosen_readmissions(chosen: DataFrame, dim: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Chosen readmission rows with ``reject_reason``, checked against ``dim``; keys are unique ``within`` more columns."""
     key = ["facility_id", "measure_name", "start_date", *within]
-    key_counts = chosen.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_per_key"))
-    chosen = null_safe_join(chosen, key_counts, key, "left")
+    chosen = chosen.withColumn("rows_per_key", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     known = dim.select("facility_id").distinct().withColumn("in_dim", F.lit(True))
     chosen = chosen.join(known, "facility_id", "left")
     checked = chosen.withColumn("_violations", F.expr(violations_sql(READMISSION_RULES, q)))
@@ -266,7 +267,7 @@ def detail_quarantine(assessed: DataFrame) -> DataFrame:
     return rejected.select(
         F.lit("fact_readmission_detail").alias("table_name"), "facility_id", "snapshot_stamp",
         F.col("reject_reason").alias("reason"),
-        _record_json(rejected, ("rows_per_key", "reject_reason")).alias("record"))
+        _record_json(rejected, ("rows_per_key", "raw_rows", "reject_reason")).alias("record"), "raw_rows")
 
 
 # --------------------------------------------------------------------------

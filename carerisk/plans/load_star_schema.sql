@@ -1,6 +1,6 @@
 -- Rows written and rows quarantined per star table of one load.
 SELECT 'dim_hospital' AS table_name, (SELECT count(*) FROM dim_hospital) AS rows_written,
-       (SELECT count(*) FROM hi_chosen) - (SELECT count(*) FROM hi_accepted) AS rows_quarantined
+       (SELECT coalesce(sum(raw_rows), 0) FROM hi_chosen) - (SELECT coalesce(sum(raw_rows), 0) FROM hi_accepted) AS rows_quarantined
 UNION ALL
 SELECT 'fact_measure_summary', (SELECT count(*) FROM fact_measure_summary),
        (SELECT count(*) FROM ms_text
@@ -9,4 +9,4 @@ SELECT 'fact_measure_summary', (SELECT count(*) FROM fact_measure_summary),
        - (SELECT count(*) FROM ms_accepted)
 UNION ALL
 SELECT 'fact_readmission_detail', (SELECT count(*) FROM fact_readmission_detail),
-       (SELECT count(*) FROM rr_chosen) - (SELECT count(*) FROM rr_accepted)
+       (SELECT coalesce(sum(raw_rows), 0) FROM rr_chosen) - (SELECT coalesce(sum(raw_rows), 0) FROM rr_accepted)

@@ -14,7 +14,7 @@ from carerisk.functions.cleaning import (
     NULL_MARKERS, READMISSION_NULL_MARKERS, clean_sql, clean_text, q, stamp_to_timestamp, strip,
 )
 from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES, SUMMARY_RULES, violations_sql
-from carerisk.operators.latest import latest_snapshot_rows, null_safe_join
+from carerisk.operators.latest import latest_snapshot_rows
 from carerisk.plans.load import clean_hospital_info, clean_readmission_records
 
 INFO, READM = "hospital_info", "readmission_records"
@@ -123,9 +123,7 @@ def facility_presence_spans(hospital_info: DataFrame, readmission_records: DataF
 
 def _chosen_raw(raw: DataFrame, cleaned_key: Column) -> DataFrame:
     """Distinct raw rows (arrival time ignored) of each cleaned key's latest snapshot."""
-    rows = raw.drop("received_at").withColumn("_key", cleaned_key)
-    latest = rows.groupBy("_key").agg(F.max("snapshot_stamp").alias("snapshot_stamp"))
-    return null_safe_join(rows.distinct(), latest, ["_key", "snapshot_stamp"])
+    return latest_snapshot_rows(raw.drop("received_at").withColumn("_key", cleaned_key), "_key", count_col=None)
 
 
 def _clean_column(df: DataFrame, name: str, markers: tuple[str, ...]) -> Column:

@@ -3,8 +3,7 @@
 Each ``<name>.sql`` file beside the job code is a plain SQL statement over
 the raw tables or over the star tables ``dim_hospital``,
 ``fact_measure_summary`` and ``fact_readmission_detail``; the star tables are
-supplied by ``star_schema.sql``, a restatement of the load, and the modeling
-dataset by ``modeling_dataset_cte.sql``.  Tests run these
+supplied by ``star_schema.sql``, a restatement of the load.  Tests run these
 statements in DuckDB over the same Parquet tables and compare the results
 with the Spark jobs.
 """
@@ -14,7 +13,7 @@ from __future__ import annotations
 from importlib import resources
 
 _PACKAGES = ("carerisk.plans", "carerisk.streaming", "carerisk.sources")
-_SHARED = ("star_schema.sql", "modeling_dataset_cte.sql")
+_SHARED = ("star_schema.sql",)
 
 
 def _read(file_name: str) -> str:
@@ -40,5 +39,4 @@ def reference_sql(name: str) -> str:
     """The full DuckDB statement for job ``name`` over the raw tables."""
     body = _read(f"{name}.sql").strip().rstrip(";")
     star = _read("star_schema.sql").strip()
-    model = _read("modeling_dataset_cte.sql").strip()
-    return f"WITH\n{star},\n{model}\nSELECT * FROM (\n{body}\n) AS result"
+    return f"WITH\n{star}\nSELECT * FROM (\n{body}\n) AS result"

@@ -40,7 +40,7 @@ STAR_SCHEMAS = {
         "facility_id string, measure_name string, state string, excess_readmission_ratio decimal(6,4), "
         "predicted_readmission_rate decimal(6,4), expected_readmission_rate decimal(6,4), "
         "number_of_discharges int, number_of_readmissions int, start_date date, end_date date, footnote string"),
-    QUARANTINE: "table_name string, facility_id string, snapshot_stamp string, reason string, record string",
+    QUARANTINE: "table_name string, facility_id string, snapshot_stamp string, reason string, record string, raw_rows long",
 }
 
 def current_star_version(spark: SparkSession, star_root: str) -> str | None:
@@ -49,16 +49,31 @@ def current_star_version(spark: SparkSession, star_root: str) -> str | None:
     return f"{star_root.rstrip('/')}/{version}" if version else None
 
 
-def read_star(spark: SparkSession, star_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three tables of the current load, with their typed columns in table order."""
-    folder = current_star_version(spark, star_root)
+def read_loaded(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the current load, with its typed columns in table order."""
+    folder = current_star_version(spark, root)
     if folder is None:
-        raise FileNotFoundError(f"no completed load under {star_root}")
-    out = []
-    for name in STAR_TABLES:
-        columns = [c.strip().split(" ")[0] for c in re.split(r",(?![^()]*\))", STAR_SCHEMAS[name])]
-        out.append(spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}").select(*columns))
-    return tuple(out)
+        raise FileNotFoundError(f"no completed load under {root}")
+    columns = [c.strip().split(" ")[0] for c in re.split(r",(?![^()]*\))", STAR_SCHEMAS[name])]
+    return spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}").select(*columns)
+
+
+def read_star(spark: SparkSession, star_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three tables of the current load."""
+    return tuple(read_loaded(spark, star_root, name) for name in STAR_TABLES)
+
+
+def _write(table: DataFrame, folder: str, name: str) -> None:
+    """Write a table of a load; the summary by group, so that the analyses read only the readmission group's files."""
+    writer = table.write.mode("overwrite")
+    if name == "fact_measure_summary":
+        writer = writer.partitionBy("measure_group")
+    writer.parquet(f"{folder}/{name}")
+
+
+def _new_version(star_root: str, loaded_at: _dt.datetime) -> tuple[str, str]:
+    version = f"load_{loaded_at.strftime('%Y%m%dT%H%M%S%f')}_{uuid.uuid4().hex[:8]}"
+    return version, f"{star_root.rstrip('/')}/{version}"
 
 
 def create_tables(spark: SparkSession, star_root: str) -> str:
@@ -66,14 +81,46 @@ def create_tables(spark: SparkSession, star_root: str) -> str:
     current = current_star_version(spark, star_root)
     if current is not None:
         return current
-    version = "empty"
+    folder = f"{star_root.rstrip('/')}/empty"
     for name, schema in STAR_SCHEMAS.items():
-        empty = spark.createDataFrame([], schema).write.mode("ignore")
-        if name == "fact_measure_summary":
-            empty = empty.partitionBy("measure_group")
-        empty.parquet(f"{star_root.rstrip('/')}/{version}/{name}")
-    files.write_text(spark, f"{star_root.rstrip('/')}/_CURRENT", version)
-    return f"{star_root.rstrip('/')}/{version}"
+        _write(spark.createDataFrame([], schema), folder, name)
+    files.write_text(spark, f"{star_root.rstrip('/')}/_CURRENT", "empty")
+    return folder
+
+
+def _replace_table(spark: SparkSession, root: str, name: str, table: DataFrame, quarantine: DataFrame,
+                   loaded_at: _dt.datetime) -> DataFrame:
+    """Write one table and its quarantine as a new version, switch to it and return the stored rows."""
+    version, folder = _new_version(root, loaded_at)
+    _write(table, folder, name)
+    _write(quarantine, folder, QUARANTINE)
+    files.write_text(spark, f"{root.rstrip('/')}/_CURRENT", version)
+    return read_loaded(spark, root, name)
+
+
+def load_dim_hospital(spark: SparkSession, hospital_info: DataFrame, root: str) -> DataFrame:
+    """Replace the facility dimension under ``root``, with the quarantine of rejected facilities; return it."""
+    shared_dir(spark)
+    loaded_at = load.load_time()
+    assessed = load.assess_hospitals(hospital_info).checkpoint()
+    dim = load.typed_dim(assessed.filter(F.col("reject_reason").isNull()), loaded_at)
+    return _replace_table(spark, root, "dim_hospital", dim, load.dim_quarantine(assessed), loaded_at)
+
+
+def load_measure_summary(spark: SparkSession, hospital_info: DataFrame, root: str) -> DataFrame:
+    """Replace the measure-group summary under ``root``, with the quarantine of rejected groups; return it."""
+    shared_dir(spark)
+    groups = load.assess_measure_groups(load.assess_hospitals(hospital_info)).checkpoint()
+    summary = load.typed_summary(groups.filter(F.col("reject_reason").isNull()))
+    return _replace_table(spark, root, "fact_measure_summary", summary, load.summary_quarantine(groups), load.load_time())
+
+
+def load_readmission_detail(spark: SparkSession, hospital_info: DataFrame, readmission_records: DataFrame, root: str) -> DataFrame:
+    """Replace the readmission fact under ``root``, with the quarantine of rejected rows; return it."""
+    shared_dir(spark)
+    assessed = load.assess_readmissions(readmission_records, load.load_dim_hospital(hospital_info)).checkpoint()
+    detail = load.typed_detail(assessed.filter(F.col("reject_reason").isNull()))
+    return _replace_table(spark, root, "fact_readmission_detail", detail, load.detail_quarantine(assessed), load.load_time())
 
 
 def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_records: DataFrame,
@@ -87,35 +134,28 @@ def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_
     shared_dir(spark)
     create_tables(spark, star_root)
     loaded_at = loaded_at or load.load_time()
-    version = f"load_{loaded_at.strftime('%Y%m%dT%H%M%S%f')}_{uuid.uuid4().hex[:8]}"
-    folder = f"{star_root.rstrip('/')}/{version}"
+    version, folder = _new_version(star_root, loaded_at)
     hospitals = load.assess_hospitals(hospital_info).checkpoint()
-    dim = load.typed_dim(hospitals.filter(F.col("reject_reason").isNull()), loaded_at)
-    dim.write.mode("overwrite").parquet(f"{folder}/dim_hospital")
-    dim_written = spark.read.parquet(f"{folder}/dim_hospital")
+    _write(load.typed_dim(hospitals.filter(F.col("reject_reason").isNull()), loaded_at), folder, "dim_hospital")
     groups = load.assess_measure_groups(hospitals)
-    # partitioned by group: the analyses read only the readmission group's files
-    load.typed_summary(groups.filter(F.col("reject_reason").isNull())).write.mode("overwrite").partitionBy(
-        "measure_group").parquet(f"{folder}/fact_measure_summary")
-    readm = load.assess_readmissions(readmission_records, dim_written).checkpoint()
-    load.typed_detail(readm.filter(F.col("reject_reason").isNull())).write.mode("overwrite").parquet(
-        f"{folder}/fact_readmission_detail")
-    quarantine = load.dim_quarantine(hospitals).unionByName(load.summary_quarantine(groups)).unionByName(
-        load.detail_quarantine(readm))
-    quarantine.write.mode("overwrite").parquet(f"{folder}/{QUARANTINE}")
+    _write(load.typed_summary(groups.filter(F.col("reject_reason").isNull())), folder, "fact_measure_summary")
+    readm = load.assess_readmissions(readmission_records, spark.read.parquet(f"{folder}/dim_hospital")).checkpoint()
+    _write(load.typed_detail(readm.filter(F.col("reject_reason").isNull())), folder, "fact_readmission_detail")
+    _write(load.dim_quarantine(hospitals).unionByName(load.summary_quarantine(groups)).unionByName(load.detail_quarantine(readm)),
+           folder, QUARANTINE)
     files.write_text(spark, f"{star_root.rstrip('/')}/_CURRENT", version)
     return star_manifest(spark, folder)
 
 
 def star_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows written and rows quarantined per star table of one load folder."""
+    """Rows written per star table of one load folder, and raw rows quarantined (for the summary, reshaped ones)."""
     written = None
     for name in STAR_TABLES:
         part = spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written")
         written = part if written is None else written.unionByName(part)
     quarantined = spark.read.parquet(f"{folder}/{QUARANTINE}").groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_quarantined"))
+        F.sum("raw_rows").alias("rows_quarantined"))
     out = written.join(quarantined, "table_name", "left")
     return out.select("table_name", "rows_written",
                       F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined"))

@@ -9,7 +9,7 @@ hi_clean AS (
                 ELSE trim(COLUMNS(* EXCLUDE (snapshot_stamp, received_at)), ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END
     FROM hospital_info
 ),
-hi_distinct AS (SELECT DISTINCT * FROM hi_clean),
+hi_distinct AS (SELECT *, count(*) AS raw_rows FROM hi_clean GROUP BY ALL),
 hi_latest AS (SELECT facility_id, max(snapshot_stamp) AS snapshot_stamp FROM hi_distinct GROUP BY facility_id),
 hi_chosen AS (
     SELECT d.*, count(*) OVER (PARTITION BY d.facility_id) AS key_rows
@@ -101,7 +101,7 @@ rr_clean0 AS (
     FROM readmission_records
 ),
 rr_clean AS (SELECT * REPLACE (upper(measure_name) AS measure_name, upper(state) AS state) FROM rr_clean0),
-rr_distinct AS (SELECT DISTINCT * FROM rr_clean),
+rr_distinct AS (SELECT *, count(*) AS raw_rows FROM rr_clean GROUP BY ALL),
 rr_latest AS (SELECT facility_id, max(snapshot_stamp) AS snapshot_stamp FROM rr_distinct GROUP BY facility_id),
 rr_chosen AS (
     SELECT d.*, count(*) OVER (PARTITION BY d.facility_id, d.measure_name, d.start_date) AS rows_per_key
@@ -113,7 +113,7 @@ rr_accepted AS (
     WHERE measure_name IS NOT NULL AND start_date IS NOT NULL AND rows_per_key = 1
       AND facility_id IN (SELECT facility_id FROM dim_hospital)
       AND length(facility_id) <= 10 AND length(measure_name) <= 100
-      AND (state IS NULL OR (length(state) <= 2 AND regexp_full_match(state, '[A-Za-z]{2}')))
+      AND (state IS NULL OR length(state) <= 2)
       AND (excess_readmission_ratio IS NULL OR (regexp_full_match(excess_readmission_ratio, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
            AND TRY_CAST(excess_readmission_ratio AS DECIMAL(6,4)) IS NOT NULL))
       AND (predicted_readmission_rate IS NULL OR (regexp_full_match(predicted_readmission_rate, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')

@@ -61,127 +61,127 @@ FROM (SELECT k, snapshot_stamp, raw, CASE WHEN length(v) > 10 THEN 'too_long' EN
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'mortality_facility_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, mortality_facility_measure_count AS raw, CASE WHEN upper(trim(mortality_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(mortality_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'mortality_group_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, mortality_group_measure_count AS raw, CASE WHEN upper(trim(mortality_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(mortality_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'mortality_count_better' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, mortality_count_better AS raw, CASE WHEN upper(trim(mortality_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(mortality_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'mortality_count_no_different' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, mortality_count_no_different AS raw, CASE WHEN upper(trim(mortality_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(mortality_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'mortality_count_worse' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, mortality_count_worse AS raw, CASE WHEN upper(trim(mortality_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(mortality_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'readmission_facility_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, readmission_facility_measure_count AS raw, CASE WHEN upper(trim(readmission_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(readmission_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'readmission_group_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, readmission_group_measure_count AS raw, CASE WHEN upper(trim(readmission_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(readmission_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'readmission_count_better' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, readmission_count_better AS raw, CASE WHEN upper(trim(readmission_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(readmission_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'readmission_count_no_different' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, readmission_count_no_different AS raw, CASE WHEN upper(trim(readmission_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(readmission_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'readmission_count_worse' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, readmission_count_worse AS raw, CASE WHEN upper(trim(readmission_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(readmission_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'safety_facility_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, safety_facility_measure_count AS raw, CASE WHEN upper(trim(safety_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(safety_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'safety_group_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, safety_group_measure_count AS raw, CASE WHEN upper(trim(safety_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(safety_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'safety_count_better' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, safety_count_better AS raw, CASE WHEN upper(trim(safety_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(safety_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'safety_count_no_different' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, safety_count_no_different AS raw, CASE WHEN upper(trim(safety_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(safety_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'safety_count_worse' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, safety_count_worse AS raw, CASE WHEN upper(trim(safety_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(safety_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'patient_experience_facility_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, patient_experience_facility_measure_count AS raw, CASE WHEN upper(trim(patient_experience_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(patient_experience_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'patient_experience_group_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, patient_experience_group_measure_count AS raw, CASE WHEN upper(trim(patient_experience_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(patient_experience_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'patient_experience_count_better' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, patient_experience_count_better AS raw, CASE WHEN upper(trim(patient_experience_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(patient_experience_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'patient_experience_count_no_different' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, patient_experience_count_no_different AS raw, CASE WHEN upper(trim(patient_experience_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(patient_experience_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'patient_experience_count_worse' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, patient_experience_count_worse AS raw, CASE WHEN upper(trim(patient_experience_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(patient_experience_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'timely_effective_facility_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, timely_effective_facility_measure_count AS raw, CASE WHEN upper(trim(timely_effective_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(timely_effective_facility_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'timely_effective_group_measure_count' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, timely_effective_group_measure_count AS raw, CASE WHEN upper(trim(timely_effective_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(timely_effective_group_measure_count, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'timely_effective_count_better' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, timely_effective_count_better AS raw, CASE WHEN upper(trim(timely_effective_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(timely_effective_count_better, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'timely_effective_count_no_different' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, timely_effective_count_no_different AS raw, CASE WHEN upper(trim(timely_effective_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(timely_effective_count_no_different, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'hospital_info' AS table_name, k AS facility_id, snapshot_stamp, 'timely_effective_count_worse' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN -32768 AND 32767, false) THEN 'out_of_range' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN NOT regexp_full_match(v, '[+-]?[0-9]+') THEN 'unparsable' WHEN NOT coalesce(TRY_CAST(v AS DECIMAL(38,0)) BETWEEN 0 AND 32767, false) THEN 'out_of_range' END AS reason
       FROM (SELECT k, snapshot_stamp, timely_effective_count_worse AS raw, CASE WHEN upper(trim(timely_effective_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A') THEN NULL ELSE trim(timely_effective_count_worse, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS v FROM hi_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL
@@ -191,7 +191,7 @@ FROM (SELECT k, snapshot_stamp, raw, CASE WHEN length(v) > 10 THEN 'too_long' EN
 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'readmission_records' AS table_name, k AS facility_id, snapshot_stamp, 'state' AS column_name, raw AS value, reason
-FROM (SELECT k, snapshot_stamp, raw, CASE WHEN length(v) > 2 THEN 'too_long' WHEN NOT regexp_full_match(v, '[A-Za-z]{2}') THEN 'unparsable' END AS reason
+FROM (SELECT k, snapshot_stamp, raw, CASE WHEN length(v) > 2 THEN 'too_long' END AS reason
       FROM (SELECT k, snapshot_stamp, state AS raw, upper(CASE WHEN upper(trim(state, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'NOT AVAILABLE', 'N/A', 'TOO FEW TO REPORT') THEN NULL ELSE trim(state, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END) AS v FROM rr_raw_chosen) x WHERE v IS NOT NULL) y
 WHERE reason IS NOT NULL
 UNION ALL

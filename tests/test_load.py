@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from carerisk.plans import load, quality
+from carerisk.plans import load, quality, refresh
 from carerisk.sources.tables import GROUP_FIELDS, MEASURE_GROUPS
 
 INFO_COLS = ["snapshot_stamp", "facility_id", "facility_name", "address", "citytown", "countyparish", "state",
@@ -108,3 +108,56 @@ def test_readmission_rejections(spark):
     ]
     orphans = quality.orphan_detail_rows(readm, info, dim).collect()
     assert [(r.facility_id, r.rows, r.in_hospital_info) for r in orphans] == [("0000000009", 1, False)]
+
+
+def test_each_load_replaces_its_table_and_quarantine(spark, tmp_path):
+    """A load leaves its typed rows and the rejected ones, with how many raw rows each stands for."""
+    s = "20260101_060000"
+    info = info_df(spark, [{"snapshot_stamp": s, "facility_id": "0000000001", "facility_name": "One"}] * 2
+                   + [{"snapshot_stamp": s, "facility_id": "0000000002"}] * 3
+                   + [{"snapshot_stamp": s, "facility_id": "0000000003", "facility_name": "Three", "readmission_count_worse": "-1"}] * 2)
+    readm = readm_df(spark, [{"snapshot_stamp": s, "facility_id": "0000000001"}] * 2
+                     + [{"snapshot_stamp": s, "facility_id": "0000000002"}] * 4)
+    loads = {"dim_hospital": lambda *x: refresh.load_dim_hospital(spark, info, *x),
+             "fact_measure_summary": lambda *x: refresh.load_measure_summary(spark, info, *x),
+             "fact_readmission_detail": lambda *x: refresh.load_readmission_detail(spark, info, readm, *x)}
+    want = {"dim_hospital": (["0000000001", "0000000003"], [("0000000002", "missing facility_name", 3)]),
+            "fact_measure_summary": (["0000000001"], [("0000000003", "count_worse not a count", 1)]),
+            "fact_readmission_detail": (["0000000001"], [("0000000002", "facility not in dim_hospital", 4)])}
+    for name, run in loads.items():
+        root = str(tmp_path / name)
+        first = refresh.current_star_version(spark, root)
+        for _ in range(2):
+            got = run(root)
+            folder = refresh.current_star_version(spark, root)
+            assert folder != first
+            first = folder
+            assert sorted(r.facility_id for r in got.collect()) == want[name][0]
+            rejected = refresh.read_loaded(spark, root, refresh.QUARANTINE)
+            assert [(r.facility_id, r.reason, r.raw_rows) for r in rejected.collect()] == want[name][1]
+            assert {r.table_name for r in rejected.collect()} == {name}
+    manifest = {r.table_name: tuple(r)[1:] for r in refresh.load_star_schema(spark, info, readm, str(tmp_path / "star")).collect()}
+    assert manifest == {"dim_hospital": (2, 3), "fact_measure_summary": (1, 1), "fact_readmission_detail": (1, 4)}
+
+
+def test_values_that_do_not_fit(spark):
+    """States, counts and lengths at their limits; the raw value is reported, a missing one never is."""
+    s = "20260101_060000"
+    info = info_df(spark, [{"snapshot_stamp": s, "facility_id": f"000000000{i}", "facility_name": "F", **values} for i, values in enumerate([
+        {"state": " tx "}, {"state": "T"}, {"state": "T1"}, {"state": "Texas"}, {"zip_code": "1234567890"}, {"zip_code": " 12345678901"},
+        {"mortality_count_better": "32767"}, {"mortality_count_better": "32768"}, {"mortality_count_better": "-1"}, {"hospital_overall_rating": "0"}])])
+    readm = readm_df(spark, [{"snapshot_stamp": s, "facility_id": f"000000000{i}", **values} for i, values in enumerate([
+        {"state": "T1"}, {"state": "T"}, {"state": "TEX"}, {"end_date": "2024-06-30"}, {"number_of_discharges": "1.5"},
+        {"excess_readmission_ratio": "99.99999"}, {"excess_readmission_ratio": "1e0"}])])
+    got = sorted((r.table_name, r.facility_id[-1], r.column_name, r.value, r.reason)
+                 for r in quality.type_length_violations(info, readm).collect())
+    assert got == [
+        ("hospital_info", "1", "state", "T", "unparsable"), ("hospital_info", "2", "state", "T1", "unparsable"),
+        ("hospital_info", "3", "state", "Texas", "too_long"), ("hospital_info", "5", "zip_code", " 12345678901", "too_long"),
+        ("hospital_info", "7", "mortality_count_better", "32768", "out_of_range"),
+        ("hospital_info", "8", "mortality_count_better", "-1", "out_of_range"),
+        ("hospital_info", "9", "hospital_overall_rating", "0", "out_of_range"),
+        ("readmission_records", "2", "state", "TEX", "too_long"), ("readmission_records", "3", "end_date", "2024-06-30", "unparsable"),
+        ("readmission_records", "4", "number_of_discharges", "1.5", "unparsable"),
+        ("readmission_records", "5", "excess_readmission_ratio", "99.99999", "out_of_range"),
+        ("readmission_records", "6", "excess_readmission_ratio", "1e0", "unparsable")]

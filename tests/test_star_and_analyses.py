@@ -16,13 +16,9 @@ CHECKED = [
     "readmission_volume_by_condition", "national_kpis", "state_scorecard", "facility_profile",
     "condition_by_state_matrix", "period_ratio_change", "ratio_consistency_check",
     "weighted_ratio_by_state", "facility_rank_in_state", "ratio_median_by_state",
-    "build_modeling_dataset", "read_modeling_csv", "facet_options", "apply_facets", "selection_kpis",
-    "selection_kpi_labels", "state_high_risk_summary", "facility_table", "facility_lookup",
-    "complete_modeling_rows", "risk_tier_rollup", "ownership_tier_crosstab", "rating_tier_crosstab",
     "raw_duplicate_report", "raw_column_profile", "late_arrival_report", "snapshot_coverage",
     "facility_presence_spans", "type_length_violations", "null_key_violations", "duplicate_key_violations",
-    "orphan_detail_rows", "dim_hospital_history", "snapshot_rating_changes", "stratified_holdout_split",
-    "balanced_class_weights", "page_fetch_outcomes", "unwrap_api_pages", "flatten_records", "load_star_schema", "quarantine_summary",
+    "orphan_detail_rows", "dim_hospital_history", "snapshot_rating_changes", "page_fetch_outcomes", "unwrap_api_pages", "flatten_records", "load_star_schema", "quarantine_summary",
 ]
 
 
