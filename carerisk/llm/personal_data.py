@@ -37,11 +37,11 @@ GAZETTEER = ("account", "apikey", "auth", "bearer", "iban", "id", "key", "number
 
 _WORDS, _ASSIGNED = f"(?i:{'|'.join(GAZETTEER)})", r"(?<=[=:] ?[\"']?)"
 _IBAN, _DIGIT_GROUPS = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", r"[0-9]{2,20}(?:[ -][0-9]{2,20}){1,8}"
-_VALUE = r"[A-Za-z0-9/+=_-]++(?:[!@#$%^&*.?~]++[A-Za-z0-9/+=_-]++){0,20}+"
+_VALUE = r"[A-Za-z0-9/+=_-]++(?:[!@#$%^&*.?~]++[A-Za-z0-9/+=_-]++)*+"
 
 #: Values with a digit after an assignment or a word of the gazetteer, and anything assigned to a password.
 ANNOUNCED = (rf"(?<![A-Za-z0-9/+_-])(?=[A-Za-z0-9/+_])(?!//|{_WORDS}\b)(?:"
-             rf"(?=[^0-9\s\"']{{0,40}}[0-9])(?:{_ASSIGNED}|(?<=\b{_WORDS}[^A-Za-z0-9\n]{{1,4}}))"
+             rf"(?:{_ASSIGNED}|(?<=\b{_WORDS}[^A-Za-z0-9\n]{{1,4}}))(?=[^0-9\s\"']*+[0-9])"
              rf"(?:(?:{_IBAN}|{_DIGIT_GROUPS})(?![A-Za-z0-9/+=_-])|(?=[^\s\"']{{6}}){_VALUE})"
              rf"|{_ASSIGNED}(?<=(?i:password)[\"']? ?[=:] ?[\"']?)(?=[^\s\"']{{4}}){_VALUE})")
 
@@ -57,20 +57,32 @@ FEATURES = ("mixed", "long", "named", "assigned", "quoted", "formed")
 
 def _spans(text: Column, pattern: str, near: int = 0) -> Column:
     """Matches as an array of start (in code points), match, and `near` characters before and after."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
     empty = F.expr("CAST(array() AS array<struct<start:int,match:string,before:string,after:string>>)")
-
-    def add(state: Column, i: Column) -> Column:
-        start, match = state["at"] + F.char_length(F.get(state["between"], i)), F.get(state["found"], i)
-        one = F.struct(start.alias("start"), match.alias("match"), F.right(F.get(state["between"], i), F.lit(near)).alias("before"),
-                       F.left(F.get(state["between"], i + 1), F.lit(near)).alias("after"))
-        return F.struct((start + F.char_length(match)).alias("at"), F.concat(state["out"], F.array(one)).alias("out"),
-                        state["found"].alias("found"), state["between"].alias("between"))
-
-    begin = F.struct(F.lit(0).alias("at"), empty.alias("out"), found.alias("found"), between.alias("between"))
-    some = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), begin, add, lambda s: s["out"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), some).otherwise(empty)
+    # A lambda's variable is computed once, an expression each time that it is used.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    sums = lambda lengths: F.aggregate(lengths, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x)))
+
+    # Appending copies, so sums run within blocks, as many as a block has matches, and over whole blocks.
+    def in_blocks(p: Column) -> Column:
+        lengths = F.transform(p["found"], lambda x, i: F.char_length(x) + F.char_length(F.get(p["between"], i)))
+        block = F.ceil(F.sqrt(F.size(p["found"]))).cast("int")
+        blocks = once(lengths, lambda x: F.transform(F.sequence(F.lit(0), F.size(x) - 1, block), lambda k: F.struct(
+            k.alias("first"), sums(F.slice(x, k + 1, block)).alias("sums"))))
+        return once(blocks, lambda x: F.struct(p["found"].alias("found"), p["between"].alias("between"), x.alias("blocks"), sums(
+            F.transform(x, lambda b: F.element_at(b["sums"], -1))).alias("before")))
+
+    def located(p: Column) -> Column:
+        def span(b: Column, m: Column, before: Column, j: Column) -> Column:
+            i = b["first"] + j
+            return F.struct((F.get(p["before"], m) + before + F.char_length(F.get(p["between"], i))).alias("start"),
+                            F.get(p["found"], i).alias("match"), F.right(F.get(p["between"], i), F.lit(near)).alias("before"),
+                            F.left(F.get(p["between"], i + 1), F.lit(near)).alias("after"))
+
+        return F.flatten(F.transform(p["blocks"], lambda b, m: F.transform(
+            F.slice(b["sums"], F.lit(1), F.size(b["sums"]) - 1), lambda before, j: span(b, m, before, j))))
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
+    return F.when(F.regexp_like(text, F.lit(pattern)), once(once(parts, in_blocks), located)).otherwise(empty)
 
 
 def _luhn(digits: Column) -> Column:

@@ -261,6 +261,25 @@ def test_announced_secrets(spark):
         f"secret:{t.index('|')}:{t.rindex('|') - 1}" for t in secrets] + [""] * len(harmless)
 
 
+def test_long_values(spark):
+    """Made-up secrets whose first digit comes late or that hold many marks, among many plain tokens."""
+    late, marked = "abcdefgh" * 20 + "7", ".".join(["x"] * 60) + "9"
+    texts = [f"api key: {late} end", f"secret = {marked} end", "key." * 20_000] + ['token = "04dbebab91ab85687d33"', "order 1234567890123456 came"] * 200
+    got = by_id(personal_data.find_personal_data(spark.createDataFrame([(t, i, "", 0) for i, t in enumerate(texts)], SCHEMA)))
+    assert [got[i].spans for i in range(3)] == [f"secret:9:{9 + len(late)}", f"secret:9:{9 + len(marked)}", ""]
+
+
+def test_text_full_of_matches(spark):
+    """Places stay right over 100,000 matches in one text; the numbers are made up."""
+    numbers = [f"+49 30 {1234567 + i}" for i in range(100_000)]
+    text = spark.createDataFrame([(", ".join(numbers), 1, "", 0)], SCHEMA)
+    got, at, want = personal_data.find_personal_data(text).first(), 0, []
+    for n in numbers:
+        want.append(f"phone:{at}:{at + len(n)}")
+        at += len(n) + 2
+    assert got.n_phone == 100_000 and got.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
+
+
 def test_smallest_largest_shard():
     pick = random.Random(8)
     for _ in range(200):
