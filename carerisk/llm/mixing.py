@@ -17,7 +17,7 @@ from carerisk.sources.tables import read_table
 
 LEVELS = ("domain", "lang", "source")
 
-#: Weights of the children of a node, by level and value; others have weight 1.
+#: Weights of the children of a node, by level and value.
 WEIGHTS = {
     "domain": {"crawl": 0.5, "curated": 0.5},
     "lang": {"en": 0.7, "de": 0.1, "fr": 0.1, "es": 0.1},
@@ -49,6 +49,26 @@ def allocate(leaves: DataFrame, levels: tuple[str, ...], budget: int) -> DataFra
     return out
 
 
+def with_weights(leaves: DataFrame, levels: tuple[str, ...], listed: dict[str, Column]) -> DataFrame:
+    """Add weight_<level>: what part of its node's budget each child is due.
+
+    `listed` gives the weights of a level by value, null for values that aren't listed.  Those get
+    their share of the node's tokens, and listed ones divide the rest by their weights.  On a
+    level without weights all children are due the same.
+    """
+    for k, level in enumerate(levels):
+        if level not in listed:
+            leaves = leaves.withColumn(f"weight_{level}", F.lit(1.0))
+            continue
+        node = Window.partitionBy(F.lit(0), *levels[:k])
+        child = F.sum("tokens").over(Window.partitionBy(F.lit(0), *levels[:k], level))
+        leaves = leaves.withColumn("w", listed[level]).withColumn("of_child", F.col("tokens") / child)
+        others = F.coalesce(F.sum(F.when(F.col("w").isNull(), F.col("tokens"))).over(node), F.lit(0)) / F.sum("tokens").over(node)
+        due = F.col("w") / F.sum(F.col("w") * F.col("of_child")).over(node) * (1 - others)
+        leaves = leaves.withColumn(f"weight_{level}", F.coalesce(due, child / F.sum("tokens").over(node))).drop("w", "of_child")
+    return leaves
+
+
 def mix(docs: DataFrame, levels: tuple[str, ...] = LEVELS, weights: dict[str, dict[str, float]] | None = None,
         budget: int | None = None, max_epochs: int = 4, seed: int = 17) -> DataFrame:
     """Choose documents so that each source reaches its share of the token budget.
@@ -57,7 +77,8 @@ def mix(docs: DataFrame, levels: tuple[str, ...] = LEVELS, weights: dict[str, di
     node of its own, named '').  Tokens are words between white space.  The budget defaults
     to all tokens there are.  Returns a row for each chosen document: doc_id, the levels,
     n_tokens, epochs (how often it is read) and used_tokens (over all epochs; the last
-    document of a leaf may be used in part).  Nodes of weight 0, texts without words and
+    document of a leaf may be used in part).  Values that `weights` doesn't list get their share
+    of the tokens, so they are neither repeated nor left out.  Nodes of weight 0, texts without words and
     rows without an id are left out; repeated rows count as further documents.
     """
     weights = WEIGHTS if weights is None else weights
@@ -67,15 +88,10 @@ def mix(docs: DataFrame, levels: tuple[str, ...] = LEVELS, weights: dict[str, di
     rows = staged(rows, "token-counts")
     leaves = rows.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens"))
 
-    def weight(level: str) -> Column:
-        out = F.lit(1.0)
-        for value, w in weights.get(level, {}).items():
-            out = F.when(F.col(level) == value, float(w)).otherwise(out)
-        return out
-
-    leaves = leaves.withColumns({f"weight_{x}": weight(x) for x in levels})
-    usable = F.least(*(F.col(f"weight_{x}") for x in levels), F.lit(1.0)) > 0
-    leaves = staged(leaves.where(usable).withColumn("supply", F.col("tokens") * F.lit(float(max_epochs))), "leaves")
+    listed = {x: F.coalesce(*(F.when(F.col(x) == v, float(w)) for v, w in weights.get(x, {}).items()), F.lit(None).cast("double")) for x in levels}
+    usable = F.coalesce(F.least(*listed.values(), F.lit(1.0)), F.lit(1.0)) > 0
+    leaves = with_weights(leaves.where(usable), levels, {x: c for x, c in listed.items() if any(w > 0 for w in weights.get(x, {}).values())})
+    leaves = staged(leaves.withColumn("supply", F.col("tokens") * F.lit(float(max_epochs))), "leaves")
     if budget is None:
         budget = leaves.agg(F.sum("tokens")).first()[0] or 0
     granted = allocate(leaves, levels, budget).select(*levels, "tokens", F.round("granted").cast("long").alias("granted"))
