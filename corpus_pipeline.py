@@ -1,7 +1,8 @@
 """From crawled documents to shards of training data.
 
 Each stage takes the documents that the one before kept, with all their columns; the last
-returns every document's shard.
+returns every document's shard.  Rows without an id can't be judged beside others, so every
+stage leaves them out.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from carerisk.sources.tables import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't among the dropped ones; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents with an id that isn't among the dropped ones."""
+    return docs.where("doc_id IS NOT NULL").join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +30,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    """Keep one document of each group of near duplicates, and one of repeated rows with equal id and text."""
+    kept = _without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    repeated = staged(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return _without(kept, repeated).unionByName(again)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +44,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents in the proportions of the target mixture, once for each epoch that reads them."""
-    chosen = mix(with_domain(docs)).groupBy("doc_id").agg(F.max("epochs").alias("epochs"))
-    again = F.explode(F.sequence(F.lit(1), F.col("epochs")))
-    return docs.join(chosen, "doc_id").withColumn("epochs", again).select(*docs.columns)
+    epochs = "epochs"
+    while epochs in docs.columns:
+        epochs += "_"
+    chosen = mix(with_domain(docs)).groupBy("doc_id").agg(F.max("epochs").alias(epochs))
+    return docs.join(chosen, "doc_id").withColumn(epochs, F.explode(F.sequence(F.lit(1), F.col(epochs)))).select(*docs.columns)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
