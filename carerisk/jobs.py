@@ -3,7 +3,7 @@
 Every function here takes a ``SparkSession`` and the folder that holds the
 raw Parquet tables (``hospital_info.parquet``, ``readmission_records.parquet``,
 ``api_pages.parquet``, ``dataset_registry.parquet``,
-``dashboard_selections.parquet``) and returns a lazy DataFrame.  The star
+``dashboard_selections.parquet``, ``payment_adjustments.parquet``) and returns a lazy DataFrame.  The star
 tables are derived from the raw tables inside the same plan, so every job
 reads whole tables and its work grows with them.
 """
@@ -17,13 +17,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carerisk.plans import analyses, dashboard, history, load, model, quality, refresh, reports
+from carerisk.plans import analyses, dashboard, forecast, history, load, model, payments, quality, refresh, reports
 from carerisk.session import shared_dir
 from carerisk.streaming import arrivals, pages, upsert
 from carerisk.sources import api_pages, files, snapshots
 from carerisk.sources.tables import (
-    API_PAGES, DASHBOARD_SELECTIONS, DATASET_REGISTRY, HOSPITAL_INFO, READMISSION_RECORDS, read_table,
-    table_path,
+    API_PAGES, DASHBOARD_SELECTIONS, DATASET_REGISTRY, HOSPITAL_INFO, PAYMENT_ADJUSTMENTS, READMISSION_RECORDS, read_table,
 )
 
 
@@ -55,6 +54,13 @@ def load_readmission_detail(spark: SparkSession, root: str) -> DataFrame:
     return refresh.load_readmission_detail(spark, *raw_tables(spark, root), shared_dir(spark, "warehouse", "fact_readmission_detail"))
 
 
+def load_payment_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the payment fact in the shared folder and return it."""
+    return refresh.load_payment_adjustments(
+        spark, read_table(spark, root, PAYMENT_ADJUSTMENTS), load.load_dim_hospital(read_table(spark, root, HOSPITAL_INFO), load.load_time()),
+        shared_dir(spark, "warehouse", "fact_payment_adjustment"))
+
+
 # --- the nine analyses --------------------------------------------------------
 
 def worse_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -213,6 +219,25 @@ def ratio_median_by_state(spark: SparkSession, root: str) -> DataFrame:
     return reports.ratio_median_by_state(detail)
 
 
+# --- what the readmission penalty costs -----------------------------------------
+
+def facility_financial_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that each facility loses to the penalty per fiscal year, beside its risk tier."""
+    dim, _, detail = star(spark, root)
+    paid = payments.typed_payments(payments.assess_payments(read_table(spark, root, PAYMENT_ADJUSTMENTS), dim))
+    return payments.facility_financial_exposure(paid, dim, analyses.risk_tiers_unordered(dim, detail))
+
+
+def state_financial_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Payments lost to the penalty per fiscal year and state."""
+    return payments.state_financial_exposure(facility_financial_exposure(spark, root))
+
+
+def tier_penalty_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how strongly the facilities of each risk tier were really penalised."""
+    return payments.tier_penalty_agreement(facility_financial_exposure(spark, root))
+
+
 # --- modeling dataset and dashboard -------------------------------------------
 
 def modeling_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -437,6 +462,28 @@ def train_and_evaluate_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(report_path)
 
 
+# --- forecast of the next tier ---------------------------------------------------------
+
+def build_forecast_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's characteristics and results as of every snapshot, beside its tier in the next one."""
+    info, readm = raw_tables(spark, root)
+    results = history.snapshot_results(readm, load.load_dim_hospital(info, load.load_time()))
+    return forecast.build_forecast_dataset(results, history.dim_hospital_history(info))
+
+
+def forecast_risk_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from past snapshots which tier comes next, save model and test report, and forecast the tiers to come."""
+    out = shared_dir(spark, "forecasts", uuid.uuid4().hex)
+    rows = forecast.with_roles(build_forecast_dataset(spark, root).checkpoint())
+    fitted = forecast.fit_forecast(rows)
+    fitted.save(f"{out}/model")
+    tiers = forecast.forecast_tiers(fitted, rows)
+    tiers.write.parquet(f"{out}/forecasts")
+    stored = spark.read.parquet(f"{out}/forecasts")
+    model.classification_report(stored.where("role = 'test'"), "next_tier", "forecast_tier").write.parquet(f"{out}/report")
+    return stored
+
+
 # --- entry jobs that write tables -----------------------------------------------------
 
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -451,6 +498,12 @@ def refresh_all_analyses(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh_all_analyses(spark, info, readm, shared_dir(spark, "warehouse"))
 
 
+def refresh_financial_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star tables and the payment supplement, then write the penalty reports; one row per report."""
+    return refresh.refresh_financial_exposure(spark, *raw_tables(spark, root), read_table(spark, root, PAYMENT_ADJUSTMENTS),
+                                              shared_dir(spark, "exposure", _input_tag(root)))
+
+
 def refresh_from_download(spark: SparkSession, root: str) -> DataFrame:
     """Turn the captured download into snapshots, star tables and the modeling dataset behind the dashboard."""
     return refresh.refresh_from_download(spark, read_table(spark, root, DATASET_REGISTRY), read_table(spark, root, API_PAGES),

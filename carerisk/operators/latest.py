@@ -18,7 +18,7 @@ def distinct_with_repeats(rows: DataFrame, repeats_col: str | None) -> DataFrame
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(repeats_col)) if repeats_col else rows.distinct()
 
 
-def latest_snapshot_rows(rows: DataFrame, key: str, stamp: str = "snapshot_stamp",
+def latest_snapshot_rows(rows: DataFrame, key: str | list[str], stamp: str = "snapshot_stamp",
                          count_col: str | None = "key_rows", repeats_col: str | None = None) -> DataFrame:
     """Distinct rows of each key's latest ``stamp``, with the key's distinct-row count.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carerisk.functions.cleaning import parse_decimal_sql
+from carerisk.functions.cleaning import INT_MAX, INT_MIN, parse_decimal_sql, parse_whole_sql
 from carerisk.plans.analyses import OVER_EXPECTED, tier
 from carerisk.plans.load import assess_hospital_snapshots, assess_readmission_snapshots, typed_dim
 from carerisk.sources import files
@@ -106,19 +106,25 @@ def refresh_history(spark, hospital_info: DataFrame, history_root: str) -> DataF
     return spark.read.parquet(f"{base}/versions/{version}")
 
 
-def facility_tier_history(readmission_records: DataFrame, dim: DataFrame) -> DataFrame:
-    """Risk tier of each facility in every snapshot with an accepted readmission row.
-
-    Tiers are those of :func:`carerisk.plans.analyses.risk_tiers`, over one snapshot's rows.
-    """
+def snapshot_results(readmission_records: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each facility's conditions, discharges and risk tier in every snapshot with an accepted readmission row."""
     accepted = assess_readmission_snapshots(readmission_records, dim).filter(F.col("reject_reason").isNull())
     ratio = F.expr(parse_decimal_sql("excess_readmission_ratio"))
+    discharges = F.expr(parse_whole_sql("number_of_discharges", INT_MIN, INT_MAX, "INT"))
     counts = accepted.groupBy("facility_id", "snapshot_stamp").agg(
         F.count_if(ratio > OVER_EXPECTED).alias("conditions_over_expected"),
-        F.count("measure_name").alias("conditions_reported"))
+        F.count("measure_name").alias("conditions_reported"), F.sum(discharges).alias("total_discharges"))
     return counts.withColumn("risk_tier", tier(F.col("conditions_over_expected")))
 
 
+def facility_tier_history(readmission_records: DataFrame, dim: DataFrame) -> DataFrame:
+    """Risk tier of each facility in every snapshot with an accepted readmission row.
+
+    Tiers are those of :func:`carerisk.plans.analyses.risk_tiers`, over one snapshot's rows.
+    """
+    return snapshot_results(readmission_records, dim).drop("total_discharges")
+
+
 def facility_tier_trend(tiers: DataFrame, dim: DataFrame) -> DataFrame:
     """Each row of the tier history beside the facility's previous one, and whether the risk rose or fell."""
     by_time = Window.partitionBy("facility_id").orderBy("snapshot_stamp")

@@ -84,7 +84,8 @@ def chosen_readmission_rows(readmission_records: DataFrame) -> DataFrame:
     return latest_snapshot_rows(cleaned, "facility_id", count_col=None, repeats_col="raw_rows")
 
 
-def _record_json(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
+def record_json(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
+    """A row's values as one JSON text, for the quarantine."""
     return F.expr("to_json(struct(" + ", ".join(q(c) for c in df.columns if c not in exclude) + "))")
 
 
@@ -152,7 +153,7 @@ def dim_quarantine(assessed: DataFrame) -> DataFrame:
     return rejected.select(
         F.lit("dim_hospital").alias("table_name"), "facility_id", "snapshot_stamp",
         F.col("reject_reason").alias("reason"),
-        _record_json(rejected, ("key_rows", "raw_rows", "reject_reason")).alias("record"), "raw_rows")
+        record_json(rejected, ("key_rows", "raw_rows", "reject_reason")).alias("record"), "raw_rows")
 
 
 # --------------------------------------------------------------------------
@@ -204,7 +205,7 @@ def summary_quarantine(assessed_groups: DataFrame) -> DataFrame:
     return rejected.select(
         F.lit("fact_measure_summary").alias("table_name"), "facility_id", "snapshot_stamp",
         F.col("reject_reason").alias("reason"),
-        _record_json(rejected, ("reject_reason",)).alias("record"), F.lit(1).cast("long").alias("raw_rows"))
+        record_json(rejected, ("reject_reason",)).alias("record"), F.lit(1).cast("long").alias("raw_rows"))
 
 
 # --------------------------------------------------------------------------
@@ -267,7 +268,7 @@ def detail_quarantine(assessed: DataFrame) -> DataFrame:
     return rejected.select(
         F.lit("fact_readmission_detail").alias("table_name"), "facility_id", "snapshot_stamp",
         F.col("reject_reason").alias("reason"),
-        _record_json(rejected, ("rows_per_key", "raw_rows", "reject_reason")).alias("record"), "raw_rows")
+        record_json(rejected, ("rows_per_key", "raw_rows", "reject_reason")).alias("record"), "raw_rows")
 
 
 # --------------------------------------------------------------------------

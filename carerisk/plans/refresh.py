@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerisk.functions.rules import HOSPITAL_RULES, READMISSION_RULES
-from carerisk.plans import analyses, dashboard, load
+from carerisk.plans import analyses, dashboard, load, payments
 from carerisk.plans import model as tier_model
 from carerisk.session import shared_dir
 from carerisk.sources import files, snapshots
@@ -42,6 +43,12 @@ STAR_SCHEMAS = {
         "number_of_discharges int, number_of_readmissions int, start_date date, end_date date, footnote string"),
     QUARANTINE: "table_name string, facility_id string, snapshot_stamp string, reason string, record string, raw_rows long",
 }
+PAYMENTS = "fact_payment_adjustment"
+SCHEMAS = STAR_SCHEMAS | {
+    PAYMENTS: ("facility_id string, fiscal_year smallint, payment_adjustment_factor decimal(6,4), "
+               "base_operating_payments decimal(14,2), release_stamp string"),
+}
+
 
 def current_star_version(spark: SparkSession, star_root: str) -> str | None:
     """The folder of the last completed load under ``star_root``, if any."""
@@ -54,8 +61,8 @@ def read_loaded(spark: SparkSession, root: str, name: str) -> DataFrame:
     folder = current_star_version(spark, root)
     if folder is None:
         raise FileNotFoundError(f"no completed load under {root}")
-    columns = [c.strip().split(" ")[0] for c in re.split(r",(?![^()]*\))", STAR_SCHEMAS[name])]
-    return spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}").select(*columns)
+    columns = [c.strip().split(" ")[0] for c in re.split(r",(?![^()]*\))", SCHEMAS[name])]
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}").select(*columns)
 
 
 def read_star(spark: SparkSession, star_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -123,6 +130,14 @@ def load_readmission_detail(spark: SparkSession, hospital_info: DataFrame, readm
     return _replace_table(spark, root, "fact_readmission_detail", detail, load.detail_quarantine(assessed), load.load_time())
 
 
+def load_payment_adjustments(spark: SparkSession, supplement: DataFrame, dim: DataFrame, root: str) -> DataFrame:
+    """Replace the payment fact under ``root``, with the quarantine of rejected rows; return it."""
+    shared_dir(spark)
+    assessed = payments.assess_payments(supplement, dim).checkpoint()
+    return _replace_table(spark, root, PAYMENTS, payments.typed_payments(assessed), payments.payment_quarantine(assessed),
+                          load.load_time())
+
+
 def load_star_schema(spark: SparkSession, hospital_info: DataFrame, readmission_records: DataFrame,
                      star_root: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Build, validate and write the three star tables and the quarantine; return a manifest.
@@ -182,6 +197,31 @@ def refresh_all_analyses(spark: SparkSession, hospital_info: DataFrame, readmiss
     return manifest
 
 
+def _write_report(result: DataFrame, path: str) -> DataFrame:
+    """Replace a report's folder and return the stored rows."""
+    result.write.mode("overwrite").parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
+
+
+def refresh_financial_exposure(spark: SparkSession, hospital_info: DataFrame, readmission_records: DataFrame,
+                               supplement: DataFrame, root: str) -> DataFrame:
+    """Load the star tables and the payment fact, then write the penalty reports per facility, state and risk tier.
+
+    Returns one row per report with its row count.  A rerun replaces partial outputs.
+    """
+    base = root.rstrip("/")
+    load_star_schema(spark, hospital_info, readmission_records, f"{base}/star")
+    dim, _, detail = read_star(spark, f"{base}/star")
+    paid = load_payment_adjustments(spark, supplement, dim, f"{base}/{PAYMENTS}")
+    exposure = _write_report(payments.facility_financial_exposure(paid, dim, analyses.risk_tiers_unordered(dim, detail)),
+                             f"{base}/reports/facility_financial_exposure")
+    reports = {"facility_financial_exposure": exposure}
+    for report in (payments.state_financial_exposure, payments.tier_penalty_agreement):
+        reports[report.__name__] = _write_report(report(exposure), f"{base}/reports/{report.__name__}")
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows") for name, rows in reports.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def dashboard_refresh(spark: SparkSession, hospital_info: DataFrame, readmission_records: DataFrame,
                       selections: DataFrame, root: str) -> DataFrame:
     """Export and reload the modeling dataset, train and evaluate once, and write every view.

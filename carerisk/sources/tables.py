@@ -9,6 +9,7 @@ READMISSION_RECORDS = "readmission_records"
 API_PAGES = "api_pages"
 DATASET_REGISTRY = "dataset_registry"
 DASHBOARD_SELECTIONS = "dashboard_selections"
+PAYMENT_ADJUSTMENTS = "payment_adjustments"
 
 MEASURE_GROUPS = ("mortality", "readmission", "safety", "patient_experience", "timely_effective")
 GROUP_COUNT_FIELDS = ("facility_measure_count", "group_measure_count", "count_better",

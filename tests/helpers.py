@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 RAW_TABLES = ("hospital_info", "readmission_records", "api_pages", "dataset_registry",
-              "dashboard_selections")
+              "dashboard_selections", "payment_adjustments")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
