@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carerisk.plans import analyses, dashboard, forecast, history, load, model, payments, quality, refresh, reports
 from carerisk.session import shared_dir
 from carerisk.streaming import arrivals, pages, upsert
-from carerisk.sources import api_pages, files, snapshots
+from carerisk.sources import api_pages, buckets, files, snapshots
 from carerisk.sources.tables import (
     API_PAGES, DASHBOARD_SELECTIONS, DATASET_REGISTRY, HOSPITAL_INFO, PAYMENT_ADJUSTMENTS, READMISSION_RECORDS, read_table,
 )
@@ -358,9 +358,9 @@ def orphan_detail_rows(spark: SparkSession, root: str) -> DataFrame:
 # --- facility history -------------------------------------------------------------
 
 def dim_hospital_history(spark: SparkSession, root: str) -> DataFrame:
-    """The facility history table kept under the shared folder, merged with any newer snapshots."""
+    """The facility history table kept under the shared folder, rebuilt only where records changed."""
     return history.refresh_history(spark, read_table(spark, root, HOSPITAL_INFO),
-                                   _stream_work(spark, "dim_hospital_history", root))
+                                   _stream_work(spark, "dim_hospital_history", root, HOSPITAL_INFO, restart=False))
 
 
 def snapshot_rating_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -523,23 +523,26 @@ def _input_tag(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
-def _stream_work(spark: SparkSession, name: str, root: str, *tables: str) -> str:
+def _stream_work(spark: SparkSession, name: str, root: str, *tables: str, restart: bool = True) -> str:
     """A job's work folder (checkpoints, state, outputs) for one input folder.
 
     A rerun over the same folder resumes from its checkpoints, also in a new
     application.  When a file that was seen before has changed or gone, the
     job starts over in a new work folder, because file streams tell files by
-    name only.
+    name only; jobs that compare the rows themselves pass ``restart=False``.
+    The size of the files at the start decides how many buckets the job's tables have.
     """
     base = shared_dir(spark, "stream-tables", f"{name}_{_input_tag(root)}")
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
-        [f"{root.rstrip('/')}/{t}*.parquet" for t in tables]).select("path", "length", "modificationTime")
-    now = {r.path: f"{r.length} {r.modificationTime}" for r in listed.collect()}
+        [f"{root.rstrip('/')}/{t}*.parquet" for t in tables]).select("path", "length", "modificationTime").collect()
+    now = {r.path: f"{r.length} {r.modificationTime}" for r in listed}
     known = json.loads(files.read_text(spark, f"{base}/_INPUT") or '{"run": 0, "files": {}}')
-    if any(now.get(path) != state for path, state in known["files"].items()):
+    if restart and any(now.get(path) != state for path, state in known["files"].items()):
         known["run"] += 1
     files.write_text(spark, f"{base}/_INPUT", json.dumps({"run": known["run"], "files": now}))
-    return f"{base}/{known['run']}"
+    work = f"{base}/{known['run']}"
+    buckets.bucket_count(spark, work, sum(r.length for r in listed))
+    return work
 
 
 def stream_dim_hospital_upsert(spark: SparkSession, root: str) -> DataFrame:

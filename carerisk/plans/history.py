@@ -10,13 +10,16 @@ so a window partition never grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carerisk.functions.cleaning import INT_MAX, INT_MIN, parse_decimal_sql, parse_whole_sql
+from carerisk.functions.cleaning import INT_MAX, INT_MIN, clean_text, parse_decimal_sql, parse_whole_sql
 from carerisk.plans.analyses import OVER_EXPECTED, tier
 from carerisk.plans.load import assess_hospital_snapshots, assess_readmission_snapshots, typed_dim
 from carerisk.sources import files
+from carerisk.sources.buckets import BUCKET, bucket_count, bucket_of, read_state, replace_buckets, with_markers
 
 TRACKED = ("facility_name", "state", "hospital_type", "hospital_ownership", "emergency_services",
            "hospital_overall_rating")
@@ -87,23 +90,29 @@ def snapshot_rating_changes(hospital_info: DataFrame) -> DataFrame:
                           direction.alias("direction"))
 
 
-def refresh_history(spark, hospital_info: DataFrame, history_root: str) -> DataFrame:
+def refresh_history(spark: SparkSession, hospital_info: DataFrame, history_root: str) -> DataFrame:
     """Keep a written history table equal to the history of all raw rows.
 
-    The table lives in ``history_root/versions/<n>``; ``history_root/_CURRENT``
-    names the latest version and the row count and hash sum of the records it
-    was built from.  Any other records, also late rows of an old snapshot,
-    lead to a new version; the same ones leave the table as it is.
+    The table lies in buckets of facilities, and a file beside it holds the row
+    count and hash sum of the records that each bucket was built from.  Only buckets
+    whose records differ are built anew, also for late rows of an old snapshot.
     """
     base = history_root.rstrip("/")
-    rows, total = hospital_info.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*hospital_info.columns).cast("decimal(20,0)"))).first()
-    state = f"{rows}/{total}"
-    version, _, built_from = (files.read_text(spark, f"{base}/_CURRENT") or "-1 ").partition(" ")
-    if built_from != state:
-        version = int(version) + 1
-        dim_hospital_history(hospital_info).write.mode("overwrite").parquet(f"{base}/versions/{version}")
-        files.write_text(spark, f"{base}/_CURRENT", f"{version} {state}")
-    return spark.read.parquet(f"{base}/versions/{version}")
+    buckets = bucket_count(spark, base)
+    rows = hospital_info.withColumn(BUCKET, bucket_of(buckets, clean_text("facility_id")))
+    digest = F.sum(F.xxhash64(*hospital_info.columns).cast("decimal(20,0)"))
+    now = {str(r[0]): f"{r[1]}/{r[2]}" for r in rows.groupBy(BUCKET).agg(F.count(F.lit(1)), digest).collect()}
+    built_from = json.loads(files.read_text(spark, f"{base}/_BUILT_FROM") or "{}")
+    changed = sorted(int(b) for b in now.keys() | built_from.keys() if now.get(b) != built_from.get(b))
+    if changed:
+        history = dim_hospital_history(rows.where(F.col(BUCKET).isin(changed)).drop(BUCKET))
+        history = history.withColumn(BUCKET, bucket_of(buckets, "facility_id"))
+        replace_buckets(spark, with_markers(history, changed), f"{base}/history", changed)
+        files.write_text(spark, f"{base}/_BUILT_FROM", json.dumps(now))
+    stored = read_state(spark, f"{base}/history")
+    if stored is None:
+        return dim_hospital_history(hospital_info)
+    return stored.where("facility_id IS NOT NULL").select(*HISTORY_COLUMNS)
 
 
 def snapshot_results(readmission_records: DataFrame, dim: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made itself in this process."""
+    made, fs = _fs(spark, folder)
+    fs.delete(made, True)
+
+
 class Workspace:
     """A new folder that is removed, with all it holds, when the ``with`` block ends."""
 
@@ -70,5 +76,4 @@ class Workspace:
         return self.path
 
     def __exit__(self, *_) -> None:
-        made, fs = _fs(self.spark, self.path)
-        fs.delete(made, True)
+        remove(self.spark, self.path)

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerisk.sources.api_pages import RUN_KEY, unwrap_api_pages
-from carerisk.streaming.upsert import BUCKET, bucket_of, raw_stream, read_state, replace_buckets, run_available
+from carerisk.sources.buckets import BUCKET, bucket_count, bucket_of, read_state, replace_buckets, with_markers
+from carerisk.streaming.upsert import raw_stream, run_available
 
 
 def stream_page_ingest(spark: SparkSession, root: str, work: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     base = work.rstrip("/")
     attempts, store = f"{base}/attempts", f"{base}/records"
+    bucket = bucket_of(bucket_count(spark, base), *RUN_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(BUCKET, bucket_of(*RUN_KEY))
+        batch = batch.withColumn(BUCKET, bucket)
         touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
         if not touched:
             return
@@ -31,9 +33,8 @@ def stream_page_ingest(spark: SparkSession, root: str, work: str,
             batch = earlier.filter(F.col(BUCKET).isin(touched)).unionByName(batch)
         replace_buckets(spark, batch.dropDuplicates(["page_id"]), attempts, touched)
         runs = read_state(spark, attempts).filter(F.col(BUCKET).isin(touched))
-        records = unwrap_api_pages(runs).withColumn(BUCKET, bucket_of(*RUN_KEY))
-        marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        replace_buckets(spark, records.unionByName(marker, allowMissingColumns=True), store, touched)
+        records = unwrap_api_pages(runs).withColumn(BUCKET, bucket)
+        replace_buckets(spark, with_markers(records, touched), store, touched)
 
     run_available(raw_stream(spark, root, "api_pages", max_files_per_trigger).writeStream.foreachBatch(apply),
                   f"{base}/checkpoints/api_pages")

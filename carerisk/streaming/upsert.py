@@ -10,62 +10,26 @@ snapshot changes nothing, and re-running a batch after a failure never applies
 it twice.  The star tables are derived from the state exactly as the batch
 load derives them from the raw tables.
 
-State and results are Parquet tables partitioned by a hash bucket of the
-facility id.  A batch reads and rewrites only the buckets it touches, so the
-work per batch follows the batch, not the table.  New versions of buckets go to
-a folder of their own, and a small file that names each bucket's version is
-replaced last: a stop at any point leaves the table of the last whole batch.
+State and results are tables in hash buckets of the facility id (see
+:mod:`carerisk.sources.buckets`).  A batch reads and rewrites only the buckets it
+touches, and a stop at any point leaves the table of the last whole batch.
 Streaming progress is checkpointed by Structured Streaming under the shared folder.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carerisk.functions.numeric import round_ratio
 from carerisk.operators.latest import latest_snapshot_rows
 from carerisk.plans import analyses, load
-from carerisk.sources import files
-
-BUCKETS = 64  # hash buckets of the facility id in every state table
-BUCKET = "_bucket"
-VERSION = "_version"
-
-
-def bucket_of(*keys: str) -> F.Column:
-    """The bucket of the named columns, by default of the facility id."""
-    return F.pmod(F.xxhash64(*[F.coalesce(F.col(key), F.lit("")) for key in keys or ("facility_id",)]), F.lit(BUCKETS)).cast("int")
-
-
-def _versions(spark: SparkSession, path: str) -> dict[str, str]:
-    """The current version of every bucket that the table has."""
-    return json.loads(files.read_text(spark, f"{path}/_CURRENT") or "{}")
-
-
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current buckets of a table, or None before the first batch."""
-    current = _versions(spark, path)
-    if not current:
-        return None
-    folders = [f"{path}/{VERSION}={version}/{BUCKET}={bucket}" for bucket, version in current.items()]
-    return spark.read.option("basePath", path).parquet(*folders).drop(VERSION)
-
-
-def replace_buckets(spark: SparkSession, df: DataFrame, path: str, touched: list[int]) -> None:
-    """Write new versions of the touched buckets, each of which has a row, then make them the current ones."""
-    version = uuid.uuid4().hex
-    df.write.partitionBy(BUCKET).parquet(f"{path}/{VERSION}={version}")
-    current = _versions(spark, path) | {str(bucket): version for bucket in touched}
-    files.write_text(spark, f"{path}/_CURRENT", json.dumps(current))
+from carerisk.sources.buckets import BUCKET, MIN_BUCKETS, bucket_count, bucket_of, read_state, replace_buckets, with_markers
 
 
-def merge_snapshot_rows(spark: SparkSession, cleaned_batch: DataFrame, state_path: str) -> list[int]:
+def merge_snapshot_rows(spark: SparkSession, cleaned_batch: DataFrame, state_path: str, buckets: int = MIN_BUCKETS) -> list[int]:
     """Merge cleaned rows (arrival time dropped) into the snapshot state; return touched buckets."""
-    batch = cleaned_batch.withColumn(BUCKET, bucket_of())
+    batch = cleaned_batch.withColumn(BUCKET, bucket_of(buckets, "facility_id"))
     touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
     if not touched:
         return []
@@ -123,7 +87,7 @@ def stream_hospital_state(spark: SparkSession, root: str, state_path: str, work:
     """Merge the facility record stream into the facility snapshot state."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         cleaned = load.clean_hospital_info(batch).drop("received_at")
-        touched = merge_snapshot_rows(spark, cleaned, state_path)
+        touched = merge_snapshot_rows(spark, cleaned, state_path, bucket_count(spark, work))
         if on_batch:
             on_batch(batch_id, touched)
 
@@ -136,7 +100,7 @@ def stream_readmission_state(spark: SparkSession, root: str, state_path: str, wo
     """Merge the readmission record stream into the readmission snapshot state."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         cleaned = load.clean_readmission_records(batch).drop("received_at")
-        touched = merge_snapshot_rows(spark, cleaned, state_path)
+        touched = merge_snapshot_rows(spark, cleaned, state_path, bucket_count(spark, work))
         if on_batch:
             on_batch(batch_id, touched)
 
@@ -154,11 +118,8 @@ def refresh_tier_buckets(spark: SparkSession, work: str, touched: list[int]) ->
     readm = readm.filter(F.col(BUCKET).isin(touched))
     dim = dim_from_state(hospitals)
     detail = detail_from_state(readm, dim)
-    tiers = analyses.risk_tiers_unordered(dim, detail).withColumn(BUCKET, bucket_of())
-    # buckets that lost every tiered facility still need a row
-    marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-    tiers_all = tiers.unionByName(marker, allowMissingColumns=True)
-    replace_buckets(spark, tiers_all, f"{work}/tiers", touched)
+    tiers = analyses.risk_tiers_unordered(dim, detail).withColumn(BUCKET, bucket_of(bucket_count(spark, work), "facility_id"))
+    replace_buckets(spark, with_markers(tiers, touched), f"{work}/tiers", touched)
 
 
 def refresh_dim_buckets(spark: SparkSession, work: str, touched: list[int]) -> None:
@@ -166,9 +127,8 @@ def refresh_dim_buckets(spark: SparkSession, work: str, touched: list[int]) -> N
     if not touched:
         return
     hospitals = read_state(spark, f"{work}/state/hospital_info").filter(F.col(BUCKET).isin(touched))
-    marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-    dim = dim_from_state(hospitals).withColumn(BUCKET, bucket_of())
-    replace_buckets(spark, dim.unionByName(marker, allowMissingColumns=True), f"{work}/dim", touched)
+    dim = dim_from_state(hospitals).withColumn(BUCKET, bucket_of(bucket_count(spark, work), "facility_id"))
+    replace_buckets(spark, with_markers(dim, touched), f"{work}/dim", touched)
 
 
 def read_dim(spark: SparkSession, work: str) -> DataFrame:
@@ -183,11 +143,10 @@ def refresh_fact_buckets(spark: SparkSession, work: str, touched: list[int]) ->
         return
     dim = dim_from_state(hospitals.filter(F.col(BUCKET).isin(touched)))
     readm = readm.filter(F.col(BUCKET).isin(touched))
-    marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-    fact = detail_from_state(readm, dim).withColumn(BUCKET, bucket_of())
-    replace_buckets(spark, fact.unionByName(marker, allowMissingColumns=True), f"{work}/fact", touched)
-    rejected = detail_quarantine_from_state(readm, dim).withColumn(BUCKET, bucket_of())
-    replace_buckets(spark, rejected.unionByName(marker, allowMissingColumns=True), f"{work}/quarantine", touched)
+    fact = detail_from_state(readm, dim).withColumn(BUCKET, bucket_of(bucket_count(spark, work), "facility_id"))
+    replace_buckets(spark, with_markers(fact, touched), f"{work}/fact", touched)
+    rejected = detail_quarantine_from_state(readm, dim).withColumn(BUCKET, bucket_of(bucket_count(spark, work), "facility_id"))
+    replace_buckets(spark, with_markers(rejected, touched), f"{work}/quarantine", touched)
 
 
 def read_fact(spark: SparkSession, work: str) -> DataFrame:
@@ -211,17 +170,15 @@ def refresh_exposure(spark: SparkSession, work: str, touched: list[int]) -> None
     per_facility = (detail.filter(F.col("excess_readmission_ratio").isNotNull())
                     .groupBy("state", "facility_id")
                     .agg(F.max(F.col("excess_readmission_ratio") > analyses.OVER_EXPECTED).alias("at_risk"))
-                    .withColumn(BUCKET, bucket_of()))
-    marker = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-    replace_buckets(spark, per_facility.unionByName(marker, allowMissingColumns=True), f"{work}/exposure_facilities", touched)
+                    .withColumn(BUCKET, bucket_of(bucket_count(spark, work), "facility_id")))
+    replace_buckets(spark, with_markers(per_facility, touched), f"{work}/exposure_facilities", touched)
     facilities = read_state(spark, f"{work}/exposure_facilities").filter(F.col("facility_id").isNotNull())
     states = facilities.groupBy("state").agg(
         F.count(F.lit(1)).alias("hospitals_reporting"), F.count_if("at_risk").alias("hospitals_at_risk"))
     out = states.select("state", "hospitals_reporting", "hospitals_at_risk",
                         round_ratio(F.lit(100) * F.col("hospitals_at_risk"), F.col("hospitals_reporting"), 1)
                         .alias("pct_hospitals_at_risk"))
-    marker = spark.createDataFrame([(0,)], f"{BUCKET} int")
-    replace_buckets(spark, out.withColumn(BUCKET, F.lit(0)).unionByName(marker, allowMissingColumns=True), f"{work}/state_exposure", [0])
+    replace_buckets(spark, with_markers(out.withColumn(BUCKET, F.lit(0)), [0]), f"{work}/state_exposure", [0])
 
 
 def read_exposure(spark: SparkSession, work: str) -> DataFrame:

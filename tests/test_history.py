@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from carerisk.plans import history
@@ -53,3 +55,21 @@ def test_late_rows_of_an_old_snapshot_are_merged(spark, small_dir, tmp_path):
     merged = history.refresh_history(spark, info, str(tmp_path))
     full = history.dim_hospital_history(info)
     assert as_multiset([tuple(r) for r in merged.collect()]) == as_multiset([tuple(r) for r in full.collect()])
+
+
+def test_a_late_row_rewrites_only_its_bucket(spark, small_dir, tmp_path):
+    info = read_table(spark, small_dir, "hospital_info")
+    one = info.where("trim(facility_id) <> ''").agg(F.min("facility_id")).first()[0]
+    history.refresh_history(spark, info.where(F.col("facility_id") != one), str(tmp_path))
+    before = json.loads((tmp_path / "history/_CURRENT").read_text())
+    merged = history.refresh_history(spark, info, str(tmp_path))
+    after = json.loads((tmp_path / "history/_CURRENT").read_text())
+    assert sum(before.get(bucket) != version for bucket, version in after.items()) == 1
+    assert as_multiset([tuple(r) for r in merged.collect()]) == as_multiset([tuple(r) for r in history.dim_hospital_history(info).collect()])
+
+
+def test_history_follows_removed_rows_and_empty_tables(spark, small_dir, tmp_path):
+    info = read_table(spark, small_dir, "hospital_info")
+    assert history.refresh_history(spark, info.limit(0), str(tmp_path)).count() == 0
+    assert history.refresh_history(spark, info, str(tmp_path)).count() > 0
+    assert history.refresh_history(spark, info.limit(0), str(tmp_path)).count() == 0

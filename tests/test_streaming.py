@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carerisk.plans import analyses, load
-from carerisk.sources import api_pages
+from carerisk.sources import api_pages, buckets
 from carerisk.sources.tables import read_table
 from carerisk.streaming import arrivals, pages, upsert
 from tests.helpers import as_multiset
@@ -94,7 +94,7 @@ def test_a_stop_before_new_versions_count_loses_nothing(spark, small_dir, tmp_pa
     with monkeypatch.context() as patch:
         def stop(*_):
             raise OSError("stopped")
-        patch.setattr(upsert.files, "write_text", stop)
+        patch.setattr(buckets.files, "write_text", stop)
         with pytest.raises(OSError, match="stopped"):
             upsert.merge_snapshot_rows(spark, cleaned.filter(~half), state)
     assert _rows(upsert.read_state(spark, state)) == before
@@ -103,6 +103,18 @@ def test_a_stop_before_new_versions_count_loses_nothing(spark, small_dir, tmp_pa
     assert _rows(upsert.read_dim(spark, work)) == _rows(load.load_dim_hospital(info).drop("loaded_at"))
 
 
+def test_storage_stays_level_over_many_batches(spark, small_dir, tmp_path):
+    state = str(tmp_path / "state")
+    cleaned = load.clean_hospital_info(read_table(spark, small_dir, "hospital_info")).drop("received_at").where("facility_id < '2'").cache()
+    held = []
+    for _ in range(8):
+        upsert.merge_snapshot_rows(spark, cleaned, state)
+        held.append(len(glob.glob(f"{state}/_version=*/_bucket=*/*.parquet")))
+    assert held[2] == 3 * held[0] and set(held[2:]) == {held[2]}
+    assert upsert.dim_from_state(upsert.read_state(spark, state)).count() == load.typed_dim(
+        load.assess_chosen_hospitals(load.latest_snapshot_rows(cleaned, "facility_id")).where("reject_reason IS NULL"), None).count()
+
+
 def test_state_exposure_matches_batch(spark, small_dir, tmp_path):
     work = str(tmp_path / "work")
     refresh = lambda _, touched: upsert.refresh_exposure(spark, work, touched)
