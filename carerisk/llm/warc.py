@@ -5,6 +5,10 @@ header first and steps over records that a pushed-down filter rules out.  Record
 members that carry their own length (the "sl" extra field), so a skipped record is not
 inflated beyond its header.  `df.write.format("warc")` writes such archives; a manifest
 written last names the files of completed tasks, and readers of the folder go by it.
+
+Archives of other writers are read tolerantly: any header encoding and spacing, chunked
+bodies, and digests of other kinds, which are not checked.  What is wrong with a record stands
+in its column `problem`.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -28,7 +33,7 @@ from carerisk.llm.staging import new_folder
 from carerisk.sources.tables import read_table
 
 SCHEMA = ("record_type string, record_id string, target_uri string, payload_digest string, refers_to string, "
-          "payload_bytes long, payload binary")
+          "payload_bytes long, payload binary, problem string")
 
 #: The header behind each column that filters may name.
 HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri",
@@ -37,6 +42,12 @@ MANIFEST = "_manifest.json"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
+#: The line before each chunk of a body: its size in hexadecimal digits, and extensions.
+CHUNK = re.compile(rb"([0-9A-Fa-f]{1,8})[^\r\n]*\r\n")
+
+#: A record whose header goes on beyond this size is unreadable.
+HEADER_BYTES = 16 << 20
+
 #: A task begins another archive at this size; files up to it are read together.
 FILE_BYTES = 128 << 20
 
@@ -106,8 +117,8 @@ class Files(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str, payloads: bool):
-        self.path, self.payloads = path, payloads
+    def __init__(self, path: str, payloads: bool, strict: bool):
+        self.path, self.payloads, self.strict = path, payloads, strict
         self.wanted: dict[str, set[str]] = {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
@@ -145,7 +156,7 @@ class WarcReader(DataSourceReader):
             with store.open_input_file(name) as source:
                 for row in self._records(source):
                     rows.append(row)
-                    size += len(row[-1] or b"")
+                    size += len(row[-2] or b"")
                     if size > 8 << 20 or len(rows) == 5000:
                         yield _batch(rows)
                         rows, size = [], 0
@@ -157,29 +168,77 @@ class WarcReader(DataSourceReader):
         while at < end:
             source.seek(at)
             part = _Part(source, at)
-            head = part.until(b"\r\n\r\n")
-            fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:] if ": " in x)
-            fields = {k.lower(): v for k, v in fields.items()}
-            row = {c: fields.get(h) for c, h in HEADERS.items()}
-            for c in ("record_id", "refers_to"):
-                row[c] = row[c] and row[c].strip("<>")
-            row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
-            length, payload = int(fields.get("content-length", 0)), None
-            wanted = all(row[c] in values for c, values in self.wanted.items())
-            if wanted and self.payloads and row["record_type"] != "revisit":
-                payload = part.take(length)
-                if fields.get("content-type", "").startswith("application/http"):
-                    payload = payload.partition(b"\r\n\r\n")[2]
-                if row["payload_digest"] and row["payload_digest"] != payload_digest(payload):
-                    raise ValueError(f"{row['record_id']}: the payload doesn't have its digest")
-            at = part.next_record(length if payload is None else 0)
-            if wanted:
-                size = fields.get("x-payload-length")
-                yield (*(row[c] for c in HEADERS), int(size) if size else payload and len(payload), payload)
+            row, size, payload, problem = dict.fromkeys(HEADERS), None, None, None
+            try:
+                fields = _fields(part.until(b"\r\n\r\n"))
+                row = _named(fields)
+                length = int(fields["content-length"])
+                if self._wants(row) and self.payloads and row["record_type"] != "revisit":
+                    payload, problem = _payload(fields, row["payload_digest"], part.take(length))
+                size = int(fields["x-payload-length"]) if "x-payload-length" in fields else None if payload is None else len(payload)
+                following = part.next_record(length if payload is None else 0)
+            except (EOFError, KeyError, ValueError, zlib.error) as error:
+                payload, problem = None, f"unreadable: {error}"
+                following = at + part.size if part.size else end
+            if problem and self.strict:
+                raise ValueError(f"{row['record_id']}: {problem}")
+            if self._wants(row):
+                yield (*row.values(), size, payload, problem)
+            at = following
+
+    def _wants(self, row: dict[str, str | None]) -> bool:
+        return all(row[c] in values for c, values in self.wanted.items())
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; lines that begin with a blank continue the one before."""
+    if not head.startswith(b"WARC/"):
+        raise ValueError("no record begins here")
+    try:
+        text = head.decode()
+    except UnicodeDecodeError:
+        text = head.decode("latin-1")
+    lines = text.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, colon, value in (x.partition(":") for x in lines) if colon}
+
+
+def _named(fields: dict[str, str]) -> dict[str, str | None]:
+    """The columns that come from headers: ids without brackets, SHA-1 digests without their prefix."""
+    row = {c: fields.get(h) for c, h in HEADERS.items()}
+    for c in ("record_id", "refers_to"):
+        row[c] = row[c] and row[c].strip("<>")
+    row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
+    return row
+
+
+def _payload(fields: dict[str, str], digest: str | None, block: bytes) -> tuple[bytes, str | None]:
+    """A record's payload, without HTTP headers and chunk marks, and what is wrong with it.
+
+    Some writers take the digest of a chunked body with its marks, so either one will do.
+    """
+    body = payload = block
+    if fields.get("content-type", "").startswith("application/http"):
+        head, _, body = block.partition(b"\r\n\r\n")
+        chunked = re.search(rb"(?im)^transfer-encoding:[^\r\n]*chunked", head)
+        payload = _unchunked(body) if chunked else body
+    checked = digest and re.fullmatch("[A-Z2-7]{32}", digest)
+    return payload, "the payload doesn't have its digest" if checked and digest not in (payload_digest(payload), payload_digest(body)) else None
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The body without its chunk marks, or as it is where they don't add up (some writers remove them)."""
+    parts, at = [], 0
+    while mark := CHUNK.match(body, at):
+        size = int(mark[1], 16)
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[mark.end():mark.end() + size])
+        at = mark.end() + size + 2
+    return body
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (*[pa.string()] * 5, pa.int64(), pa.binary())
+    kinds = (*[pa.string()] * 5, pa.int64(), pa.binary(), pa.string())
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [x.split()[0] for x in SCHEMA.split(", ")])
 
 
@@ -197,14 +256,16 @@ class _Part:
         source.seek(at)
 
     def _more(self, step: int) -> None:
-        data = self.source.read(step)
+        data = b"" if self.inflater and self.inflater.eof else self.source.read(step)
         if not data:
-            raise EOFError("an archive ends within a record")
+            raise EOFError("the archive ends within the record")
         self.buffer += self.inflater.decompress(data) if self.inflater else data
 
     def until(self, mark: bytes) -> bytes:
         while mark not in self.buffer:
-            self._more(self.STEP)
+            if len(self.buffer) > HEADER_BYTES:
+                raise ValueError("its header has no end")
+            self._more(max(self.STEP, len(self.buffer)))
         head, _, self.buffer = self.buffer.partition(mark)
         return head
 
@@ -224,7 +285,10 @@ class _Part:
         if self.size:
             return self.at + self.size
         if self.inflater is None:
-            return self.source.tell() - len(self.buffer) + rest + 4
+            after = self.source.tell() - len(self.buffer) + rest
+            if after > self.source.size():
+                raise EOFError("the archive ends within the record")
+            return after + 4
         while not self.inflater.eof:
             self.buffer = b""
             self._more(1 << 16)
@@ -232,7 +296,7 @@ class _Part:
 
 
 class WarcDataSource(DataSource):
-    """Options: path (a folder or one archive); payloads=false leaves payloads undecoded."""
+    """Options: path (a folder or one archive); payloads=false leaves payloads undecoded; strict=true fails on a bad record."""
 
     @classmethod
     def name(cls) -> str:
@@ -242,21 +306,24 @@ class WarcDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"], self.options.get("payloads", "true").lower() == "true")
+        return WarcReader(self.options["path"], self.options.get("payloads", "true").lower() == "true",
+                          self.options.get("strict", "false").lower() == "true")
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         return WarcWriter(self.options["path"])
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, payloads: bool = True, strict: bool = False) -> DataFrame:
     """Records of the archives in a folder; equality filters on headers are pushed down.
 
     Call this anew for each filter: Spark keeps the filters once pushed to a loaded source,
-    also for later queries on the same DataFrame.
+    also for later queries on the same DataFrame.  A record that can't be read gives a row with
+    its `problem`, unless a filter rules it out; where its end is unknown too, the rest of its
+    archive is left out.  With `strict` the job fails instead.
     """
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").option("payloads", str(payloads).lower()).load(path)
+    return spark.read.format("warc").option("payloads", str(payloads).lower()).option("strict", str(strict).lower()).load(path)
 
 
 def write_pages(pages: DataFrame, path: str) -> None:
@@ -290,7 +357,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive the `pages` table and read the archives back, checking every payload's digest."""
     path = new_folder(spark, "warc")
     write_pages(read_table(spark, root, "pages"), path)
-    responses = read_warc(spark, path).where("record_type = 'response'")
-    revisits = read_warc(spark, path, payloads=False).where("record_type = 'revisit'")
+    responses = read_warc(spark, path, strict=True).where("record_type = 'response'")
+    revisits = read_warc(spark, path, payloads=False, strict=True).where("record_type = 'revisit'")
     sized = responses.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
     return page_records(sized.unionByName(revisits))
