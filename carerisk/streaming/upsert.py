@@ -10,6 +10,10 @@ snapshot changes nothing, and re-running a batch after a failure never applies
 it twice.  The star tables are derived from the state exactly as the batch
 load derives them from the raw tables.
 
+The readmission state also counts the raw rows that each of its rows stands for, as the
+quarantine reports them.  The counts are kept per batch, so a batch that runs again
+replaces its own counts.
+
 State and results are tables in hash buckets of the facility id (see
 :mod:`carerisk.sources.buckets`).  A batch reads and rewrites only the buckets it
 touches, and a stop at any point leaves the table of the last whole batch.
@@ -26,17 +30,31 @@ from carerisk.operators.latest import latest_snapshot_rows
 from carerisk.plans import analyses, load
 from carerisk.sources.buckets import BUCKET, MIN_BUCKETS, bucket_count, bucket_of, read_state, replace_buckets, with_markers
 
+BATCH = "_batch"
+RAW_ROWS = "raw_rows"
+
 
-def merge_snapshot_rows(spark: SparkSession, cleaned_batch: DataFrame, state_path: str, buckets: int = MIN_BUCKETS) -> list[int]:
-    """Merge cleaned rows (arrival time dropped) into the snapshot state; return touched buckets."""
+def merge_snapshot_rows(spark: SparkSession, cleaned_batch: DataFrame, state_path: str, buckets: int = MIN_BUCKETS,
+                        batch_id: int | None = None) -> list[int]:
+    """Merge cleaned rows (arrival time dropped) into the snapshot state; return touched buckets.
+
+    With a ``batch_id``, the state holds a row once for each batch that brought it, with
+    the number of times it came there in ``raw_rows``.
+    """
     batch = cleaned_batch.withColumn(BUCKET, bucket_of(buckets, "facility_id"))
     touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
     if not touched:
         return []
+    if batch_id is not None:
+        batch = latest_snapshot_rows(batch, "facility_id", count_col=None, repeats_col=RAW_ROWS).withColumn(
+            BATCH, F.lit(batch_id).cast("long"))
     state = read_state(spark, state_path)
     rows = batch
     if state is not None:
-        rows = state.filter(F.col(BUCKET).isin(touched)).unionByName(batch)
+        held = state.filter(F.col(BUCKET).isin(touched))
+        if batch_id is not None:
+            held = held.filter(F.col(BATCH) != batch_id)
+        rows = held.unionByName(batch)
     merged = latest_snapshot_rows(rows, "facility_id", count_col=None)
     replace_buckets(spark, merged, state_path, touched)
     return touched
@@ -51,13 +69,15 @@ def dim_from_state(hospital_state: DataFrame) -> DataFrame:
 
 def detail_from_state(readmission_state: DataFrame, dim: DataFrame) -> DataFrame:
     """The readmission fact from the readmission snapshot state and a dimension."""
-    chosen = latest_snapshot_rows(readmission_state.drop(BUCKET), "facility_id", count_col=None)
+    chosen = latest_snapshot_rows(readmission_state.drop(BUCKET, BATCH, RAW_ROWS), "facility_id", count_col=None)
     assessed = load.assess_chosen_readmissions(chosen, dim)
     return load.typed_detail(assessed.filter(F.col("reject_reason").isNull()))
 
 
 def detail_quarantine_from_state(readmission_state: DataFrame, dim: DataFrame) -> DataFrame:
-    chosen = latest_snapshot_rows(readmission_state.drop(BUCKET), "facility_id", count_col=None)
+    """The rejected rows of the readmission snapshot state, with how many raw rows each stands for."""
+    rows = readmission_state.drop(BUCKET, BATCH).repartition("facility_id")
+    chosen = rows.groupBy(*[c for c in rows.columns if c != RAW_ROWS]).agg(F.sum(RAW_ROWS).alias(RAW_ROWS))
     return load.detail_quarantine(load.assess_chosen_readmissions(chosen, dim))
 
 
@@ -100,7 +120,7 @@ def stream_readmission_state(spark: SparkSession, root: str, state_path: str, wo
     """Merge the readmission record stream into the readmission snapshot state."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         cleaned = load.clean_readmission_records(batch).drop("received_at")
-        touched = merge_snapshot_rows(spark, cleaned, state_path, bucket_count(spark, work))
+        touched = merge_snapshot_rows(spark, cleaned, state_path, bucket_count(spark, work), batch_id)
         if on_batch:
             on_batch(batch_id, touched)
 

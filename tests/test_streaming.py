@@ -6,6 +6,7 @@ import glob
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from carerisk.sources import api_pages, buckets
 from carerisk.sources.tables import read_table
 from carerisk.streaming import arrivals, pages, upsert
 from tests.helpers import as_multiset
+from tests.test_load import info_df, readm_df
 
 
 def _rows(df):
@@ -103,6 +105,39 @@ def test_a_stop_before_new_versions_count_loses_nothing(spark, small_dir, tmp_pa
     assert _rows(upsert.read_dim(spark, work)) == _rows(load.load_dim_hospital(info).drop("loaded_at"))
 
 
+def test_fact_and_quarantine_match_batch_when_a_batch_runs_again(spark, tmp_path):
+    """Made-up rows: rejected ones repeat within a file and across files, and the second file's batch stops once after its merge."""
+    old, new = "20250101_060000", "20260101_060000"
+    info = info_df(spark, [{"snapshot_stamp": new, "facility_id": f"000000000{i}", "facility_name": "F"} for i in (1, 2)])
+    fine, orphan = {"snapshot_stamp": new, "facility_id": "0000000001"}, {"snapshot_stamp": new, "facility_id": "0000000009"}
+    unparsable = {"snapshot_stamp": new, "facility_id": "0000000002", "start_date": "soon"}
+    parts = [[fine, orphan, orphan, unparsable, {**orphan, "snapshot_stamp": old}],
+             [fine, orphan, orphan, {**unparsable, "snapshot_stamp": old}],
+             [orphan, unparsable, unparsable, unparsable]]
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    info.coalesce(1).write.parquet(f"{feed}/hospital_info.parquet")
+    stops = [OSError("stopped")]
+
+    def refresh(batch_id, touched):
+        if batch_id == 1 and stops:
+            raise stops.pop()
+        upsert.refresh_fact_buckets(spark, work, touched)
+
+    upsert.stream_hospital_state(spark, feed, f"{work}/state/hospital_info", work, on_batch=refresh)
+    for i, rows in enumerate(parts):
+        readm_df(spark, rows).coalesce(1).write.parquet(f"{feed}/readmission_records_{i}.parquet")
+        run = lambda: upsert.stream_readmission_state(spark, feed, f"{work}/state/readmission_records", work, on_batch=refresh)
+        if i == 1:
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                run()
+        run()
+    star = load.build_star(info, readm_df(spark, sum(parts, [])))
+    assert _rows(upsert.read_fact(spark, work)) == _rows(star.fact_readmission_detail)
+    rejected = upsert.read_state(spark, f"{work}/quarantine").where("table_name IS NOT NULL").drop(buckets.BUCKET)
+    assert sorted((r.facility_id, r.raw_rows) for r in rejected.collect()) == [("0000000002", 4), ("0000000009", 5)]
+    assert _rows(rejected) == _rows(star.quarantine.where("table_name = 'fact_readmission_detail'"))
+
+
 def test_storage_stays_level_over_many_batches(spark, small_dir, tmp_path):
     state = str(tmp_path / "state")
     cleaned = load.clean_hospital_info(read_table(spark, small_dir, "hospital_info")).drop("received_at").where("facility_id < '2'").cache()
