@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import shutil
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from carerisk import jobs
 from carerisk.plans import analyses, load
 from carerisk.sources import api_pages, buckets
 from carerisk.sources.tables import read_table
@@ -138,6 +140,24 @@ def test_fact_and_quarantine_match_batch_when_a_batch_runs_again(spark, tmp_path
     assert _rows(rejected) == _rows(star.quarantine.where("table_name = 'fact_readmission_detail'"))
 
 
+def test_fact_job_starts_over_when_its_tables_have_an_older_layout(spark, tmp_path):
+    """Made-up rows; the folder holds a state without counts, as an earlier version left it."""
+    stamp, root = "20260101_060000", str(tmp_path / "raw")
+    info = info_df(spark, [{"snapshot_stamp": stamp, "facility_id": "0000000001", "facility_name": "F"}])
+    readm = readm_df(spark, [{"snapshot_stamp": stamp, "facility_id": f"000000000{i}"} for i in (1, 1, 9)])
+    info.coalesce(1).write.parquet(f"{root}/hospital_info.parquet")
+    readm.coalesce(1).write.parquet(f"{root}/readmission_records.parquet")
+    work = jobs._stream_work(spark, "readmission_detail", root, "hospital_info", "readmission_records")
+    upsert.merge_snapshot_rows(spark, load.clean_readmission_records(readm).drop("received_at"), f"{work}/state/readmission_records")
+    known = f"{work.rpartition('/')[0]}/_INPUT"
+    seen = json.loads(buckets.files.read_text(spark, known))
+    del seen["layout"]
+    buckets.files.write_text(spark, known, json.dumps(seen))
+    for _ in range(2):
+        assert _rows(jobs.stream_readmission_upsert(spark, root)) == _rows(load.build_star(info, readm).fact_readmission_detail)
+        assert json.loads(buckets.files.read_text(spark, known))["run"] == 1
+
+
 def test_storage_stays_level_over_many_batches(spark, small_dir, tmp_path):
     state = str(tmp_path / "state")
     cleaned = load.clean_hospital_info(read_table(spark, small_dir, "hospital_info")).drop("received_at").where("facility_id < '2'").cache()
